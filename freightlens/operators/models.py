@@ -93,7 +93,7 @@ def regressors(seed: int = SEED) -> dict:
         "boosted_trees": GBTRegressor(
             maxDepth=10, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", maxIter=200, seed=seed, maxBins=64
         ),
-        "random_forest": RandomForestRegressor(numTrees=60, maxDepth=12, seed=seed, maxBins=64),
+        "random_forest": RandomForestRegressor(numTrees=40, maxDepth=10, seed=seed, maxBins=64),
         "linear": LinearRegression(maxIter=50, regParam=0.01),
     }
 

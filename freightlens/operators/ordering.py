@@ -27,16 +27,15 @@ def distributed_position(df: DataFrame, order: list[Column], name: str = "positi
     The sorted frame is checkpointed so that the partition layout used for the
     per-partition counts is exactly the one the positions are added to.
     """
-    sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    parts = sorted_df.select(F.shiftright(F.col("_mid"), 33).alias("_pid"), (F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).alias("_pos"))
-    counts = parts.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    mid, pid, local, offset, n = "__dp_mid", "__dp_pid", "__dp_local", "__dp_offset", "__dp_n"
+    sorted_df = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    with_pid = sorted_df.withColumn(pid, F.shiftright(F.col(mid), 33)).withColumn(local, F.col(mid).bitwiseAND(F.lit(_LOW_BITS)))
+    counts = with_pid.groupBy(pid).agg(F.count(F.lit(1)).alias(n))
     # One row per partition: tiny, broadcast back.
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_offset")
-    with_pid = sorted_df.withColumn("_pid", F.shiftright(F.col("_mid"), 33)).withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn(offset, F.coalesce(F.sum(n).over(before), F.lit(0))).select(pid, offset)
     return (
-        with_pid.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-        .drop("_mid", "_pid", "_pos", "_offset")
+        with_pid.join(F.broadcast(offsets), pid)
+        .withColumn(name, (F.col(offset) + F.col(local) + 1).cast("long"))
+        .drop(mid, pid, local, offset)
     )
