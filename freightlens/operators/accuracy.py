@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.timecols import exact_hours, midnight
+from freightlens.functions.timecols import exact_hours, hours_between, midnight
 
 COMPLETED = "COMPLETED"
 PREDICTED = "PREDICTED"
@@ -48,7 +48,7 @@ def with_actuals(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
         .withColumn("ata_hours_x", ata)
         .withColumn("variance_x", variance)
         .withColumn("accuracy_x", accuracy)
-        .withColumn("a", F.col("ata_hours_x").cast("double"))
+        .withColumn("a", hours_between(midnight(F.col("departure_date")), F.col("actual_arrival")))
         .withColumn("p", F.col("predicted_hours").cast("double"))
     )
 

@@ -121,3 +121,101 @@ def latest_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy_pct",
         "status",
     ).orderBy("rank")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+_COMPLETED_CTE = """
+WITH ranked AS (
+  SELECT prediction_id, actual_arrival,
+         row_number() OVER (PARTITION BY prediction_id ORDER BY reported_at DESC, actual_arrival DESC) AS rn
+  FROM arrival_updates WHERE actual_arrival IS NOT NULL
+), rep AS (SELECT prediction_id, actual_arrival FROM ranked WHERE rn = 1),
+x AS (
+  SELECT p.*, r.actual_arrival, r.actual_arrival IS NOT NULL AS completed,
+         (epoch_us(r.actual_arrival) - epoch_us(CAST(p.departure_date AS TIMESTAMP))) / 3600000000.0 AS a,
+         CAST(p.predicted_hours AS DOUBLE) AS ph
+  FROM prediction_results p LEFT JOIN rep r USING (prediction_id)
+), y AS (
+  SELECT *, a - ph AS v, CASE WHEN ph = 0 THEN NULL ELSE greatest(0, 100 - abs((a - ph) / ph * 100)) END AS acc FROM x
+)
+"""
+
+OVERALL_ACCURACY_SQL = _COMPLETED_CTE + """
+SELECT count(*) AS total_predictions,
+       count(*) FILTER (WHERE completed) AS completed_shipments,
+       avg(acc) FILTER (WHERE completed) AS avg_accuracy_pct,
+       avg(abs(v)) FILTER (WHERE completed) AS avg_error_hours,
+       min(v) FILTER (WHERE completed) AS best_variance_hours,
+       max(v) FILTER (WHERE completed) AS worst_variance_hours
+FROM y
+"""
+
+WAPE_ACCURACY_SQL = _COMPLETED_CTE + """
+SELECT count(*) AS shipments,
+       round(100 * (1 - sum(abs(a - ph)) / nullif(sum(abs(a)), 0)), 2) AS wape_accuracy_pct,
+       count(*) FILTER (WHERE abs(a - ph) > 5) AS deviations
+FROM y WHERE completed
+"""
+
+ACCURACY_BY_MODE_SQL = _COMPLETED_CTE + """
+SELECT mode_of_transport, count(*) AS shipments,
+       round(100 * (1 - sum(abs(a - ph)) / nullif(sum(abs(a)), 0)), 2) AS wape_accuracy_pct,
+       count(*) FILTER (WHERE abs(a - ph) > 5) AS deviations
+FROM y WHERE completed GROUP BY mode_of_transport
+"""
+
+ACCURACY_BY_CARRIER_SQL = _COMPLETED_CTE + """
+SELECT carrier_scac_code, count(*) AS shipments,
+       round(100 * (1 - sum(abs(a - ph)) / nullif(sum(abs(a)), 0)), 2) AS wape_accuracy_pct,
+       count(*) FILTER (WHERE abs(a - ph) > 5) AS deviations
+FROM y WHERE completed GROUP BY carrier_scac_code
+"""
+
+ACCURACY_BY_ROUTE_SQL = _COMPLETED_CTE + """
+SELECT pol_code, pod_code, count(*) AS shipments,
+       round(100 * (1 - sum(abs(a - ph)) / nullif(sum(abs(a)), 0)), 2) AS wape_accuracy_pct,
+       count(*) FILTER (WHERE abs(a - ph) > 5) AS deviations
+FROM y WHERE completed GROUP BY pol_code, pod_code
+"""
+
+ERROR_METRICS_SQL = _COMPLETED_CTE + """
+SELECT count(*) AS n, avg(abs(a - ph)) AS mae,
+       1 - sum((a - ph) * (a - ph)) / nullif(var_pop(a) * count(*), 0) AS r2
+FROM y WHERE completed
+"""
+
+BATCH_RATING_SQL = _COMPLETED_CTE + """
+SELECT model_version, count(*) AS completed, avg(acc) AS avg_accuracy_pct, avg(abs(v)) AS avg_error_hours,
+       min(v) AS best_variance_hours, max(v) AS worst_variance_hours,
+       CASE WHEN avg(acc) >= 90 THEN 'EXCELLENT' WHEN avg(acc) >= 85 THEN 'GOOD'
+            WHEN avg(acc) >= 80 THEN 'ACCEPTABLE' ELSE 'NEEDS IMPROVEMENT' END AS rating
+FROM y WHERE completed GROUP BY model_version
+"""
+
+ROUTE_ACCURACY_SQL = _COMPLETED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY avg(acc) DESC NULLS LAST, route ASC) AS INTEGER) AS rank,
+       route, count(*) AS predictions, avg(ph) AS avg_predicted_hours, avg(a) AS avg_actual_hours,
+       avg(v) AS avg_variance_hours, avg(acc) AS avg_accuracy_pct
+FROM y WHERE completed GROUP BY route
+"""
+
+ON_TRACK_FLAGS_SQL = _COMPLETED_CTE + """
+SELECT prediction_id, ph - a AS diff_hours, CASE WHEN abs(ph - a) > 5 THEN 'DEVIATION' ELSE 'ON TRACK' END AS flag
+FROM y WHERE completed
+"""
+
+KPI_SUMMARY_SQL = _COMPLETED_CTE + """
+, d AS (SELECT a - ph AS d FROM y WHERE completed)
+SELECT count(*) AS total_shipments,
+       round(100.0 * count(*) FILTER (WHERE abs(d) <= 5) / nullif(count(*), 0), 1) AS on_time_rate,
+       count(*) FILTER (WHERE d > 1) AS late_shipments_count,
+       round(100.0 * count(*) FILTER (WHERE d > 1) / nullif(count(*), 0), 1) AS delayed_rate,
+       CASE WHEN count(*) = 0 THEN NULL ELSE round(coalesce(avg(d) FILTER (WHERE d > 1), 0) / 24, 2) END AS avg_delay_days,
+       round(max(d) / 24, 1) AS max_delay_days,
+       round(avg(abs(d)) / 24, 2) AS avg_eta_variance_days,
+       round(100.0 * count(*) FILTER (WHERE d < -1) / nullif(count(*), 0), 1) AS early_arrival_rate,
+       round(100 - 100.0 * count(*) FILTER (WHERE d > 1) / nullif(count(*), 0), 1) AS on_time_arrival_rate,
+       count(*) FILTER (WHERE d > 72) AS critical_delays_count,
+       round(round(100.0 * count(*) FILTER (WHERE abs(d) <= 5) / nullif(count(*), 0), 1) / 10, 1) AS reliability_score
+FROM d
+"""

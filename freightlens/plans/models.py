@@ -177,3 +177,29 @@ def shipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled.select("source_file", "file_row", "cluster").write.mode("overwrite").parquet(f"{folder}/trip_clusters")
     centres.write.mode("overwrite").parquet(f"{folder}/centres")
     return spark.read.parquet(f"{folder}/centres")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+MODEL_CHOICE_SQL = """
+SELECT pol_code, pod_code, carrier_scac_code, departure_date,
+       arg_min(prediction_id, (-model_accuracy_pct, prediction_timestamp, prediction_id)) AS prediction_id,
+       arg_min(model_version, (-model_accuracy_pct, prediction_timestamp, prediction_id)) AS model_version,
+       arg_min(predicted_hours, (-model_accuracy_pct, prediction_timestamp, prediction_id)) AS predicted_hours,
+       count(*) AS candidates
+FROM prediction_results GROUP BY ALL
+"""
+
+LATEST_TRAINING_LOG_SQL = """
+SELECT training_time, model_name, accuracy_pct, mae, r2, sample_size FROM training_runs
+ORDER BY training_time DESC, sample_size DESC, model_name LIMIT 1
+"""
+
+MODEL_COMPARISON_SQL = """
+WITH latest AS (
+  SELECT * FROM training_runs
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY training_time DESC, sample_size DESC, mae ASC NULLS LAST) = 1
+), best AS (SELECT model_name FROM latest WHERE mae IS NOT NULL ORDER BY mae, model_name LIMIT 1)
+SELECT model_name, training_time, mae, r2, accuracy_pct, sample_size,
+       coalesce(model_name = (SELECT model_name FROM best), false) AS is_winner
+FROM latest
+"""

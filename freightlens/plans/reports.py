@@ -169,3 +169,49 @@ def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = tables.predictions(spark, data_dir).select(F.lit("predictions").alias("metric"), F.count(F.lit(1)).alias("value"))
     out = trips.unionByName(carriers).unionByName(preds)
     return out.withColumn("value_text", compact_count(F.col("value")))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+MONTHLY_VOLUME_SQL = """
+SELECT strftime(d, '%Y-%m') AS month, count(*) AS shipments
+FROM (SELECT DISTINCT ON (source_file, file_row) coalesce(port_of_dep_act_dt, port_of_dep_est_dt) AS d FROM shipment_staging)
+WHERE d IS NOT NULL GROUP BY 1
+"""
+
+CALENDAR_FEATURES_SQL = """
+SELECT source_file, file_row, d AS departure, CAST(month(d) AS INTEGER) AS departure_month,
+       CAST(week(d) AS INTEGER) AS departure_week, CAST(quarter(d) AS INTEGER) AS departure_quarter
+FROM (SELECT DISTINCT ON (source_file, file_row) source_file, file_row,
+             coalesce(port_of_dep_act_dt, port_of_dep_est_dt) AS d FROM shipment_staging)
+"""
+
+NEWEST_PREDICTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY prediction_timestamp DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
+       prediction_timestamp, pol_code, pod_code, mode_of_transport, carrier_scac_code, departure_date, predicted_hours, status
+FROM prediction_results ORDER BY prediction_timestamp DESC, prediction_id LIMIT 50
+"""
+
+PORT_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY port_code) AS INTEGER) AS position, port_code
+FROM (SELECT DISTINCT port_code FROM port_locations WHERE port_code IS NOT NULL)
+"""
+
+TRIP_LOOKUP_SQL = """
+SELECT prediction_id, pol_code, pod_code, mode_of_transport, carrier_scac_code, departure_date, predicted_hours, status
+FROM prediction_results WHERE prediction_id IN (SELECT trim(prediction_id) FROM arrival_updates)
+"""
+
+BATCH_BY_DEPARTURE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY departure_date NULLS FIRST, prediction_id) AS INTEGER) AS position,
+       prediction_id, pol_code, pod_code, carrier_scac_code, departure_date, predicted_hours
+FROM prediction_results WHERE prediction_id IN (SELECT prediction_id FROM arrival_updates WHERE feed = 'manual')
+"""
+
+LANE_FILTER_SQL = """
+WITH busiest AS (
+  SELECT pol_code FROM prediction_results WHERE pol_code IS NOT NULL
+  GROUP BY pol_code ORDER BY count(*) DESC, pol_code LIMIT 1
+)
+SELECT prediction_id, pol_code, pod_code, mode_of_transport, carrier_scac_code, departure_date, predicted_hours
+FROM prediction_results WHERE pol_code = (SELECT pol_code FROM busiest)
+"""

@@ -120,3 +120,100 @@ def via_port_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay label per labelled trip (over 1.2 x the global median)."""
     return scorecards.delay_labels(labelled(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+_LABELLED_CTE = """
+WITH lab AS (
+  SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
+  FROM upload_rows WHERE actual_duration_hours > 0
+)
+"""
+
+_ROUTED_CTE = _LABELLED_CTE + """
+, routed AS (SELECT * FROM lab WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL),
+med AS (SELECT pol_code, pod_code, mode_of_transport, median(actual_duration_hours) AS baseline FROM routed GROUP BY ALL),
+t AS (SELECT r.*, m.baseline FROM routed r JOIN med m USING (pol_code, pod_code, mode_of_transport))
+"""
+
+CARRIER_SCORECARD_SQL = _LABELLED_CTE + """
+, m AS (SELECT median(actual_duration_hours) AS m FROM lab)
+SELECT carrier, count(*) AS total_trips,
+       100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * m THEN 1.0 ELSE 0.0 END) AS on_time_pct,
+       round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * m THEN 1.0 ELSE 0.0 END), 1) AS score,
+       round(avg(actual_duration_hours) - any_value(m), 1) AS avg_delay_hours,
+       CASE WHEN round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * m THEN 1.0 ELSE 0.0 END), 1) > 80 THEN 'High'
+            WHEN round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * m THEN 1.0 ELSE 0.0 END), 1) > 50 THEN 'Medium'
+            ELSE 'Low' END AS reliability_tier
+FROM lab, m WHERE carrier IS NOT NULL GROUP BY carrier
+"""
+
+ROUTE_STATISTICS_SQL = _LABELLED_CTE + """
+SELECT pol_code || '_' || pod_code || '_' || mode_of_transport AS route,
+       avg(actual_duration_hours) AS mean_hours,
+       CASE WHEN count(*) = 1 THEN 0.1 * avg(actual_duration_hours) ELSE stddev_samp(actual_duration_hours) END AS std_hours,
+       count(*) AS count
+FROM lab WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL
+GROUP BY 1
+"""
+
+LANE_PROFILE_SQL = _ROUTED_CTE + """
+SELECT pol_code || '-' || pod_code AS lane, avg(actual_duration_hours - baseline) AS lane_avg_delay,
+       coalesce(stddev_samp(actual_duration_hours - baseline), 0) AS lane_delay_volatility, count(*) AS lane_volume
+FROM t GROUP BY 1
+"""
+
+DESTINATION_RISK_SQL = _ROUTED_CTE + """
+SELECT pod_code, count(*) AS trips, count(*) FILTER (WHERE actual_duration_hours > 1.2 * baseline) AS delayed,
+       100.0 * count(*) FILTER (WHERE actual_duration_hours > 1.2 * baseline) / count(*) AS dest_risk
+FROM t GROUP BY pod_code
+"""
+
+VIA_PORT_RISK_SQL = _ROUTED_CTE + """
+, p AS (
+  SELECT pol_code AS port, actual_duration_hours > 1.2 * baseline AS late FROM t
+  UNION ALL
+  SELECT pod_code AS port, actual_duration_hours > 1.2 * baseline AS late FROM t WHERE pod_code <> pol_code
+)
+SELECT port, count(*) AS trips, count(*) FILTER (WHERE late) AS delayed, 100.0 * count(*) FILTER (WHERE late) / count(*) AS via_risk
+FROM p GROUP BY port
+"""
+
+MODE_AVERAGE_SQL = _LABELLED_CTE + """
+SELECT upper(trim(mode_of_transport)) AS mode, count(*) AS trips, avg(actual_duration_hours) AS avg_hours
+FROM lab WHERE mode_of_transport IS NOT NULL AND trim(mode_of_transport) <> '' GROUP BY 1
+"""
+
+DELAY_LABELS_SQL = _LABELLED_CTE + """
+, m AS (SELECT median(actual_duration_hours) AS m FROM lab)
+SELECT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours,
+       CASE WHEN actual_duration_hours > 1.2 * m THEN 1 ELSE 0 END AS is_delayed
+FROM lab, m
+"""
+
+FEASIBLE_SHIPMENTS_SQL = """
+WITH c AS (
+  SELECT *,
+    CASE WHEN pol_code IS NULL OR length(pol_code) < 2 THEN 'UNKNOWN' ELSE CASE upper(substr(pol_code, 1, 2))
+      WHEN 'US' THEN 'NA' WHEN 'CA' THEN 'NA' WHEN 'MX' THEN 'NA'
+      WHEN 'CN' THEN 'AS' WHEN 'JP' THEN 'AS' WHEN 'IN' THEN 'AS' WHEN 'SG' THEN 'AS' WHEN 'KR' THEN 'AS'
+      WHEN 'AE' THEN 'ME' WHEN 'SA' THEN 'ME'
+      WHEN 'DE' THEN 'EU' WHEN 'NL' THEN 'EU' WHEN 'GB' THEN 'EU' WHEN 'FR' THEN 'EU' WHEN 'ES' THEN 'EU' WHEN 'IT' THEN 'EU'
+      WHEN 'BR' THEN 'SA' WHEN 'AR' THEN 'SA' WHEN 'CL' THEN 'SA'
+      WHEN 'AU' THEN 'OC' WHEN 'NZ' THEN 'OC'
+      WHEN 'ZA' THEN 'AF' WHEN 'EG' THEN 'AF' WHEN 'NG' THEN 'AF' ELSE 'UNKNOWN' END END AS pol_continent,
+    CASE WHEN pod_code IS NULL OR length(pod_code) < 2 THEN 'UNKNOWN' ELSE CASE upper(substr(pod_code, 1, 2))
+      WHEN 'US' THEN 'NA' WHEN 'CA' THEN 'NA' WHEN 'MX' THEN 'NA'
+      WHEN 'CN' THEN 'AS' WHEN 'JP' THEN 'AS' WHEN 'IN' THEN 'AS' WHEN 'SG' THEN 'AS' WHEN 'KR' THEN 'AS'
+      WHEN 'AE' THEN 'ME' WHEN 'SA' THEN 'ME'
+      WHEN 'DE' THEN 'EU' WHEN 'NL' THEN 'EU' WHEN 'GB' THEN 'EU' WHEN 'FR' THEN 'EU' WHEN 'ES' THEN 'EU' WHEN 'IT' THEN 'EU'
+      WHEN 'BR' THEN 'SA' WHEN 'AR' THEN 'SA' WHEN 'CL' THEN 'SA'
+      WHEN 'AU' THEN 'OC' WHEN 'NZ' THEN 'OC'
+      WHEN 'ZA' THEN 'AF' WHEN 'EG' THEN 'AF' WHEN 'NG' THEN 'AF' ELSE 'UNKNOWN' END END AS pod_continent
+  FROM upload_rows
+)
+SELECT upload_file, trip_id, pol_code, pod_code, mode_of_transport, pol_continent, pod_continent,
+       NOT (pol_continent <> 'UNKNOWN' AND pod_continent <> 'UNKNOWN' AND pol_continent <> pod_continent
+            AND coalesce(upper(trim(mode_of_transport)) IN ('ROAD', 'RAIL', 'TRUCK'), false)) AS feasible
+FROM c
+"""

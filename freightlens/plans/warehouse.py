@@ -81,3 +81,56 @@ def quality_first_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct carrier codes in the trip history, compared as stored."""
     return trip_fact(tables.staging(spark, data_dir)).select(F.count_distinct("carrier_scac_code").alias("carriers"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+LOAD_TRIP_FACT_SQL = """
+SELECT substr(sha256(source_file || chr(31) || CAST(file_row AS VARCHAR)), 1, 32) AS trip_id, source_file, file_row,
+       port_of_dep AS pol, port_of_dep_act_dt AS pol_atd, port_of_dep_est_dt AS pol_etd, port_of_arr AS pod,
+       port_of_arrvl_act_dt AS pod_atd, port_of_arrvl_est_dt AS pod_etd, carrier_scac_code,
+       TRY_CAST(trim(vessel_imo) AS DECIMAL(38,0)) AS vessel_imo
+FROM (SELECT DISTINCT ON (source_file, file_row) * FROM shipment_staging
+      WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL)
+"""
+
+LOAD_CARRIER_DIM_SQL = """
+SELECT crr_scac_cd, crr_name, 'Ocean' AS crr_type, true AS is_active, DATE '2024-01-01' AS service_start_date
+FROM (SELECT carrier_scac_code AS crr_scac_cd, carrier_name AS crr_name FROM shipment_staging
+      UNION SELECT master_carrier_scac_code, master_carrier_name FROM shipment_staging)
+WHERE crr_scac_cd IS NOT NULL AND crr_scac_cd NOT IN (SELECT crr_scac_cd FROM carrier_registry WHERE crr_scac_cd IS NOT NULL)
+"""
+
+LOAD_VEHICLE_DIM_SQL = """
+SELECT DISTINCT TRY_CAST(trim(vessel_imo) AS DECIMAL(38,0)) AS vehicle_number, vessel_name AS vehicle_nm,
+       vessel_mmsi AS vehicle_secondary_number, vessel_call_sign AS vehicle_call_sign
+FROM shipment_staging
+WHERE TRY_CAST(trim(vessel_imo) AS DECIMAL(38,0)) IS NOT NULL
+  AND TRY_CAST(trim(vessel_imo) AS DECIMAL(38,0)) NOT IN (SELECT vehicle_number FROM vessel_registry WHERE vehicle_number IS NOT NULL)
+"""
+
+LOAD_PORT_DIM_SQL = """
+SELECT code, 'SHIPMENT_STAGING' AS source_name
+FROM (SELECT port_of_dep AS code FROM shipment_staging UNION SELECT port_of_arr FROM shipment_staging)
+WHERE code IS NOT NULL AND code NOT IN (SELECT port_code FROM port_locations WHERE port_code IS NOT NULL)
+"""
+
+_VALID_LINE = """
+  NOT (port_of_arr IS NULL OR trim(port_of_arr) = '')
+  AND NOT (port_of_dep IS NULL OR trim(port_of_dep) = '')
+  AND length(coalesce(trim(carrier_scac_code), '')) = 4
+  AND length(coalesce(trim(master_carrier_scac_code), '')) = 4
+  AND regexp_full_match(regexp_replace(coalesce(trim(vessel_imo), ''), '\\.0$', ''), '[0-9]{7}')
+"""
+
+QUALITY_ACCURACY_SQL = """
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE valid) AS valid_rows,
+       round(100.0 * count(*) FILTER (WHERE valid) / count(*), 2) AS accuracy_pct,
+       round(100.0 * count(*) FILTER (WHERE valid) / count(*), 2) >= 90 AS ready
+FROM (SELECT source_file, """ + _VALID_LINE + """ AS valid FROM shipment_staging)
+GROUP BY source_file
+"""
+
+DISTINCT_CARRIERS_SQL = """
+SELECT count(DISTINCT carrier_scac_code) AS carriers FROM shipment_staging
+WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL
+"""
