@@ -88,6 +88,21 @@ def split_flag(seed: int = SEED, percent: int = TRAIN_PERCENT) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in CONTENT]), F.lit(100)) < percent
 
 
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Repartition a training frame to about one partition per 100k rows.
+
+    Tree learners run one distributed pass per tree level; on small training
+    sets the per-task overhead of many near-empty partitions dominates, on
+    large ones the passes need the parallelism.
+    """
+    rows = df.count()
+    parts = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return df.repartition(parts)
+
+
 def regressors(seed: int = SEED) -> dict:
     return {
         "boosted_trees": GBTRegressor(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import models, scorecards, uploads
@@ -62,10 +62,11 @@ def result_run_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each upload's feasible rows as a run-stamped result, verify by re-count, report the latest run."""
     feasible = uploads.feasibility(tables.uploads(spark, data_dir)).where("feasible").withColumn("run_id", F.col("upload_file"))
     folder = f"{run_folder(spark, 'results')}/scored_uploads"
-    written = Observation("runs")
-    feasible.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").partitionBy("run_id").parquet(folder)
-    back = spark.read.parquet(folder)
-    if back.count() != written.get["rows"]:
+    staged = feasible.persist()
+    expected = staged.count()
+    staged.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+    staged.unpersist()
+    if spark.read.parquet(folder).count() != expected:
         raise RuntimeError("result runs: rows read back differ from rows written")
     return results.latest_run(spark, folder)
 

@@ -64,7 +64,7 @@ def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list
     """
     index = fit_index(spark, labelled, folder)
     data = training_frame(labelled, index).withColumn("_train", models.split_flag())
-    data = data.persist()
+    data = models.sized_for_training(data).persist()
     train, test = data.where("_train"), data.where("NOT _train")
     fitted, metrics = {}, []
     for name, estimator in models.regressors().items():
@@ -112,7 +112,7 @@ def _risk_frame(labels: DataFrame, index: DataFrame) -> DataFrame:
 def train_delay_risk(spark: SparkSession, labelled: DataFrame, folder: str):
     index = fit_index(spark, labelled, folder)
     labels = scorecards.delay_labels(labelled)
-    data = _risk_frame(labels, index).withColumn("_train", models.split_flag()).persist()
+    data = models.sized_for_training(_risk_frame(labels, index).withColumn("_train", models.split_flag())).persist()
     train, test = data.where("_train"), data.where("NOT _train")
     model = models.fit_delay_risk(train)
     model.write().overwrite().save(f"{folder}/delay_risk")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_RUN_ROWS = 50
@@ -15,12 +15,14 @@ def write_run(spark: SparkSession, rows: DataFrame, folder: str, run_id: str) ->
 
     The partition path is built from the run id as data, never from row
     values; a count mismatch between what was written and what is read back
-    fails the run.
+    fails the run.  The rows are persisted so they are computed once for both
+    the count and the write.
     """
     path = f"{folder.rstrip('/')}/run_id={run_id}"
-    written = Observation("written")
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    expected = written.get["rows"]
+    staged = rows.persist()
+    expected = staged.count()
+    staged.write.mode("overwrite").parquet(path)
+    staged.unpersist()
     back = spark.read.parquet(path)
     got = back.count()
     if expected != got:
