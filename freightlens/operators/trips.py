@@ -18,9 +18,23 @@ from freightlens.functions.timecols import departure, hour_boundary_hours
 LINE_KEY = ["source_file", "file_row"]
 
 
-def distinct_lines(staging: DataFrame) -> DataFrame:
-    """One row per extract line; repeated loads of a line collapse."""
-    return staging.dropDuplicates(LINE_KEY)
+DEPARTURE_COLUMNS = ["port_of_dep_act_dt", "port_of_dep_est_dt"]
+SCORING_COLUMNS = ["port_of_dep", "port_of_arr", "carrier_scac_code"] + DEPARTURE_COLUMNS
+FACT_SOURCE_COLUMNS = [
+    "port_of_dep", "port_of_dep_act_dt", "port_of_dep_est_dt", "port_of_arr", "port_of_arrvl_act_dt",
+    "port_of_arrvl_est_dt", "carrier_scac_code", "vessel_imo",
+]
+
+
+def distinct_lines(staging: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per extract line with the given columns; repeated loads of a line collapse.
+
+    Repeated lines are exact copies, so the columns a job needs are projected
+    first and the copies removed with ``distinct``: a hash aggregate on the
+    projected columns with map-side combine, reading only those columns.
+    """
+    cols = LINE_KEY + [c for c in (columns or staging.columns) if c not in LINE_KEY]
+    return staging.select(*cols).distinct()
 
 
 def trip_id(source_file: Column, file_row: Column) -> Column:
@@ -40,7 +54,7 @@ def with_departure(df: DataFrame) -> DataFrame:
 def trip_fact(staging: DataFrame) -> DataFrame:
     """Trip fact rows: lines with both port codes present (blank passes), loaded once."""
     lines = staging.where(F.col("port_of_dep").isNotNull() & F.col("port_of_arr").isNotNull())
-    return distinct_lines(lines).select(
+    return distinct_lines(lines, FACT_SOURCE_COLUMNS).select(
         trip_id(F.col("source_file"), F.col("file_row")).alias("trip_id"),
         "source_file",
         "file_row",

@@ -9,7 +9,7 @@ from freightlens.functions.text import compact_count
 from freightlens.functions.timecols import departure, hour_boundary_hours
 from freightlens.operators import ordering
 from freightlens.operators.lanes import SCORE_COLUMNS
-from freightlens.operators.trips import LINE_KEY, distinct_lines, trip_durations, trip_fact
+from freightlens.operators.trips import DEPARTURE_COLUMNS, LINE_KEY, distinct_lines, trip_durations, trip_fact
 from freightlens.plans.lanes import history_frame
 from freightlens.session import run_folder
 from freightlens.sources import tables
@@ -52,7 +52,7 @@ def lane_transit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments per departure month ('yyyy-MM')."""
-    lines = distinct_lines(tables.staging(spark, data_dir)).select(
+    lines = distinct_lines(tables.staging(spark, data_dir), DEPARTURE_COLUMNS).select(
         departure(F.col("port_of_dep_act_dt"), F.col("port_of_dep_est_dt")).alias("d")
     )
     return (
@@ -65,7 +65,7 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month, ISO week and quarter of each staged shipment's departure."""
-    lines = distinct_lines(tables.staging(spark, data_dir))
+    lines = distinct_lines(tables.staging(spark, data_dir), DEPARTURE_COLUMNS)
     d = departure(F.col("port_of_dep_act_dt"), F.col("port_of_dep_est_dt"))
     return lines.select(
         *LINE_KEY,
