@@ -17,6 +17,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.operators.ordering import distributed_position
 from freightlens.operators.uploads import CONTENT
 
 TEXT_FEATURES = ["pol_code", "pod_code", "mode_of_transport", "carrier", "route"]
@@ -32,16 +33,21 @@ def route_text(pol: Column, pod: Column, mode: Column) -> Column:
 def category_index(labelled: DataFrame) -> DataFrame:
     """(feature, value, idx): 0-based position of each distinct value in binary order within its feature.
 
-    The index has one row per distinct code, bounded by the code domains, so
-    the per-feature window is small.
+    Values are numbered by one distributed position over (feature, value);
+    each feature's first position (five rows) is subtracted, so no feature's
+    values ever sit in a single task.
     """
     t = labelled.withColumn("route", route_text(F.col("pol_code"), F.col("pod_code"), F.col("mode_of_transport")))
     stacked = t.select(
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in TEXT_FEATURES])).alias("kv")
     ).select("kv.feature", "kv.value")
     distinct = stacked.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("feature").orderBy("value")
-    return distinct.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    ranked = distributed_position(distinct, [F.col("feature"), F.col("value")], "_pos")
+    first = ranked.groupBy("feature").agg(F.min("_pos").alias("_first"))
+    return (
+        ranked.join(F.broadcast(first), "feature")
+        .select("feature", "value", (F.col("_pos") - F.col("_first")).cast("int").alias("idx"))
+    )
 
 
 def encode(df: DataFrame, index: DataFrame, columns: dict[str, Column], suffix: str = "_idx") -> DataFrame:

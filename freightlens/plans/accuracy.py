@@ -34,7 +34,7 @@ def overall_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per route of completed shipments, best routes first."""
     per_route = accuracy.route_accuracy(_actuals(spark, data_dir))
-    ranked = ordering.bounded_position(
+    ranked = ordering.distributed_position(
         per_route, [F.col("avg_accuracy_pct").desc_nulls_last(), F.col("route").asc_nulls_last()], "rank"
     )
     return ranked.select(

@@ -203,3 +203,31 @@ SELECT model_name, training_time, mae, r2, accuracy_pct, sample_size,
        coalesce(model_name = (SELECT model_name FROM best), false) AS is_winner
 FROM latest
 """
+
+_INDEX_VALUES = """
+WITH lab AS (
+  SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
+  FROM upload_rows WHERE actual_duration_hours > 0
+), v AS (
+  SELECT 'pol_code' AS feature, pol_code AS value FROM lab
+  UNION SELECT 'pod_code', pod_code FROM lab
+  UNION SELECT 'mode_of_transport', mode_of_transport FROM lab
+  UNION SELECT 'carrier', carrier FROM lab
+  UNION SELECT 'route', pol_code || '_' || pod_code || '_' || mode_of_transport FROM lab
+), idx AS (
+  SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS idx
+  FROM v WHERE value IS NOT NULL
+)
+"""
+
+CATEGORY_INDEX_SQL = _INDEX_VALUES + "SELECT feature, value, idx FROM idx"
+
+CATEGORY_ENCODING_SQL = _INDEX_VALUES + """
+SELECT p.prediction_id,
+  coalesce((SELECT idx FROM idx WHERE feature = 'pol_code' AND value = p.pol_code), 0) AS pol_idx,
+  coalesce((SELECT idx FROM idx WHERE feature = 'pod_code' AND value = p.pod_code), 0) AS pod_idx,
+  coalesce((SELECT idx FROM idx WHERE feature = 'mode_of_transport' AND value = p.mode_of_transport), 0) AS mode_idx,
+  coalesce((SELECT idx FROM idx WHERE feature = 'carrier' AND value = p.carrier_scac_code), 0) AS carrier_idx,
+  coalesce((SELECT idx FROM idx WHERE feature = 'route' AND value = p.pol_code || '_' || p.pod_code || '_' || p.mode_of_transport), 0) AS route_idx
+FROM prediction_results p
+"""
