@@ -85,3 +85,22 @@ def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     _, counts = results.write_lookup_set(spark, run_folder(spark, "feature_store"), artefacts)
     return counts
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+NEWEST_FILE_PICK_SQL = """
+SELECT source_file, max(loaded_at) AS file_time, count(*) AS rows FROM shipment_staging
+GROUP BY source_file ORDER BY file_time DESC, source_file DESC LIMIT 1
+"""
+
+FILE_TABLE_ROUTING_SQL = """
+WITH f AS (SELECT source_file AS file_name FROM shipment_staging UNION SELECT upload_file FROM upload_rows),
+s AS (SELECT file_name, CASE WHEN strpos(file_name, '.') > 0 THEN regexp_extract(file_name, '^(.*)\\.[^.]*$', 1) ELSE file_name END AS stem FROM f
+      WHERE file_name IS NOT NULL)
+SELECT file_name, stem,
+       CASE WHEN stem IN ('shipment_staging', 'lane_risk_snapshots', 'upload_rows', 'prediction_results', 'arrival_updates',
+                          'port_locations', 'carrier_registry', 'vessel_registry', 'training_runs') THEN stem END AS target_table,
+       stem IN ('shipment_staging', 'lane_risk_snapshots', 'upload_rows', 'prediction_results', 'arrival_updates',
+                'port_locations', 'carrier_registry', 'vessel_registry', 'training_runs') AS routed
+FROM s
+"""

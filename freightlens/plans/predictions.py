@@ -106,3 +106,99 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = accuracy.wape(accuracy.with_actuals(preds, tables.arrivals(spark, data_dir)), ["model_version"])
     e = e.join(vs, "prediction_id", "left").join(batch, "model_version", "left")
     return e.select("prediction_id", scoring.explanation(e).alias("explanation"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+_PORT_POINTS = """
+pts AS (
+  SELECT port_code, CASE WHEN lat IS NULL OR lon IS NULL THEN 0.0 ELSE lat END AS lat,
+         CASE WHEN lat IS NULL OR lon IS NULL THEN 0.0 ELSE lon END AS lon
+  FROM port_locations
+)
+"""
+
+SHIPMENT_GEOMETRY_SQL = "WITH " + _PORT_POINTS + """
+, g AS (
+  SELECT p.prediction_id, upper(p.mode_of_transport) AS m, CAST(p.predicted_hours AS DOUBLE) AS h,
+         coalesce(o.lat, 0.0) AS la1, coalesce(o.lon, 0.0) AS lo1, coalesce(d.lat, 0.0) AS la2, coalesce(d.lon, 0.0) AS lo2
+  FROM prediction_results p
+  LEFT JOIN pts o ON o.port_code = substr(p.pol_code, 1, 5)
+  LEFT JOIN pts d ON d.port_code = substr(p.pod_code, 1, 5)
+), k AS (
+  SELECT *, CASE WHEN (la1 = 0 AND lo1 = 0) OR (la2 = 0 AND lo2 = 0) THEN 0.0 ELSE
+    6371.0 * 2 * atan2(sqrt(pow(sin(radians(la2 - la1) / 2), 2) + cos(radians(la1)) * cos(radians(la2)) * pow(sin(radians(lo2 - lo1) / 2), 2)),
+                       sqrt(1 - (pow(sin(radians(la2 - la1) / 2), 2) + cos(radians(la1)) * cos(radians(la2)) * pow(sin(radians(lo2 - lo1) / 2), 2)))) END AS km
+  FROM g
+), s AS (SELECT *, CASE WHEN h IS NULL OR h <= 0 THEN 0.0 ELSE km / h * 1.1 END AS kmh FROM k)
+SELECT prediction_id, km AS distance_km, kmh AS speed_kmh,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN round(km * 0.539957, 0) ELSE round(km, 0) END AS distance_value,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN 'NM' ELSE 'km' END AS distance_unit,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN round(kmh * 0.539957, 1) ELSE round(kmh, 1) END AS speed_value,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN 'Knots' ELSE 'km/h' END AS speed_unit,
+       km * CASE m WHEN 'AIR' THEN 500 WHEN 'ROAD' THEN 62 WHEN 'TRUCK' THEN 62 WHEN 'RAIL' THEN 22 WHEN 'OCEAN' THEN 8 WHEN 'SEA' THEN 8 ELSE 50 END
+          * 10 / 1000 AS co2_kg
+FROM s
+"""
+
+PORT_COORDINATE_CHECK_SQL = """
+WITH used AS (SELECT pol_code AS code FROM prediction_results WHERE pol_code IS NOT NULL
+              UNION SELECT pod_code FROM prediction_results WHERE pod_code IS NOT NULL),
+codes AS (SELECT code FROM used UNION SELECT port_code FROM port_locations)
+SELECT c.code, l.port_code IS NOT NULL AS listed,
+       coalesce(l.lat IS NOT NULL AND l.lon IS NOT NULL, false) AS has_coordinates,
+       coalesce(l.lat IS NOT NULL AND l.lon IS NOT NULL AND abs(l.lat) <= 1 AND abs(l.lon) <= 1, false) AS near_zero,
+       u.code IS NOT NULL AS used
+FROM codes c LEFT JOIN port_locations l ON l.port_code = c.code LEFT JOIN used u ON u.code = c.code
+"""
+
+SEVERITY_BANDS_SQL = """
+SELECT prediction_id, CAST(congestion_level AS INTEGER) AS congestion_level,
+       CASE WHEN congestion_level IS NULL THEN NULL WHEN congestion_level <= 20 THEN 'Normal' WHEN congestion_level <= 50 THEN 'Moderate'
+            WHEN congestion_level <= 80 THEN 'Heavy' ELSE 'Severe' END AS congestion_band,
+       CAST(weather_severity AS INTEGER) AS weather_severity,
+       CASE WHEN weather_severity IS NULL THEN NULL WHEN weather_severity <= 20 THEN 'Clear' WHEN weather_severity <= 50 THEN 'Minor'
+            WHEN weather_severity <= 80 THEN 'Significant' ELSE 'Extreme' END AS weather_band
+FROM prediction_results
+"""
+
+VS_MODE_AVERAGE_SQL = """
+WITH lab AS (
+  SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
+  FROM upload_rows WHERE actual_duration_hours > 0
+), avg_mode AS (
+  SELECT upper(trim(mode_of_transport)) AS mode, avg(actual_duration_hours) AS avg_hours
+  FROM lab WHERE mode_of_transport IS NOT NULL AND trim(mode_of_transport) <> '' GROUP BY 1
+), x AS (
+  SELECT p.prediction_id, CAST(p.predicted_hours AS DOUBLE) AS ph, coalesce(a.avg_hours, CAST(p.predicted_hours AS DOUBLE)) AS av
+  FROM prediction_results p LEFT JOIN avg_mode a ON a.mode = upper(trim(p.mode_of_transport))
+), y AS (SELECT *, CASE WHEN av <= 0 THEN 0.0 ELSE round((ph - av) / av * 100, 1) END AS pct FROM x)
+SELECT prediction_id, av AS mode_average_hours, pct AS pct_diff,
+       CASE WHEN abs(pct) < 5 THEN 'consistent' WHEN ph - av < 0 THEN 'faster' ELSE 'slower' END AS note
+FROM y
+"""
+
+VESSEL_TRACKING_SQL = "WITH " + _PORT_POINTS + """
+, first AS (
+  SELECT trim(vessel_imo) AS tracking_id, * FROM shipment_staging WHERE trim(vessel_imo) <> ''
+  QUALIFY row_number() OVER (PARTITION BY trim(vessel_imo) ORDER BY source_file, file_row) = 1
+), g AS (
+  SELECT f.tracking_id, f.port_of_dep AS origin_code, f.port_of_arr AS dest_code, f.mode_of_transport AS mode,
+         coalesce(o.lat, 0.0) AS origin_lat, coalesce(o.lon, 0.0) AS origin_lon, coalesce(d.lat, 0.0) AS dest_lat, coalesce(d.lon, 0.0) AS dest_lon,
+         (epoch_us(coalesce(f.port_of_arrvl_act_dt, f.port_of_arrvl_est_dt)) - epoch_us(coalesce(f.port_of_dep_act_dt, f.port_of_dep_est_dt))) / 3600000000.0 AS duration_hours,
+         upper(f.mode_of_transport) AS m
+  FROM first f LEFT JOIN pts o ON o.port_code = substr(f.port_of_dep, 1, 5) LEFT JOIN pts d ON d.port_code = substr(f.port_of_arr, 1, 5)
+), k AS (
+  SELECT *, CASE WHEN (origin_lat = 0 AND origin_lon = 0) OR (dest_lat = 0 AND dest_lon = 0) THEN 0.0 ELSE
+    6371.0 * 2 * atan2(sqrt(pow(sin(radians(dest_lat - origin_lat) / 2), 2) + cos(radians(origin_lat)) * cos(radians(dest_lat)) * pow(sin(radians(dest_lon - origin_lon) / 2), 2)),
+                       sqrt(1 - (pow(sin(radians(dest_lat - origin_lat) / 2), 2) + cos(radians(origin_lat)) * cos(radians(dest_lat)) * pow(sin(radians(dest_lon - origin_lon) / 2), 2)))) END AS km
+  FROM g
+), s AS (SELECT *, CASE WHEN duration_hours IS NULL OR duration_hours <= 0 THEN 0.0 ELSE km / duration_hours * 1.1 END AS kmh FROM k)
+SELECT tracking_id, origin_code, dest_code, mode, origin_lat, origin_lon, dest_lat, dest_lon, duration_hours, km AS distance_km, kmh AS speed_kmh,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN round(km * 0.539957, 0) ELSE round(km, 0) END AS distance_value,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN 'NM' ELSE 'km' END AS distance_unit,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN round(kmh * 0.539957, 1) ELSE round(kmh, 1) END AS speed_value,
+       CASE WHEN m IN ('AIR', 'OCEAN', 'SEA') THEN 'Knots' ELSE 'km/h' END AS speed_unit,
+       km * CASE m WHEN 'AIR' THEN 500 WHEN 'ROAD' THEN 62 WHEN 'TRUCK' THEN 62 WHEN 'RAIL' THEN 22 WHEN 'OCEAN' THEN 8 WHEN 'SEA' THEN 8 ELSE 50 END
+          * 10 / 1000 AS co2_kg
+FROM s
+"""

@@ -215,3 +215,25 @@ WITH busiest AS (
 SELECT prediction_id, pol_code, pod_code, mode_of_transport, carrier_scac_code, departure_date, predicted_hours
 FROM prediction_results WHERE pol_code = (SELECT pol_code FROM busiest)
 """
+
+ACTIVE_TRIPS_SQL = """
+SELECT source_file, file_row, substr(sha256(source_file || chr(31) || CAST(file_row AS VARCHAR)), 1, 32) AS id,
+       port_of_dep AS origin, port_of_arr AS destination, 'OCEAN' AS mode, 'In Transit' AS status,
+       CAST(abs(date_diff('hour', port_of_dep_act_dt, port_of_arrvl_est_dt)) AS VARCHAR) || 'h' AS eta
+FROM (SELECT DISTINCT ON (source_file, file_row) * FROM shipment_staging WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL)
+ORDER BY source_file, file_row LIMIT 100
+"""
+
+WAREHOUSE_COUNTS_SQL = """
+WITH c AS (
+  SELECT 'trips' AS metric, count(*) AS value FROM (SELECT DISTINCT source_file, file_row FROM shipment_staging
+                                                    WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL)
+  UNION ALL SELECT 'carriers', count(*) FROM carrier_registry
+  UNION ALL SELECT 'predictions', count(*) FROM prediction_results
+)
+SELECT metric, value,
+       CASE WHEN value >= 1000000 THEN CAST(round(value / 1000000.0, 1) AS DECIMAL(38,1))::VARCHAR || 'M'
+            WHEN value >= 1000 THEN CAST(round(value / 1000.0, 1) AS DECIMAL(38,1))::VARCHAR || 'K'
+            ELSE CAST(value AS VARCHAR) END AS value_text
+FROM c
+"""

@@ -217,3 +217,60 @@ SELECT upload_file, trip_id, pol_code, pod_code, mode_of_transport, pol_continen
             AND coalesce(upper(trim(mode_of_transport)) IN ('ROAD', 'RAIL', 'TRUCK'), false)) AS feasible
 FROM c
 """
+
+_CONTINENT = """CASE WHEN {c} IS NULL OR length({c}) < 2 THEN 'UNKNOWN' ELSE CASE upper(substr({c}, 1, 2))
+      WHEN 'US' THEN 'NA' WHEN 'CA' THEN 'NA' WHEN 'MX' THEN 'NA'
+      WHEN 'CN' THEN 'AS' WHEN 'JP' THEN 'AS' WHEN 'IN' THEN 'AS' WHEN 'SG' THEN 'AS' WHEN 'KR' THEN 'AS'
+      WHEN 'AE' THEN 'ME' WHEN 'SA' THEN 'ME'
+      WHEN 'DE' THEN 'EU' WHEN 'NL' THEN 'EU' WHEN 'GB' THEN 'EU' WHEN 'FR' THEN 'EU' WHEN 'ES' THEN 'EU' WHEN 'IT' THEN 'EU'
+      WHEN 'BR' THEN 'SA' WHEN 'AR' THEN 'SA' WHEN 'CL' THEN 'SA'
+      WHEN 'AU' THEN 'OC' WHEN 'NZ' THEN 'OC'
+      WHEN 'ZA' THEN 'AF' WHEN 'EG' THEN 'AF' WHEN 'NG' THEN 'AF' ELSE 'UNKNOWN' END END"""
+
+INFEASIBLE_REASONS_SQL = """
+WITH c AS (
+  SELECT *, """ + _CONTINENT.format(c="pol_code") + """ AS c1, """ + _CONTINENT.format(c="pod_code") + """ AS c2,
+         upper(trim(mode_of_transport)) AS m, upper(substr(pol_code, 1, 2)) AS k1, upper(substr(pod_code, 1, 2)) AS k2
+  FROM upload_rows WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL
+), r AS (
+  SELECT *, CASE
+      WHEN c1 <> 'UNKNOWN' AND c2 <> 'UNKNOWN' AND c1 <> c2 AND m IN ('ROAD', 'RAIL', 'TRUCK') THEN 'continent'
+      WHEN m IN ('ROAD', 'RAIL', 'TRUCK') AND k1 <> k2 AND (k1 IN ('BM','JP','TW','PH','ID','NZ','AU','LK','IE','IS','MG','CU','JM','DO','PR','MT','CY')
+           OR k2 IN ('BM','JP','TW','PH','ID','NZ','AU','LK','IE','IS','MG','CU','JM','DO','PR','MT','CY')) THEN 'island'
+    END AS rule
+  FROM c
+)
+SELECT upload_file, trip_id, pol_code, pod_code, mode_of_transport, rule,
+       CASE WHEN rule = 'continent' THEN 'Route Error: ' || mode_of_transport || ' cannot be used between ' || pol_code || ' (' || c1 || ') and '
+                 || pod_code || ' (' || c2 || '). Please use Air or Ocean.'
+            ELSE 'Route Error: ' || mode_of_transport || ' cannot be used for Island destination ' || k2 || ' from ' || k1 || '. Use Air or Ocean.' END AS reason
+FROM r WHERE rule IS NOT NULL
+"""
+
+NORMALISED_UPLOADS_SQL = """
+SELECT trip_id, nullif(upper(trim(pol_code)), '') AS PolCode, nullif(upper(trim(pod_code)), '') AS PodCode,
+       nullif(upper(trim(mode_of_transport)), '') AS ModeOfTransport, coalesce(nullif(upper(trim(carrier)), ''), 'UNKNOWN') AS Carrier,
+       trip_atd AS trip_ATD, coalesce(actual_duration_hours, 0) AS Actual_Duration_Hours
+FROM upload_rows
+"""
+
+ROUTE_STATISTICS_MERGE_SQL = _LABELLED_CTE + """
+, stats AS (
+  SELECT trip_atd IS NOT NULL AND trip_atd >= DATE '2025-01-01' AS recent,
+         pol_code || '_' || pod_code || '_' || mode_of_transport AS route,
+         avg(actual_duration_hours) AS mean_hours,
+         CASE WHEN count(*) = 1 THEN 0.1 * avg(actual_duration_hours) ELSE stddev_samp(actual_duration_hours) END AS std_hours,
+         count(*) AS count
+  FROM lab WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT route, mean_hours, std_hours, count, 'new' AS source FROM stats WHERE recent
+UNION ALL
+SELECT route, mean_hours, std_hours, count, 'old' AS source FROM stats s
+WHERE NOT recent AND NOT EXISTS (SELECT 1 FROM stats n WHERE n.recent AND n.route = s.route)
+"""
+
+CARRIER_RANKING_SQL = "WITH card AS (" + CARRIER_SCORECARD_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, total_trips DESC, carrier) AS INTEGER) AS rank, carrier, score, reliability_tier
+FROM card
+"""
