@@ -219,3 +219,33 @@ SELECT count(*) AS total_shipments,
        round(round(100.0 * count(*) FILTER (WHERE abs(d) <= 5) / nullif(count(*), 0), 1) / 10, 1) AS reliability_score
 FROM d
 """
+
+ACTUAL_ARRIVAL_UPDATE_SQL = _COMPLETED_CTE + """
+SELECT prediction_id, CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END AS status,
+       actual_arrival AS ata_datetime, CAST(actual_arrival AS DATE) AS ata_date,
+       CAST(round(a, 2) AS DECIMAL(10,2)) AS ata_hours, CAST(round(a / 24, 2) AS DECIMAL(10,2)) AS ata_days,
+       CAST(round(v, 2) AS DECIMAL(10,2)) AS variance_hours, CAST(round(v / 24, 2) AS DECIMAL(10,2)) AS variance_days,
+       CAST(round(acc, 2) AS DECIMAL(5,2)) AS accuracy_pct
+FROM y
+"""
+
+LATEST_PREDICTED_VS_ACTUAL_SQL = _COMPLETED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
+       CASE WHEN pol_code IS NULL OR pod_code IS NULL THEN NULL ELSE pol_code || ' → ' || pod_code END AS route,
+       carrier_scac_code, departure_date, CAST(predicted_arrival AS DATE) AS predicted_date, predicted_hours,
+       CAST(actual_arrival AS DATE) AS ata_date, CAST(round(a, 2) AS DECIMAL(10,2)) AS ata_hours,
+       CAST(round(v, 2) AS DECIMAL(10,2)) AS variance_hours, CAST(round(acc, 2) AS DECIMAL(5,2)) AS accuracy_pct,
+       CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END AS status
+FROM y ORDER BY created_at DESC, prediction_id LIMIT 10
+"""
+
+RESIDUAL_HISTOGRAM_SQL = _COMPLETED_CTE + """
+, r AS (SELECT a - ph AS r FROM y WHERE completed),
+b AS (SELECT min(r) AS lo, max(r) AS hi FROM r),
+binned AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((r.r - b.lo) / ((b.hi - b.lo) / 50)), 49) END AS bin FROM r, b),
+counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)
+SELECT CAST(g.range AS INTEGER) AS bin, b.lo + g.range * ((b.hi - b.lo) / 50) AS lower_edge,
+       b.lo + (g.range + 1) * ((b.hi - b.lo) / 50) AS upper_edge, coalesce(c.n, 0) AS count
+FROM range(50) g CROSS JOIN b LEFT JOIN counts c ON c.bin = g.range
+WHERE b.lo IS NOT NULL
+"""

@@ -104,3 +104,15 @@ SELECT file_name, stem,
                 'port_locations', 'carrier_registry', 'vessel_registry', 'training_runs') AS routed
 FROM s
 """
+
+TABLE_INVENTORY_SQL = """
+SELECT 'shipment_staging' AS table_name, true AS present, count(*) AS rows FROM shipment_staging
+UNION ALL SELECT 'lane_risk_snapshots', true, count(*) FROM lane_risk_snapshots
+UNION ALL SELECT 'upload_rows', true, count(*) FROM upload_rows
+UNION ALL SELECT 'prediction_results', true, count(*) FROM prediction_results
+UNION ALL SELECT 'arrival_updates', true, count(*) FROM arrival_updates
+UNION ALL SELECT 'port_locations', true, count(*) FROM port_locations
+UNION ALL SELECT 'carrier_registry', true, count(*) FROM carrier_registry
+UNION ALL SELECT 'vessel_registry', true, count(*) FROM vessel_registry
+UNION ALL SELECT 'training_runs', true, count(*) FROM training_runs
+"""

@@ -231,3 +231,16 @@ SELECT p.prediction_id,
   coalesce((SELECT idx FROM idx WHERE feature = 'route' AND value = p.pol_code || '_' || p.pod_code || '_' || p.mode_of_transport), 0) AS route_idx
 FROM prediction_results p
 """
+
+RETRAIN_DECISION_SQL = """
+WITH cur AS (
+  SELECT count(*) AS n FROM (SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
+                             FROM upload_rows WHERE actual_duration_hours > 0)
+), last AS (
+  SELECT * FROM training_runs
+  QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY training_time DESC, sample_size DESC) = 1
+)
+SELECT model_name, sample_size AS last_sample_size, accuracy_pct AS last_accuracy_pct, cur.n AS current_rows,
+       cur.n > sample_size AS retrain
+FROM last, cur
+"""

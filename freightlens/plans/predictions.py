@@ -202,3 +202,28 @@ SELECT tracking_id, origin_code, dest_code, mode, origin_lat, origin_lon, dest_l
           * 10 / 1000 AS co2_kg
 FROM s
 """
+
+GREAT_CIRCLE_PATH_SQL = "WITH " + _PORT_POINTS + """
+, pairs AS (SELECT DISTINCT pol_code, pod_code FROM prediction_results WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL),
+c AS (
+  SELECT p.pol_code, p.pod_code, coalesce(o.lat, 0.0) AS la1, coalesce(o.lon, 0.0) AS lo1, coalesce(d.lat, 0.0) AS la2, coalesce(d.lon, 0.0) AS lo2
+  FROM pairs p LEFT JOIN pts o ON o.port_code = substr(p.pol_code, 1, 5) LEFT JOIN pts d ON d.port_code = substr(p.pod_code, 1, 5)
+), k AS (
+  SELECT *, 2 * atan2(sqrt(pow(sin(radians(la2 - la1) / 2), 2) + cos(radians(la1)) * cos(radians(la2)) * pow(sin(radians(lo2 - lo1) / 2), 2)),
+                      sqrt(1 - (pow(sin(radians(la2 - la1) / 2), 2) + cos(radians(la1)) * cos(radians(la2)) * pow(sin(radians(lo2 - lo1) / 2), 2)))) AS d
+  FROM c WHERE NOT (la1 = 0 AND lo1 = 0) AND NOT (la2 = 0 AND lo2 = 0)
+), pts2 AS (
+  SELECT k.*, g.range AS point, g.range / 100.0 AS f FROM k CROSS JOIN range(101) g
+), xyz AS (
+  SELECT *, sin((1 - f) * d) / sin(d) AS a, sin(f * d) / sin(d) AS b FROM pts2 WHERE d <> 0
+), p3 AS (
+  SELECT pol_code, pod_code, point,
+         a * cos(radians(la1)) * cos(radians(lo1)) + b * cos(radians(la2)) * cos(radians(lo2)) AS x,
+         a * cos(radians(la1)) * sin(radians(lo1)) + b * cos(radians(la2)) * sin(radians(lo2)) AS y,
+         a * sin(radians(la1)) + b * sin(radians(la2)) AS z
+  FROM xyz
+)
+SELECT pol_code, pod_code, CAST(point AS INTEGER) AS point, degrees(atan2(z, sqrt(x * x + y * y))) AS lat, degrees(atan2(y, x)) AS lon FROM p3
+UNION ALL
+SELECT pol_code, pod_code, CAST(point AS INTEGER), la1, lo1 FROM pts2 WHERE d = 0
+"""

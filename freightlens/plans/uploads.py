@@ -274,3 +274,12 @@ CARRIER_RANKING_SQL = "WITH card AS (" + CARRIER_SCORECARD_SQL + """)
 SELECT CAST(row_number() OVER (ORDER BY score DESC, total_trips DESC, carrier) AS INTEGER) AS rank, carrier, score, reliability_tier
 FROM card
 """
+
+LABELLED_UPLOAD_APPEND_SQL = _LABELLED_CTE + """
+SELECT coalesce(trip_id, 'UPLOAD_' || CAST(row_number() OVER (
+         PARTITION BY trip_id IS NULL
+         ORDER BY pol_code NULLS FIRST, pod_code NULLS FIRST, mode_of_transport NULLS FIRST, carrier NULLS FIRST,
+                  trip_atd NULLS FIRST, actual_duration_hours NULLS FIRST) - 1 AS VARCHAR)) AS trip_id,
+       pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
+FROM lab
+"""

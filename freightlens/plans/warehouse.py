@@ -134,3 +134,10 @@ DISTINCT_CARRIERS_SQL = """
 SELECT count(DISTINCT carrier_scac_code) AS carriers FROM shipment_staging
 WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL
 """
+
+WAREHOUSE_LOAD_SQL = (
+    "SELECT 'trip_fact' AS target_table, count(*) AS rows_added FROM (" + LOAD_TRIP_FACT_SQL + ")"
+    + " UNION ALL SELECT 'carrier_dim', count(*) FROM (" + LOAD_CARRIER_DIM_SQL + ")"
+    + " UNION ALL SELECT 'vehicle_dim', count(*) FROM (" + LOAD_VEHICLE_DIM_SQL + ")"
+    + " UNION ALL SELECT 'port_dim', count(*) FROM (" + LOAD_PORT_DIM_SQL + ")"
+)
