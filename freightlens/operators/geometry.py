@@ -1,6 +1,6 @@
 """Port coordinates, distances, map paths, emissions and tracking records.
 
-``port_locations`` is a fixed reference table of a few hundred ports, so it is
+``port_locations`` is a fixed lookup table of a few hundred ports, so it is
 broadcast; every shipment-side operator here is a narrow projection after that
 join.
 """

@@ -2,7 +2,7 @@
 
 Codes are copied exactly as stored: the dimension upserts compare raw text, so
 a code with surrounding spaces is a different code.  The registries are fixed
-reference tables (hundreds to tens of thousands of rows), so they are
+lookup tables (hundreds to tens of thousands of rows), so they are
 broadcast into the anti joins and the large staging side never shuffles for
 them.
 """

@@ -123,7 +123,7 @@ def latest_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("rank")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 _COMPLETED_CTE = """
 WITH ranked AS (
   SELECT prediction_id, actual_arrival,

@@ -87,7 +87,7 @@ def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 NEWEST_FILE_PICK_SQL = """
 SELECT source_file, max(loaded_at) AS file_time, count(*) AS rows FROM shipment_staging
 GROUP BY source_file ORDER BY file_time DESC, source_file DESC LIMIT 1

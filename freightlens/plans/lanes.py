@@ -29,7 +29,7 @@ def asof_lane_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.asof_lane_risk(tables.staging(spark, data_dir), tables.lane_snapshots(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 LANE_LATEST_SNAPSHOT_SQL = """
 SELECT lane_name, carrier_scac_code, snapshot_date, weather_risk_score, geopolitical_risk_score, labor_strike_score,
        customs_delay_score, port_congestion_score, carrier_delay_score, peak_season_score, total_lane_risk_score,

@@ -179,7 +179,7 @@ def shipment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/centres")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 MODEL_CHOICE_SQL = """
 SELECT pol_code, pod_code, carrier_scac_code, departure_date,
        arg_min(prediction_id, (-model_accuracy_pct, prediction_timestamp, prediction_id)) AS prediction_id,

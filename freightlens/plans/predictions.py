@@ -108,7 +108,7 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select("prediction_id", scoring.explanation(e).alias("explanation"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 _PORT_POINTS = """
 pts AS (
   SELECT port_code, CASE WHEN lat IS NULL OR lon IS NULL THEN 0.0 ELSE lat END AS lat,

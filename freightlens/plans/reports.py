@@ -115,14 +115,17 @@ def trip_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_lanes(predictions: DataFrame, origin: str | None, destination: str | None) -> DataFrame:
-    """Predictions matching an origin and destination; NULL or empty matches any port."""
-    cond = F.lit(True)
-    if origin:
-        cond = cond & (F.col("pol_code") == F.lit(origin))
-    if destination:
-        cond = cond & (F.col("pod_code") == F.lit(destination))
-    return predictions.where(cond)
+def filter_lanes(predictions: DataFrame, origin, destination) -> DataFrame:
+    """Predictions matching an origin and a destination; NULL or empty matches any port.
+
+    Origin and destination may be text or columns (for example scalar subqueries).
+    """
+
+    def matches(code: str, wanted) -> F.Column:
+        w = wanted if isinstance(wanted, F.Column) else F.lit(wanted).cast("string")
+        return w.isNull() | (w == F.lit("")) | (F.col(code) == w)
+
+    return predictions.where(matches("pol_code", origin) & matches("pod_code", destination))
 
 
 def lane_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def lane_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.min(F.struct((-F.col("n")).alias("neg"), F.col("pol_code"))).getField("pol_code"))
         .scalar()
     )
-    return preds.where(F.col("pol_code") == busiest).select(
+    return filter_lanes(preds, busiest, None).select(
         "prediction_id", "pol_code", "pod_code", "mode_of_transport", "carrier_scac_code", "departure_date", "predicted_hours"
     )
 
@@ -171,7 +174,7 @@ def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("value_text", compact_count(F.col("value")))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 MONTHLY_VOLUME_SQL = """
 SELECT strftime(d, '%Y-%m') AS month, count(*) AS shipments
 FROM (SELECT DISTINCT ON (source_file, file_row) coalesce(port_of_dep_act_dt, port_of_dep_est_dt) AS d FROM shipment_staging)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,6 @@ def append_labels(spark: SparkSession, upload_rows: DataFrame, root: str, load_i
 
 def labelled_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append labelled uploads to a fresh training set; the rows it took."""
-    import uuid
-
     added = append_labels(spark, tables.uploads(spark, data_dir), run_folder(spark, "training"), uuid.uuid4().hex)
     return added.select(*uploads.CONTENT)
 
@@ -122,7 +122,7 @@ def delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.delay_labels(labelled(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 _LABELLED_CTE = """
 WITH lab AS (
   SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours

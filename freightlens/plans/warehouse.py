@@ -83,7 +83,7 @@ def distinct_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_fact(tables.staging(spark, data_dir)).select(F.count_distinct("carrier_scac_code").alias("carriers"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the test suite.
+# DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 LOAD_TRIP_FACT_SQL = """
 SELECT substr(sha256(source_file || chr(31) || CAST(file_row AS VARCHAR)), 1, 32) AS trip_id, source_file, file_row,
        port_of_dep AS pol, port_of_dep_act_dt AS pol_atd, port_of_dep_est_dt AS pol_etd, port_of_arr AS pod,

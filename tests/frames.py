@@ -1,4 +1,4 @@
-"""Helpers to compare query results with reference results."""
+"""Helpers to compare query results with expected results."""
 
 from __future__ import annotations
 

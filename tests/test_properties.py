@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force evaluations and their stated laws."""
+"""Queries without expected-result SQL, checked against brute-force evaluations and their stated laws."""
 
 from __future__ import annotations
 
