@@ -19,3 +19,8 @@ def compact_count(value: Column) -> Column:
         .when(v >= 1_000, F.concat(F.round(v / F.lit(1_000), 1).cast("decimal(38,1)").cast("string"), F.lit("K")))
         .otherwise(value.cast("string"))
     )
+
+
+def file_stem(name: Column) -> Column:
+    """File name without its last extension; a name without '.' is its own stem."""
+    return F.when(F.instr(name, ".") > 0, F.regexp_extract(name, r"^(.*)\.[^.]*$", 1)).otherwise(name)

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.text import file_stem
 from freightlens.operators import models, scorecards, uploads
 from freightlens.session import run_folder
 from freightlens.sources import results, tables
@@ -20,11 +21,6 @@ def newest_file_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick.select("p.source_file", "p.file_time", "p.rows")
 
 
-def file_stem(name: F.Column) -> F.Column:
-    """File name without its last extension; a name without '.' is its own stem."""
-    return F.when(F.instr(name, ".") > 0, F.regexp_extract(name, r"^(.*)\.[^.]*$", 1)).otherwise(name)
-
-
 def route_files(files: DataFrame, known_tables: list[str]) -> DataFrame:
     """Target table of each file: its stem when a table of that name exists."""
     stem = file_stem(F.col("file_name"))

@@ -13,6 +13,7 @@ from freightlens.session import run_folder
 from freightlens.sources import tables
 
 ACCURACY_LOG = "model_accuracy_log"
+ETA_LOG_PREFIX = "eta_"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,12 @@ def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list
     report = spark.read.parquet(path)
     stamp = _now()
     log = report.select(
-        F.lit(stamp).cast("timestamp_ntz").alias("training_time"), "model_name", "accuracy_pct", "mae", "r2", "sample_size"
+        F.lit(stamp).cast("timestamp_ntz").alias("training_time"),
+        F.concat(F.lit(ETA_LOG_PREFIX), F.col("model_name")).alias("model_name"),
+        "accuracy_pct",
+        "mae",
+        "r2",
+        "sample_size",
     )
     log.write.mode("append").parquet(f"{folder}/{ACCURACY_LOG}")
     best = report.where(F.col("mae").isNotNull()).orderBy("mae", "model_name").limit(1)
@@ -93,6 +99,38 @@ def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list
     return index, fitted, report
 
 
+def guarded_retrain(spark: SparkSession, labelled: DataFrame, runs: DataFrame, folder: str) -> DataFrame:
+    """Retrain the arrival-time models whose labelled data grew since their last logged run.
+
+    Every retrain is logged; a new model is kept (recorded in ``kept_models``)
+    only when its held-out accuracy is not below the last logged accuracy.
+    Returns the decision per model with ``kept`` for the retrained ones.
+    """
+    current = labelled.select(F.count(F.lit(1))).scalar()
+    decision = models.retrain_decision(runs, current)
+    path = f"{folder}/retrain_decision"
+    decision.write.mode("overwrite").parquet(path)
+    decision = spark.read.parquet(path)
+    # One row per model type: a handful of names.
+    due = [r.model_name[len(ETA_LOG_PREFIX):] for r in decision.where("retrain").select("model_name").collect()
+           if r.model_name.startswith(ETA_LOG_PREFIX)]
+    due = [n for n in due if n in models.regressors()]
+    if not due:
+        return decision.withColumn("kept", F.lit(None).cast("boolean"))
+    _, _, report = train_eta(spark, labelled, folder, names=due)
+    new = report.select(F.concat(F.lit(ETA_LOG_PREFIX), F.col("model_name")).alias("model_name"), F.col("accuracy_pct").alias("new_accuracy_pct"))
+    verdict = decision.join(new, "model_name", "left").withColumn(
+        "kept",
+        F.when(F.col("new_accuracy_pct").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("new_accuracy_pct") >= F.col("last_accuracy_pct"), F.lit(True))
+        ),
+    )
+    verdict.where("kept").select("model_name", F.lit(_now()).cast("timestamp_ntz").alias("kept_at")).write.mode("append").parquet(
+        f"{folder}/kept_models"
+    )
+    return verdict
+
+
 def eta_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the arrival-time regressors, report held-out errors, log the run and keep the best."""
     _, _, report = train_eta(spark, _labelled(spark, data_dir), run_folder(spark, "models"))
