@@ -90,18 +90,18 @@ def load_tables(
     again, and a load id that is already committed adds nothing.
     """
     targets = {
-        TRIP_FACT: (lambda: trip_fact(staging), TRIP_KEY),
-        CARRIER_DIM: (lambda: new_carriers(staging, carrier_registry), CARRIER_KEY),
-        VEHICLE_DIM: (lambda: new_vessels(staging, vessel_registry), VEHICLE_KEY),
-        PORT_DIM: (lambda: new_ports(staging, port_list), PORT_KEY),
+        TRIP_FACT: (lambda: trip_fact(staging), TRIP_KEY, "source_file"),
+        CARRIER_DIM: (lambda: new_carriers(staging, carrier_registry), CARRIER_KEY, None),
+        VEHICLE_DIM: (lambda: new_vessels(staging, vessel_registry), VEHICLE_KEY, None),
+        PORT_DIM: (lambda: new_ports(staging, port_list), PORT_KEY, None),
     }
     names = only or list(targets)
     if store.is_committed(spark, root, load_id):
         return {name: targets[name][0]().limit(0) for name in names}
     added = {}
     for name in names:
-        build, keys = targets[name]
-        rows = store.new_rows(spark, build(), root, name, keys)
+        build, keys, narrow_by = targets[name]
+        rows = store.new_rows(spark, build(), root, name, keys, narrow_by)
         added[name] = store.write_load(spark, rows, root, name, load_id).drop("load_id")
     store.commit_load(spark, root, load_id, names)
     return added

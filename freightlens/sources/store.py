@@ -53,12 +53,25 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return cond
 
 
-def new_rows(spark: SparkSession, df: DataFrame, root: str, table: str, keys: list[str]) -> DataFrame:
-    """Rows of ``df`` whose key (NULLs equal) is not yet in the committed table."""
+def new_rows(
+    spark: SparkSession, df: DataFrame, root: str, table: str, keys: list[str], narrow_by: str | None = None
+) -> DataFrame:
+    """Rows of ``df`` whose key (NULLs equal) is not yet in the committed table.
+
+    With ``narrow_by`` (a key column whose distinct values in one load are few,
+    such as the source file of extract lines) the committed keys are first
+    restricted to the values present in ``df`` by a semi join (adaptive
+    execution broadcasts the small distinct list once it has measured it), so
+    a load compares against the rows of its own files instead of shuffling the
+    keys of the whole table.
+    """
     existing = committed(spark, root, table)
     if existing is None:
         return df
     old = existing.select(*keys)
+    if narrow_by:
+        present = df.select(narrow_by).where(F.col(narrow_by).isNotNull()).distinct()
+        old = old.join(present, narrow_by, "left_semi")
     return df.join(old, null_safe_match(df, old, keys), "left_anti")
 
 
