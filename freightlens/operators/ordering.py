@@ -39,3 +39,9 @@ def distributed_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, (F.col(offset) + F.col(local) + 1).cast("long"))
         .drop(mid, pid, local, offset)
     )
+
+
+def preview(df: DataFrame, order: list[Column], n: int = 100, total_name: str = "total_rows") -> DataFrame:
+    """The first ``n`` rows in order, each carrying the full row count (a top-k plus one count subquery)."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    return df.orderBy(*order).limit(n).withColumn(total_name, total)

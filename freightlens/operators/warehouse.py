@@ -114,3 +114,13 @@ def load_counts(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def trips_with_carriers(fact: DataFrame, carrier_dim: DataFrame) -> DataFrame:
+    """Trips of carriers present in the carrier dimension, with the carrier's name and type.
+
+    A carrier code listed under several names yields one row per name, as the
+    dimension holds them.
+    """
+    dim = carrier_dim.select(F.col("crr_scac_cd").alias("carrier_scac_code"), "crr_name", "crr_type")
+    return fact.join(dim, "carrier_scac_code", "inner")

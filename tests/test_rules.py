@@ -166,3 +166,26 @@ def test_distance_symmetric_and_unknown_is_zero(spark):
     ).collect()
     assert rows[0].x == pytest.approx(rows[0].y) and 10000 < rows[0].x < 11000
     assert rows[1].x == 0.0
+
+
+def test_small_helpers(spark):
+    from freightlens.operators import incremental, ordering, warehouse
+
+    card = spark.createDataFrame([("ABCD", 90.0, "High")], "carrier string, score double, reliability_tier string")
+    rows = spark.createDataFrame([("ABCD",), ("ZZZZ",), (None,)], "carrier_scac_code string")
+    got = {r.carrier_scac_code: (r.carrier_score, r.carrier_tier) for r in scoring.with_carrier_score(rows, card).collect()}
+    assert got == {"ABCD": (90.0, "High"), "ZZZZ": (50.0, "Unknown"), None: (50.0, "Unknown")}
+
+    dim = spark.createDataFrame([("ABCD", "One", "Ocean"), ("ABCD", "Two", "Ocean")], "crr_scac_cd string, crr_name string, crr_type string")
+    fact = spark.createDataFrame([("t1", "ABCD"), ("t2", "QQQQ")], "trip_id string, carrier_scac_code string")
+    assert sorted(r.crr_name for r in warehouse.trips_with_carriers(fact, dim).collect()) == ["One", "Two"]
+
+    dead = spark.createDataFrame(
+        [("f.csv", 3, '{"pol":"CNSHA","pod":null,"carrier":"ABCD","source_file":"f.csv","file_row":3}')],
+        "source_file string, file_row int, payload string",
+    )
+    parsed = incremental.parse_payload(dead).first()
+    assert parsed.pol == "CNSHA" and parsed.pod is None
+
+    top = ordering.preview(spark.range(250), [F.col("id").desc()], n=100).collect()
+    assert len(top) == 100 and top[0].id == 249 and top[0].total_rows == 250
