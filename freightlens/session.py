@@ -53,3 +53,35 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/freightlens/{purpose}/{uuid.uuid4().hex}"
+
+
+MAX_SHUFFLE_PARTITIONS = 60_000
+
+
+def scale_conf(
+    input_bytes: int,
+    executors: int,
+    cores_per_executor: int,
+    target_partition_mb: int = 256,
+    shuffled_fraction: float = 0.3,
+) -> dict[str, str]:
+    """Shuffle and scan sizing for a given input size and cluster shape.
+
+    Jobs shuffle only the columns they use, so the shuffled volume is taken
+    as ``shuffled_fraction`` of the input.  The initial shuffle partition count
+    aims at ``target_partition_mb`` per task, never below two waves of the
+    cluster's cores and never above ``MAX_SHUFFLE_PARTITIONS`` (the number of
+    shuffle blocks grows with map tasks times reducers).  Adaptive execution
+    then coalesces small partitions and splits skewed ones around the same
+    advisory size; file splits are capped so a scan task reads a bounded slice.
+    """
+    cores = max(1, executors * cores_per_executor)
+    by_size = int(-(-input_bytes * shuffled_fraction // (target_partition_mb * 1024 * 1024)))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, by_size))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_partition_mb}m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
