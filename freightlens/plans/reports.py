@@ -15,7 +15,8 @@ from freightlens.session import run_folder
 from freightlens.sources import tables
 
 CORRELATED = ["actual_duration_hours", "external_risk_score", "base_eta_days"] + SCORE_COLUMNS
-QUANTILE_ACCURACY = 10_000
+# Relative rank error 1/1000 of the sketches: ten times inside the 1 % the quantile report allows.
+QUANTILE_ACCURACY = 1_000
 
 
 def history_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,3 +145,28 @@ def test_eta_models_beat_the_median(spark, sf001, data_root):
     assert report["boosted_trees"].sample_size == len(held_out)
     for name in ("boosted_trees", "random_forest"):
         assert report[name].mae < baseline and report[name].r2 > 0
+
+
+def half_up(x: float, digits: int) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+
+
+def test_enriched_record_agrees_with_its_parts(spark, sf01):
+    scenario = {r.prediction_id: r for r in predictions.scenario_eta(spark, sf01).collect()}
+    routes = {(r.pol_code, r.pod_code, r.mode_of_transport): r for r in predictions.transshipment_routes(spark, sf01).collect()}
+    risk = {(r.pol_code, r.pod_code, r.mode_of_transport, r.carrier_scac_code): r for r in predictions.shipment_risk_confidence(spark, sf01).collect()}
+    keys = {r.prediction_id: r for r in spark.read.parquet(table_path(sf01, "prediction_results")).collect()}
+    rows = predictions.enriched_prediction(spark, sf01).collect()
+    assert len(rows) == len(scenario)
+    for e in rows:
+        s, k = scenario[e.prediction_id], keys[e.prediction_id]
+        assert e.prediction_hours == pytest.approx(half_up(s.final_hours, 2), abs=1e-9)
+        assert e.scenario_impact.total_delay == pytest.approx(half_up(s.total_delay, 2), abs=1e-9)
+        route = routes.get((k.pol_code, k.pod_code, k.mode_of_transport))
+        hubs = [] if route is None or route.via_ports == "DIRECT" else route.via_ports.split("|")
+        assert [v.code for v in e.coordinates.via_stops] == hubs
+        assert e.route_details.via_port == ("|".join(hubs) if hubs else "DIRECT") and e.route_details.stops_count == len(hubs)
+        r = risk.get((k.pol_code, k.pod_code, k.mode_of_transport, k.carrier_scac_code))
+        assert (e.risk_score, e.confidence_score) == ((r.risk_score, r.confidence) if r else (None, None))
