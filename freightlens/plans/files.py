@@ -69,7 +69,8 @@ def result_run_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the scorer's lookup artefacts and publish them as one versioned set."""
-    lab = uploads.labelled_trips(tables.uploads(spark, data_dir))
+    # Seven artefacts read the labelled trips: materialise them once (reliable checkpoint).
+    lab = uploads.labelled_trips(tables.uploads(spark, data_dir)).checkpoint(eager=True)
     artefacts = {
         "category_index": models.category_index(lab),
         "route_statistics": scorecards.route_statistics(lab),

@@ -46,7 +46,8 @@ def severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    lab = uploads.labelled_trips(tables.uploads(spark, data_dir))
+    # Four profiles read the labelled trips: materialise them once (reliable checkpoint).
+    lab = uploads.labelled_trips(tables.uploads(spark, data_dir)).checkpoint(eager=True)
     return {
         "lane_profile": scorecards.lane_profile(lab),
         "destination_risk": scorecards.destination_risk(lab),
