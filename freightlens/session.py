@@ -36,15 +36,14 @@ def build_session(master: str | None = None, app_name: str = "freightlens", conf
 def shared_root(spark: SparkSession) -> str:
     """The shared work folder of the cluster (``spark.checkpoint.dir``).
 
-    Also registers it as the RDD checkpoint folder so ``DataFrame.checkpoint``
-    can cut long lineages.
+    A checkpoint folder already registered on the SparkContext is accepted
+    too.  The folder is also registered as the RDD checkpoint folder so
+    ``DataFrame.checkpoint`` can cut long lineages.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
