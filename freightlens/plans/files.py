@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import file_stem
+from freightlens.plans import models as models_sql
+from freightlens.plans import uploads as uploads_sql
 from freightlens.operators import models, scorecards, uploads
 from freightlens.session import run_folder
 from freightlens.sources import results, tables
@@ -113,3 +115,19 @@ UNION ALL SELECT 'carrier_registry', true, count(*) FROM carrier_registry
 UNION ALL SELECT 'vessel_registry', true, count(*) FROM vessel_registry
 UNION ALL SELECT 'training_runs', true, count(*) FROM training_runs
 """
+
+RESULT_RUN_VERIFY_SQL = "WITH f AS (" + uploads_sql.FEASIBLE_SHIPMENTS_SQL + """)
+SELECT upload_file AS run_id, count(*) AS rows, count(*) >= 50 AS success FROM f
+WHERE feasible AND upload_file = (SELECT max(upload_file) FROM f WHERE feasible)
+GROUP BY upload_file
+"""
+
+FEATURE_STORE_REFRESH_SQL = (
+    "SELECT 'category_index' AS artefact, count(*) AS rows FROM (" + models_sql.CATEGORY_INDEX_SQL + ")"
+    + " UNION ALL SELECT 'route_statistics', count(*) FROM (" + uploads_sql.ROUTE_STATISTICS_SQL + ")"
+    + " UNION ALL SELECT 'carrier_scorecard', count(*) FROM (" + uploads_sql.CARRIER_SCORECARD_SQL + ")"
+    + " UNION ALL SELECT 'lane_profile', count(*) FROM (" + uploads_sql.LANE_PROFILE_SQL + ")"
+    + " UNION ALL SELECT 'destination_risk', count(*) FROM (" + uploads_sql.DESTINATION_RISK_SQL + ")"
+    + " UNION ALL SELECT 'via_port_risk', count(*) FROM (" + uploads_sql.VIA_PORT_RISK_SQL + ")"
+    + " UNION ALL SELECT 'mode_average', count(*) FROM (" + uploads_sql.MODE_AVERAGE_SQL + ")"
+)

@@ -241,3 +241,38 @@ SELECT metric, value,
             ELSE CAST(value AS VARCHAR) END AS value_text
 FROM c
 """
+
+_EXPORT_REGION = """CASE WHEN {c} IS NULL OR length({c}) < 2 THEN 'Unknown' ELSE CASE upper(substr({c}, 1, 2))
+    WHEN 'US' THEN 'North America' WHEN 'CA' THEN 'North America' WHEN 'MX' THEN 'North America' WHEN 'IN' THEN 'India'
+    WHEN 'CN' THEN 'Asia' WHEN 'JP' THEN 'Asia' WHEN 'KR' THEN 'Asia' WHEN 'SG' THEN 'Asia' WHEN 'MY' THEN 'Asia'
+    WHEN 'VN' THEN 'Asia' WHEN 'TH' THEN 'Asia' WHEN 'HK' THEN 'Asia' WHEN 'TW' THEN 'Asia'
+    WHEN 'DE' THEN 'Europe' WHEN 'GB' THEN 'Europe' WHEN 'NL' THEN 'Europe' WHEN 'FR' THEN 'Europe' WHEN 'ES' THEN 'Europe'
+    WHEN 'IT' THEN 'Europe' WHEN 'BE' THEN 'Europe' WHEN 'PL' THEN 'Europe'
+    WHEN 'AE' THEN 'Middle East' WHEN 'SA' THEN 'Middle East' WHEN 'OM' THEN 'Middle East' WHEN 'QA' THEN 'Middle East'
+    WHEN 'KW' THEN 'Middle East' ELSE 'Asia' END END"""
+
+HISTORY_EXPORT_SQL = """
+WITH fact AS (
+  SELECT DISTINCT ON (source_file, file_row) * FROM shipment_staging WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL
+), latest AS (
+  SELECT * FROM lane_risk_snapshots
+  QUALIFY row_number() OVER (
+    PARTITION BY lane_name ORDER BY snapshot_date DESC, carrier_scac_code ASC NULLS LAST,
+    weather_risk_score DESC NULLS LAST, geopolitical_risk_score DESC NULLS LAST, labor_strike_score DESC NULLS LAST,
+    customs_delay_score DESC NULLS LAST, port_congestion_score DESC NULLS LAST, carrier_delay_score DESC NULLS LAST,
+    peak_season_score DESC NULLS LAST, total_lane_risk_score DESC NULLS LAST, base_eta_days DESC NULLS LAST,
+    adjusted_eta_days DESC NULLS LAST) = 1
+), t AS (
+  SELECT *, (""" + _EXPORT_REGION.format(c="port_of_dep") + ") || '-' || (" + _EXPORT_REGION.format(c="port_of_arr") + """) AS lane
+  FROM fact WHERE port_of_dep_act_dt IS NOT NULL AND port_of_arrvl_act_dt IS NOT NULL
+)
+SELECT t.source_file, t.file_row, substr(sha256(t.source_file || chr(31) || CAST(t.file_row AS VARCHAR)), 1, 32) AS trip_id,
+       t.port_of_dep AS pol_code, t.port_of_arr AS pod_code, t.carrier_scac_code AS carrier, t.port_of_dep_act_dt AS trip_atd,
+       'OCEAN' AS mode_of_transport, abs(date_diff('hour', t.port_of_dep_act_dt, t.port_of_arrvl_act_dt)) AS actual_duration_hours,
+       coalesce(l.total_lane_risk_score, 0) AS external_risk_score, coalesce(l.base_eta_days, 0) AS base_eta_days,
+       coalesce(l.weather_risk_score, 0) AS weather_risk_score, coalesce(l.geopolitical_risk_score, 0) AS geopolitical_risk_score,
+       coalesce(l.labor_strike_score, 0) AS labor_strike_score, coalesce(l.customs_delay_score, 0) AS customs_delay_score,
+       coalesce(l.port_congestion_score, 0) AS port_congestion_score, coalesce(l.carrier_delay_score, 0) AS carrier_delay_score,
+       coalesce(l.peak_season_score, 0) AS peak_season_score
+FROM t LEFT JOIN latest l ON l.lane_name = t.lane
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import math
 
@@ -170,3 +171,42 @@ def test_enriched_record_agrees_with_its_parts(spark, sf01):
         assert e.route_details.via_port == ("|".join(hubs) if hubs else "DIRECT") and e.route_details.stops_count == len(hubs)
         r = risk.get((k.pol_code, k.pod_code, k.mode_of_transport, k.carrier_scac_code))
         assert (e.risk_score, e.confidence_score) == ((r.risk_score, r.confidence) if r else (None, None))
+
+
+def test_incremental_score_rows(spark, sf001):
+    from freightlens.plans import lanes, scoring
+
+    rows = scoring.incremental_score(spark, sf001).collect()
+    summary = scoring.run_summary(spark, sf001).first()
+    assert len(rows) == summary.inserted
+    batch = {(r.source_file, r.file_row) for r in scoring.incremental_batch(spark, sf001).collect()}
+    levels = {(r.source_file, r.file_row): r for r in lanes.asof_lane_risk(spark, sf001).collect()}
+    keys = {(r.pol_code, r.pod_code, r.carrier_scac_code, r.departure_date): r for r in scoring.new_prediction_keys(spark, sf001).collect()}
+    assert len({r.prediction_id for r in rows}) == len(rows)
+    for r in rows:
+        assert r.predicted_hours > 0 and r.status == "PREDICTED" and r.mode_of_transport == "OCEAN"
+        assert r.route == f"{r.pol_code}-{r.pod_code}" and r.predicted_days == pytest.approx(r.predicted_hours / 24)
+        start = dt.datetime.combine(r.departure_date, dt.time())
+        assert abs((r.predicted_arrival - start).total_seconds() / 3600 - r.predicted_hours) < 1e-6
+        k = keys[(r.pol_code, r.pod_code, r.carrier_scac_code, r.departure_date)]
+        # The key's earliest line departs no later than its other lines, so it is inside the batch.
+        assert (k.source_file, k.file_row) in batch
+        lv = levels[(k.source_file, k.file_row)]
+        assert (r.weather_severity, r.congestion_level) == (lv.weather_severity, lv.congestion_level)
+
+
+def test_batch_predict_upload_rows(spark, sf001):
+    from freightlens.plans import scoring, uploads
+
+    scored = scoring.batch_predict_upload(spark, sf001).collect()
+    feasible = uploads.feasible_shipments(spark, sf001).where("feasible").count()
+    atd = {(r.upload_file, r.trip_id, r.pol_code, r.pod_code): r.trip_atd for r in spark.read.parquet(table_path(sf001, "upload_rows")).collect()}
+    assert len(scored) == feasible
+    for r in scored:
+        assert r.predicted_hours > 0 and r.predicted_days == pytest.approx(r.predicted_hours / 24)
+        d = atd[(r.upload_file, r.trip_id, r.pol_code, r.pod_code)]
+        if d is None:
+            assert r.predicted_arrival is None
+        else:
+            hours = (r.predicted_arrival - dt.datetime.combine(d, dt.time())).total_seconds() / 3600
+            assert abs(hours - r.predicted_hours) < 1e-6
