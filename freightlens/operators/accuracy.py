@@ -54,7 +54,8 @@ def with_actuals(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _r2(x: Column, t: str) -> Column:
-    return F.round(x, 2).cast(t)
+    """Round half up to 2 decimals into a fixed decimal type; NULL (not an error) if it does not fit."""
+    return F.round(x, 2).try_cast(t)
 
 
 def arrival_columns(df: DataFrame) -> list[Column]:
