@@ -132,3 +132,29 @@ def delay_labels(labelled: DataFrame) -> DataFrame:
     return labelled.withColumn(
         "is_delayed", F.when(F.col("actual_duration_hours") > m * DELAY_FACTOR, F.lit(1)).otherwise(F.lit(0))
     )
+
+
+def carrier_lane_scorecard(labelled: DataFrame) -> DataFrame:
+    """Reliability of each carrier on each lane against the route's own median transit.
+
+    A trip is on time when it takes at most 1.1 times the exact median of its
+    route (origin, destination, mode), so air and ocean lanes are judged on
+    their own scale; the delay is transit minus that median.  One row per
+    (carrier, origin, destination) with a carrier.
+    """
+    t = with_route_median(labelled).where(F.col("carrier").isNotNull())
+    d, base = F.col("actual_duration_hours"), F.col("baseline")
+    per = t.groupBy("carrier", "pol_code", "pod_code").agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.avg(F.when(d <= base * ON_TIME_FACTOR, F.lit(1.0)).otherwise(F.lit(0.0))) * 100).alias("on_time_pct"),
+        F.avg(d - base).alias("_delay"),
+    )
+    return per.select(
+        "carrier",
+        "pol_code",
+        "pod_code",
+        "trips",
+        F.round("on_time_pct", 1).alias("score"),
+        F.round("_delay", 1).alias("avg_delay_hours"),
+        tier(F.round("on_time_pct", 1)).alias("reliability_tier"),
+    )

@@ -88,6 +88,11 @@ def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "carrier", "score", "reliability_tier").orderBy("rank")
 
 
+def carrier_lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier reliability per lane, judged against each route's own median transit."""
+    return scorecards.carrier_lane_scorecard(labelled(spark, data_dir))
+
+
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and count of transit hours per route and mode."""
     return scorecards.route_statistics(labelled(spark, data_dir))
@@ -283,3 +288,13 @@ SELECT coalesce(trip_id, 'UPLOAD_' || CAST(row_number() OVER (
        pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours
 FROM lab
 """
+
+CARRIER_LANE_SCORECARD_SQL = _ROUTED_CTE + """
+SELECT carrier, pol_code, pod_code, count(*) AS trips,
+       round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) AS score,
+       round(avg(actual_duration_hours - baseline), 1) AS avg_delay_hours,
+       CASE WHEN round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) > 80 THEN 'High'
+            WHEN round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) > 50 THEN 'Medium'
+            ELSE 'Low' END AS reliability_tier
+FROM t WHERE carrier IS NOT NULL GROUP BY carrier, pol_code, pod_code
+"""
