@@ -119,7 +119,8 @@ def ingest_files(
     lines = read_lines(spark, paths)
     done = store.committed(spark, root, FILE_LOG)
     if done is not None:
-        lines = lines.join(F.broadcast(done.select("source_file").distinct()), "source_file", "left_anti")
+        # The log grows with every file ever loaded, so the join strategy is left to adaptive execution.
+        lines = lines.join(done.select("source_file").distinct(), "source_file", "left_anti")
     if store.is_committed(spark, root, load_id):
         lines = lines.limit(0)
     parsed = parse_lines(lines).persist()
