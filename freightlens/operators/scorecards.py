@@ -158,3 +158,19 @@ def carrier_lane_scorecard(labelled: DataFrame) -> DataFrame:
         F.round("_delay", 1).alias("avg_delay_hours"),
         tier(F.round("on_time_pct", 1)).alias("reliability_tier"),
     )
+
+
+def carrier_lane_trend(labelled: DataFrame) -> DataFrame:
+    """Monthly on-time share of each carrier on each lane, against the route's own median transit.
+
+    Months come from the trip's departure date ('yyyy-MM'); trips without a
+    departure date or carrier are left out.  Shows whether a carrier's
+    reliability on a lane drifts over time.
+    """
+    t = with_route_median(labelled).where(F.col("carrier").isNotNull() & F.col("trip_atd").isNotNull())
+    d, base = F.col("actual_duration_hours"), F.col("baseline")
+    return t.groupBy("carrier", "pol_code", "pod_code", F.date_format("trip_atd", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.round(F.avg(F.when(d <= base * ON_TIME_FACTOR, F.lit(1.0)).otherwise(F.lit(0.0))) * 100, 1).alias("on_time_pct"),
+        F.round(F.avg(d - base), 1).alias("avg_delay_hours"),
+    )

@@ -93,6 +93,11 @@ def carrier_lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.carrier_lane_scorecard(labelled(spark, data_dir))
 
 
+def carrier_lane_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time share per carrier and lane, to see reliability drift."""
+    return scorecards.carrier_lane_trend(labelled(spark, data_dir))
+
+
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and count of transit hours per route and mode."""
     return scorecards.route_statistics(labelled(spark, data_dir))
@@ -298,3 +303,10 @@ SELECT carrier, pol_code, pod_code, count(*) AS trips,
             ELSE 'Low' END AS reliability_tier
 FROM t WHERE carrier IS NOT NULL GROUP BY carrier, pol_code, pod_code
 """
+
+CARRIER_LANE_TREND_SQL = _ROUTED_CTE + """
+SELECT carrier, pol_code, pod_code, strftime(trip_atd, '%Y-%m') AS month, count(*) AS trips,
+       round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) AS on_time_pct,
+       round(avg(actual_duration_hours - baseline), 1) AS avg_delay_hours
+FROM t WHERE carrier IS NOT NULL AND trip_atd IS NOT NULL GROUP BY ALL
+"""
