@@ -189,3 +189,55 @@ def test_small_helpers(spark):
 
     top = ordering.preview(spark.range(250), [F.col("id").desc()], n=100).collect()
     assert len(top) == 100 and top[0].id == 249 and top[0].total_rows == 250
+
+
+PREDICTION_SCHEMA = (
+    "prediction_id string, pol_code string, pod_code string, mode_of_transport string, carrier_scac_code string, "
+    "departure_date date, congestion_level decimal(3,0), weather_severity decimal(3,0), predicted_hours decimal(10,2), "
+    "model_version string, model_accuracy_pct decimal(5,2)"
+)
+
+
+def test_reliability_confusion_cells(spark):
+    d = dt.date(2024, 1, 1)
+    # Made-up predictions: on time and calm, late and calm, on time but stormy, late and stormy, one without a report.
+    preds = spark.createDataFrame(
+        [("a", "XXAAA", "XXBBB", "OCEAN", "C1", d, Decimal(0), Decimal(0), Decimal("100.00"), "v", Decimal("90.00")),
+         ("b", "XXAAA", "XXBBB", "OCEAN", "C1", d, Decimal(0), Decimal(0), Decimal("100.00"), "v", Decimal("90.00")),
+         ("c", "XXAAA", "XXBBB", "OCEAN", "C1", d, Decimal(100), Decimal(100), Decimal("100.00"), "v", Decimal("90.00")),
+         ("e", "XXAAA", "XXBBB", "OCEAN", "C1", d, None, Decimal(100), Decimal("100.00"), "v", Decimal("90.00")),
+         ("f", None, "XXBBB", None, None, d, None, None, Decimal("0.00"), "v", Decimal("90.00"))],
+        PREDICTION_SCHEMA,
+    )
+    start = dt.datetime(2024, 1, 1)
+    reports = spark.createDataFrame(
+        [("a", start + dt.timedelta(hours=110), start, "edi"), ("b", start + dt.timedelta(hours=200), start, "edi"),
+         ("c", start + dt.timedelta(hours=100), start, "edi"), ("e", start + dt.timedelta(hours=300), start, "edi")],
+        "prediction_id string, actual_arrival timestamp_ntz, reported_at timestamp_ntz, feed string",
+    )
+    actuals = scoring.with_scenario(accuracy.with_actuals(preds, reports))
+    cells = {(r.actual_class, r.predicted_class): r.shipments for r in accuracy.reliability_confusion(actuals).collect()}
+    # c: 50 h congestion + 30 h weather; e: 30 h weather only (NULL congestion counts as 0).
+    assert cells == {("Reliable", "Reliable"): 1, ("Unreliable", "Reliable"): 1, ("Reliable", "Unreliable"): 1, ("Unreliable", "Unreliable"): 1}
+
+
+def test_explanation_mentions_each_part(spark):
+    d = dt.date(2024, 1, 1)
+    preds = spark.createDataFrame(
+        [("hub", "CNSHGA", "USLAXB", "OCEAN", "C1", d, Decimal(50), Decimal(20), Decimal("100.00"), "v1", Decimal("88.50")),
+         ("plain", "ZZAAA", "ZZBBB", "ROAD", "C1", d, None, None, Decimal("10.00"), "v2", Decimal("70.00"))],
+        PREDICTION_SCHEMA,
+    )
+    e = scoring.with_scenario(preds).select(
+        "*",
+        F.lit(12.0).alias("mode_average_hours"), F.lit(-16.7).alias("pct_diff"), F.lit("faster").alias("note"),
+        F.lit(0.0).alias("risk_score"), F.lit(None).cast("bigint").alias("shipments"),
+        F.lit(None).cast("double").alias("wape_accuracy_pct"), F.lit(None).cast("bigint").alias("deviations"),
+    )
+    text = {r.prediction_id: r.t for r in e.select("prediction_id", scoring.explanation(e).alias("t")).collect()}
+    assert "Model v1 (logged accuracy 88.50%) predicts 100.0 hours." in text["hub"]
+    assert "Transshipment: 2 stop(s) at CAMTR -> KRPUS, adding 192 hours of dwell time." in text["hub"]
+    assert "Scenario impact: congestion 50%, weather 20%" in text["hub"]
+    assert "Transshipment" not in text["plain"] and "Scenario impact" not in text["plain"]
+    assert "16.7% faster than the typical ROAD transit (12.0 hours)" in text["plain"]
+    assert "Standard transit time for ROAD." in text["plain"] and "Batch v2: no completed shipments yet." in text["plain"]
