@@ -36,6 +36,7 @@ def implied_speed_kmh(distance_km: Column, hours: Column) -> Column:
 
 
 def co2_factor(mode_upper: Column) -> Column:
+    """Emission factor of a transport mode (upper-cased); 50 for other modes."""
     items = []
     for k, v in CO2_FACTOR.items():
         items += [F.lit(k), F.lit(v)]
@@ -43,6 +44,7 @@ def co2_factor(mode_upper: Column) -> Column:
 
 
 def co2_kg(distance_km: Column, mode_upper: Column) -> Column:
+    """Estimated CO2 in kg: distance x mode factor x 10 / 1000."""
     return distance_km * co2_factor(mode_upper) * F.lit(10) / F.lit(1000)
 
 

@@ -29,6 +29,7 @@ def hour_boundary_hours(start: Column, end: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from start to end (negative when end is earlier)."""
     return F.timestamp_diff("MICROSECOND", start, end)
 
 

@@ -99,6 +99,7 @@ def apply_arrivals(predictions: DataFrame, arrivals: DataFrame, now: Column | No
 
 
 def overall_accuracy(actuals: DataFrame) -> DataFrame:
+    """One row: predictions, completed shipments, mean accuracy and absolute error, extreme variances."""
     done = F.col("completed")
     return actuals.agg(
         F.count(F.lit(1)).alias("total_predictions"),
@@ -126,6 +127,7 @@ def route_accuracy(actuals: DataFrame) -> DataFrame:
 
 
 def rating(avg_accuracy: Column) -> Column:
+    """Rating band of a mean accuracy: 90 / 85 / 80 thresholds, NULL rates lowest."""
     return (
         F.when(avg_accuracy >= 90, F.lit("EXCELLENT"))
         .when(avg_accuracy >= 85, F.lit("GOOD"))
@@ -135,6 +137,7 @@ def rating(avg_accuracy: Column) -> Column:
 
 
 def batch_rating(actuals: DataFrame, batch_col: str = "model_version") -> DataFrame:
+    """Accuracy statistics and rating per batch (model version) of completed predictions."""
     return (
         actuals.where("completed")
         .groupBy(batch_col)
@@ -246,6 +249,7 @@ def residual_histogram(actuals: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def on_track_flags(actuals: DataFrame) -> DataFrame:
+    """Signed gap (predicted - actual hours) and an on-track / deviation flag at five hours."""
     diff = F.col("p") - F.col("a")
     return actuals.where("completed").select(
         "prediction_id",

@@ -50,6 +50,7 @@ GEOMETRY_COLUMNS = ["distance_km", "speed_kmh", "distance_value", "distance_unit
 
 
 def shipment_geometry(predictions: DataFrame, ports: DataFrame) -> DataFrame:
+    """Distance, implied speed, display units and CO2 of each prediction."""
     m = F.upper(F.col("mode_of_transport"))
     g = with_geometry(predictions, ports, "pol_code", "pod_code", F.col("predicted_hours"), m)
     return g.select("prediction_id", *GEOMETRY_COLUMNS)

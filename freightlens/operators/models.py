@@ -27,6 +27,7 @@ FALLBACK_HOURS = 120.0
 
 
 def route_text(pol: Column, pod: Column, mode: Column) -> Column:
+    """Route category text 'pol_pod_mode' (NULL when a part is NULL)."""
     return F.concat(pol, F.lit("_"), pod, F.lit("_"), mode)
 
 
@@ -62,6 +63,7 @@ def encode(df: DataFrame, index: DataFrame, columns: dict[str, Column], suffix:
 
 
 def text_feature_columns(pol: str, pod: str, mode: str, carrier: str) -> dict[str, Column]:
+    """The five text features of the arrival-time model from the given column names."""
     return {
         "pol_code": F.col(pol),
         "pod_code": F.col(pod),
@@ -76,6 +78,7 @@ RISK_INPUTS = ["pol_code_idx", "pod_code_idx", "mode_of_transport_idx", "carrier
 
 
 def with_calendar(df: DataFrame, date_col: str) -> DataFrame:
+    """Departure month, ISO week and quarter (0 when the date is missing)."""
     d = F.to_date(F.col(date_col))
     return (
         df.withColumn("dep_month", F.coalesce(F.month(d), F.lit(0)))
@@ -110,6 +113,7 @@ def sized_for_training(df: DataFrame) -> DataFrame:
 
 
 def regressors(seed: int = SEED) -> dict:
+    """The arrival-time regressors, keyed by their report names."""
     return {
         "boosted_trees": GBTRegressor(
             maxDepth=10, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", maxIter=200, seed=seed, maxBins=64
@@ -134,6 +138,7 @@ def predict_hours(model, df: DataFrame, out: str = "model_hours") -> DataFrame:
 
 
 def regression_metrics(scored: DataFrame, actual: str = "actual_duration_hours", predicted: str = "model_hours") -> DataFrame:
+    """Held-out size, MAE, R^2 and WAPE accuracy of scored rows in one pass."""
     a, p = F.col(actual), F.col(predicted)
     stats = scored.agg(
         F.count(F.lit(1)).alias("sample_size"),
@@ -152,6 +157,7 @@ def regression_metrics(scored: DataFrame, actual: str = "actual_duration_hours",
 
 
 def fit_delay_risk(train: DataFrame, seed: int = SEED):
+    """Random-forest delay-risk classifier (100 trees, depth 5) on the five risk inputs."""
     assembler = VectorAssembler(inputCols=RISK_INPUTS, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(numTrees=100, maxDepth=5, seed=seed, labelCol="is_delayed", featuresCol="features", maxBins=64)
     return Pipeline(stages=[assembler, forest]).fit(train)
@@ -204,6 +210,7 @@ def model_choice(predictions: DataFrame) -> DataFrame:
 
 
 def retrain_decision(runs: DataFrame, current_rows: Column) -> DataFrame:
+    """Per model, its last logged run and whether labelled data grew since."""
     w = Window.partitionBy("model_name").orderBy(F.col("training_time").desc(), F.col("sample_size").desc())
     last = runs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return last.select(
@@ -216,6 +223,7 @@ def retrain_decision(runs: DataFrame, current_rows: Column) -> DataFrame:
 
 
 def latest_training_log(runs: DataFrame) -> DataFrame:
+    """The most recent accuracy-log row (ties: larger sample, then smaller name)."""
     return runs.orderBy(F.col("training_time").desc(), F.col("sample_size").desc(), F.col("model_name").asc()).limit(1)
 
 

@@ -40,6 +40,7 @@ def check_rows(staging: DataFrame) -> DataFrame:
 
 
 def has_required_columns(df: DataFrame) -> bool:
+    """True when every column the row rules read is present (names compared case-insensitively)."""
     present = {c.lower() for c in df.columns}
     return all(c in present for c in REQUIRED_COLUMNS)
 

@@ -19,14 +19,17 @@ SPLIT_DATE = "2025-01-01"
 
 
 def global_median(labelled: DataFrame) -> Column:
+    """Exact median transit of all labelled trips, as a scalar subquery."""
     return labelled.select(F.median("actual_duration_hours")).scalar()
 
 
 def tier(score: Column) -> Column:
+    """Reliability tier of a score: High above 80, Medium above 50, else Low."""
     return F.when(score > 80, F.lit("High")).when(score > 50, F.lit("Medium")).otherwise(F.lit("Low"))
 
 
 def carrier_scorecard(labelled: DataFrame) -> DataFrame:
+    """Per carrier: trips, on-time share against 1.1 x the global median, score, average delay and tier."""
     m = global_median(labelled)
     d = F.col("actual_duration_hours")
     per = (
@@ -49,6 +52,7 @@ def carrier_scorecard(labelled: DataFrame) -> DataFrame:
 
 
 def route_key(sep: str = "_") -> Column:
+    """Route text of origin, destination and mode joined by ``sep``."""
     return F.concat_ws(sep, *[F.col(c) for c in ROUTE_COLS])
 
 
@@ -79,6 +83,7 @@ def merge_route_statistics(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def split_by_date(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(older, recent) labelled trips around the statistics refresh date; undated trips count as older."""
     before = labelled.where(F.col("trip_atd").isNull() | (F.col("trip_atd") < F.lit(SPLIT_DATE).cast("date")))
     after = labelled.where(F.col("trip_atd") >= F.lit(SPLIT_DATE).cast("date"))
     return before, after
@@ -92,6 +97,7 @@ def with_route_median(labelled: DataFrame) -> DataFrame:
 
 
 def lane_profile(labelled: DataFrame) -> DataFrame:
+    """Per lane: mean delay against the route median, its sample deviation (0 for one trip) and volume."""
     t = with_route_median(labelled).withColumn("delay", F.col("actual_duration_hours") - F.col("baseline"))
     return (
         t.withColumn("lane", F.concat_ws("-", "pol_code", "pod_code"))
@@ -109,6 +115,7 @@ def _delayed() -> Column:
 
 
 def destination_risk(labelled: DataFrame) -> DataFrame:
+    """Per arrival port: share of trips over 1.2 x their route median."""
     t = with_route_median(labelled)
     return (
         t.groupBy("pod_code")
@@ -118,6 +125,7 @@ def destination_risk(labelled: DataFrame) -> DataFrame:
 
 
 def via_port_risk(labelled: DataFrame) -> DataFrame:
+    """Per port touched (origin or destination): share of delayed trips."""
     t = with_route_median(labelled).withColumn("_late", _delayed())
     ports = t.select(F.explode(F.array_distinct(F.array("pol_code", "pod_code"))).alias("port"), "_late")
     return (
@@ -128,6 +136,7 @@ def via_port_risk(labelled: DataFrame) -> DataFrame:
 
 
 def delay_labels(labelled: DataFrame) -> DataFrame:
+    """Labelled trips with ``is_delayed`` = transit over 1.2 x the global median."""
     m = global_median(labelled)
     return labelled.withColumn(
         "is_delayed", F.when(F.col("actual_duration_hours") > m * DELAY_FACTOR, F.lit(1)).otherwise(F.lit(0))

@@ -48,6 +48,7 @@ def imo_number(text: Column) -> Column:
 
 
 def with_departure(df: DataFrame) -> DataFrame:
+    """Adds ``departure``: actual departure, else the estimate."""
     return df.withColumn("departure", departure(F.col("port_of_dep_act_dt"), F.col("port_of_dep_est_dt")))
 
 

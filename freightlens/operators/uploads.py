@@ -65,12 +65,14 @@ def request_violations(uploads: DataFrame) -> DataFrame:
 
 
 def with_continents(uploads: DataFrame) -> DataFrame:
+    """Adds the continent codes of both ports."""
     return uploads.withColumn("pol_continent", continent(F.col("pol_code"))).withColumn(
         "pod_continent", continent(F.col("pod_code"))
     )
 
 
 def continent_violation() -> F.Column:
+    """True for a land mode between two different known continents."""
     c1, c2 = F.col("pol_continent"), F.col("pod_continent")
     return (c1 != "UNKNOWN") & (c2 != "UNKNOWN") & (c1 != c2) & land_mode(F.col("mode_of_transport"))
 

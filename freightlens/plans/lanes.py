@@ -20,6 +20,7 @@ def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip history with actual-arrival durations and zero-filled region-lane features."""
     fact = trips.trip_fact(tables.staging(spark, data_dir))
     return lanes.history_export(fact, tables.lane_snapshots(spark, data_dir))
 

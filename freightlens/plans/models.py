@@ -53,6 +53,7 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_frame(labelled: DataFrame, index: DataFrame) -> DataFrame:
+    """Encoded model inputs of labelled trips."""
     return models.eta_frame(labelled, index, "pol_code", "pod_code", "mode_of_transport", "carrier", "trip_atd")
 
 
@@ -148,6 +149,7 @@ def _risk_frame(labels: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def train_delay_risk(spark: SparkSession, labelled: DataFrame, folder: str):
+    """Fit the delay-risk classifier on the training part; save it, log it, report held-out accuracy."""
     index = fit_index(spark, labelled, folder)
     labels = scorecards.delay_labels(labelled)
     data = models.sized_for_training(_risk_frame(labels, index).withColumn("_train", models.split_flag())).persist()

@@ -13,6 +13,7 @@ from freightlens.sources import store, tables
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled trips of the uploads: positive duration, each distinct content once."""
     return uploads.labelled_trips(tables.uploads(spark, data_dir))
 
 

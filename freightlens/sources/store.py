@@ -24,6 +24,7 @@ def table_folder(root: str, table: str) -> str:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it does not exist yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -90,5 +91,6 @@ def commit_load(spark: SparkSession, root: str, load_id: str, tables: list[str])
 
 
 def is_committed(spark: SparkSession, root: str, load_id: str) -> bool:
+    """True when the load id is in the commit log."""
     log = committed_loads(spark, root)
     return log is not None and not log.where(F.col("load_id") == load_id).isEmpty()
