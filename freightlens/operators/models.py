@@ -163,12 +163,13 @@ def fit_delay_risk(train: DataFrame, seed: int = SEED):
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 
-def delay_probability(model, df: DataFrame) -> DataFrame:
-    """Probability of delay (class 1) rounded to 2 decimals; 0.5 when there is no model."""
+def delay_probability(model, df: DataFrame, digits: int | None = 2) -> DataFrame:
+    """Probability of delay (class 1), rounded to ``digits`` (None keeps it exact); 0.5 when there is no model."""
     if model is None:
         return df.withColumn("delay_probability", F.lit(0.5))
     scored = model.transform(df)
-    prob = F.round(vector_to_array(F.col("probability")).getItem(1), 2)
+    prob = vector_to_array(F.col("probability")).getItem(1)
+    prob = prob if digits is None else F.round(prob, digits)
     return scored.withColumn("delay_probability", prob).drop("features", "rawPrediction", "probability", "prediction")
 
 

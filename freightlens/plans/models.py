@@ -156,7 +156,8 @@ def train_delay_risk(spark: SparkSession, labelled: DataFrame, folder: str):
     train, test = data.where("_train"), data.where("NOT _train")
     model = models.fit_delay_risk(train)
     model.write().overwrite().save(f"{folder}/delay_risk")
-    scored = models.delay_probability(model, test)
+    # The class is decided on the exact probability; only the scored output is rounded.
+    scored = models.delay_probability(model, test, digits=None)
     report = scored.agg(
         F.count(F.lit(1)).alias("sample_size"),
         F.avg(F.when((F.col("delay_probability") > 0.5).cast("int") == F.col("is_delayed"), 1.0).otherwise(0.0)).alias("accuracy"),
