@@ -58,3 +58,11 @@ def test_retrain_guard_logs_and_keeps(spark, sf001, scratch):
     assert not verdict["delay_risk_forest"].retrain and verdict["delay_risk_forest"].kept is None
     log = spark.read.parquet(f"{scratch}/model_accuracy_log")
     assert log.where(F.col("model_name") == "eta_linear").count() == 1
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from freightlens.__main__ import find_job, main
+
+    assert find_job("kpi_summary").__name__ == "kpi_summary"
+    main(["port_list", sf001, f"{scratch}/ports", "--format", "parquet"])
+    assert spark.read.parquet(f"{scratch}/ports").count() == tables.ports(spark, sf001).select("port_code").distinct().count()
