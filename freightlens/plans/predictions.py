@@ -228,3 +228,58 @@ SELECT pol_code, pod_code, CAST(point AS INTEGER) AS point, degrees(atan2(z, sqr
 UNION ALL
 SELECT pol_code, pod_code, CAST(point AS INTEGER), la1, lo1 FROM pts2 WHERE d = 0
 """
+
+_CONTINENT_SQL = """CASE WHEN {c} IS NULL OR length({c}) < 2 THEN 'UNKNOWN' ELSE CASE upper(substr({c}, 1, 2))
+      WHEN 'US' THEN 'NA' WHEN 'CA' THEN 'NA' WHEN 'MX' THEN 'NA'
+      WHEN 'CN' THEN 'AS' WHEN 'JP' THEN 'AS' WHEN 'IN' THEN 'AS' WHEN 'SG' THEN 'AS' WHEN 'KR' THEN 'AS'
+      WHEN 'AE' THEN 'ME' WHEN 'SA' THEN 'ME'
+      WHEN 'DE' THEN 'EU' WHEN 'NL' THEN 'EU' WHEN 'GB' THEN 'EU' WHEN 'FR' THEN 'EU' WHEN 'ES' THEN 'EU' WHEN 'IT' THEN 'EU'
+      WHEN 'BR' THEN 'SA' WHEN 'AR' THEN 'SA' WHEN 'CL' THEN 'SA'
+      WHEN 'AU' THEN 'OC' WHEN 'NZ' THEN 'OC'
+      WHEN 'ZA' THEN 'AF' WHEN 'EG' THEN 'AF' WHEN 'NG' THEN 'AF' ELSE 'UNKNOWN' END END"""
+
+_HUB_SQL = """CASE {region}
+      WHEN 'AS' THEN ['SGSIN', 'CNHKG', 'KRPUS', 'MYPKG'][{idx} + 1]
+      WHEN 'EU' THEN ['NLROT', 'BEANR', 'DEHAM', 'ESALG'][{idx} + 1]
+      WHEN 'ME' THEN ['AEDXB', 'EGSUEZ', 'SAJED', 'OMSLL'][{idx} + 1]
+      WHEN 'NA' THEN ['USLAX', 'USNYC', 'PABLB', 'CAMTR'][{idx} + 1] END"""
+
+_ROUTES_CTE = """
+k AS (SELECT DISTINCT pol_code, pod_code, mode_of_transport FROM prediction_results
+      WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL),
+c AS (SELECT *, upper(mode_of_transport) AS m, """ + _CONTINENT_SQL.format(c="pol_code") + " AS c1, " + _CONTINENT_SQL.format(c="pod_code") + """ AS c2,
+             CAST(('0x' || substr(md5(pol_code || pod_code), 1, 8)) AS BIGINT) AS seed, length(pol_code || pod_code) AS n FROM k),
+r AS (SELECT *,
+        CASE c1 || '-' || c2 WHEN 'AS-EU' THEN ['ME'] WHEN 'AS-NA' THEN ['AS', 'NA'] WHEN 'EU-AS' THEN ['ME'] WHEN 'EU-NA' THEN ['EU']
+             WHEN 'NA-AS' THEN ['NA'] WHEN 'NA-EU' THEN ['NA'] WHEN 'AS-AF' THEN ['AS', 'ME'] ELSE [c1] END AS regions,
+        m IN ('OCEAN', 'AIR') AND c1 <> 'UNKNOWN' AND c2 <> 'UNKNOWN' AND c1 <> c2
+          AND seed % 100 < CASE WHEN m = 'OCEAN' THEN 60 ELSE 30 END AS fires,
+        CASE WHEN m = 'OCEAN' AND n % 3 = 0 THEN 2 ELSE 1 END AS stops
+      FROM c),
+h AS (SELECT *, CASE WHEN fires THEN list_filter([
+          """ + _HUB_SQL.format(region="regions[(seed % len(regions)) + 1]", idx="(seed % 4)") + """,
+          CASE WHEN stops = 2 THEN """ + _HUB_SQL.format(region="regions[((seed + 1) % len(regions)) + 1]", idx="((seed + 7) % 4)") + """ END
+        ], lambda x: x IS NOT NULL) ELSE [] END AS hubs FROM r),
+routes AS (
+  SELECT pol_code, pod_code, mode_of_transport,
+         CASE WHEN len(hubs) > 0 THEN array_to_string(hubs, '|') ELSE 'DIRECT' END AS via_ports,
+         CAST(len(hubs) * CASE WHEN m = 'OCEAN' THEN 96 ELSE 18 END AS INTEGER) AS via_delay_hours,
+         CAST(len(hubs) AS INTEGER) AS stops_count
+  FROM h)
+"""
+
+TRANSSHIPMENT_ROUTES_SQL = "WITH " + _ROUTES_CTE + " SELECT * FROM routes"
+
+SCENARIO_ETA_SQL = "WITH " + _ROUTES_CTE + """
+, s AS (
+  SELECT p.prediction_id, p.departure_date, CAST(p.predicted_hours AS DOUBLE) AS b,
+         CAST(p.predicted_hours AS DOUBLE) * coalesce(CAST(p.congestion_level AS DOUBLE), 0) * 0.005 AS ch,
+         CAST(p.predicted_hours AS DOUBLE) * coalesce(CAST(p.weather_severity AS DOUBLE), 0) * 0.003 AS wh,
+         CAST(coalesce(r.via_delay_hours, 0) AS DOUBLE) AS th
+  FROM prediction_results p LEFT JOIN routes r USING (pol_code, pod_code, mode_of_transport)
+)
+SELECT prediction_id, b AS base_hours, ch AS congestion_hours, wh AS weather_hours, th AS transshipment_hours,
+       ch + wh + th AS total_delay, b + ch + wh + th AS final_hours, (b + ch + wh + th) / 24 AS final_days,
+       CAST(departure_date AS TIMESTAMP) + to_microseconds(CAST(round((b + ch + wh + th) * 3600000000) AS BIGINT)) AS scenario_arrival
+FROM s
+"""
