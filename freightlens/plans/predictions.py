@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accuracy, geometry, routing, scorecards, scoring, uploads
+from freightlens.plans import uploads as uploads_plans
 from freightlens.sources import tables
 
 
@@ -283,3 +284,32 @@ SELECT prediction_id, b AS base_hours, ch AS congestion_hours, wh AS weather_hou
        CAST(departure_date AS TIMESTAMP) + to_microseconds(CAST(round((b + ch + wh + th) * 3600000000) AS BIGINT)) AS scenario_arrival
 FROM s
 """
+
+SHIPMENT_RISK_CONFIDENCE_SQL = uploads_plans.ROUTED_TRIPS_CTE + ", " + _ROUTES_CTE + """
+, m AS (SELECT median(actual_duration_hours) AS m FROM lab),
+lp AS (SELECT pol_code || '-' || pod_code AS lane, coalesce(stddev_samp(actual_duration_hours - baseline), 0) AS vol, count(*) AS volume
+       FROM t GROUP BY 1),
+dr AS (SELECT pod_code, 100.0 * count(*) FILTER (WHERE actual_duration_hours > 1.2 * baseline) / count(*) AS dest FROM t GROUP BY pod_code),
+vp AS (SELECT port, 100.0 * count(*) FILTER (WHERE late) / count(*) AS via_risk FROM (
+         SELECT pol_code AS port, actual_duration_hours > 1.2 * baseline AS late FROM t
+         UNION ALL SELECT pod_code, actual_duration_hours > 1.2 * baseline FROM t WHERE pod_code <> pol_code) GROUP BY port),
+card AS (SELECT carrier, avg(CASE WHEN actual_duration_hours <= 1.1 * m THEN 1.0 ELSE 0.0 END) AS ratio
+         FROM lab, m WHERE carrier IS NOT NULL GROUP BY carrier),
+mv AS (SELECT coalesce(max(vol), 50) AS mv FROM lp),
+keys AS (SELECT DISTINCT pol_code, pod_code, mode_of_transport, carrier_scac_code FROM prediction_results
+         WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL AND carrier_scac_code IS NOT NULL),
+kh AS (SELECT keys.*, h.hubs, routes.via_ports FROM keys JOIN h USING (pol_code, pod_code, mode_of_transport)
+       JOIN routes USING (pol_code, pod_code, mode_of_transport)),
+via AS (SELECT pol_code, pod_code, mode_of_transport, carrier_scac_code, avg(coalesce(vp.via_risk, 25)) AS v
+        FROM (SELECT kh.*, unnest(hubs) AS hub FROM kh) x LEFT JOIN vp ON vp.port = x.hub GROUP BY ALL)
+SELECT kh.pol_code, kh.pod_code, kh.mode_of_transport, kh.carrier_scac_code, kh.via_ports,
+       round(coalesce(lp.vol, 0) / (mv.mv + 0.1) * 40 + coalesce(dr.dest, 0) / 100 * 40 + coalesce(via.v, 0) / 100 * 20, 1) AS risk_score,
+       round(100 * (0.4 * (1 - least(coalesce(lp.vol, 0), 48) / 48) + 0.3 * ln(1 + coalesce(lp.volume, 0)) / ln(1001)
+                    + 0.3 * coalesce(card.ratio, 0.8)), 1) AS confidence
+FROM kh CROSS JOIN mv
+LEFT JOIN lp ON lp.lane = kh.pol_code || '-' || kh.pod_code
+LEFT JOIN dr ON dr.pod_code = kh.pod_code
+LEFT JOIN card ON card.carrier = kh.carrier_scac_code
+LEFT JOIN via ON via.pol_code = kh.pol_code AND via.pod_code = kh.pod_code AND via.mode_of_transport = kh.mode_of_transport
+              AND via.carrier_scac_code = kh.carrier_scac_code
+"""

@@ -141,7 +141,7 @@ WITH lab AS (
 )
 """
 
-_ROUTED_CTE = _LABELLED_CTE + """
+ROUTED_TRIPS_CTE = _LABELLED_CTE + """
 , routed AS (SELECT * FROM lab WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transport IS NOT NULL),
 med AS (SELECT pol_code, pod_code, mode_of_transport, median(actual_duration_hours) AS baseline FROM routed GROUP BY ALL),
 t AS (SELECT r.*, m.baseline FROM routed r JOIN med m USING (pol_code, pod_code, mode_of_transport))
@@ -168,19 +168,19 @@ FROM lab WHERE pol_code IS NOT NULL AND pod_code IS NOT NULL AND mode_of_transpo
 GROUP BY 1
 """
 
-LANE_PROFILE_SQL = _ROUTED_CTE + """
+LANE_PROFILE_SQL = ROUTED_TRIPS_CTE + """
 SELECT pol_code || '-' || pod_code AS lane, avg(actual_duration_hours - baseline) AS lane_avg_delay,
        coalesce(stddev_samp(actual_duration_hours - baseline), 0) AS lane_delay_volatility, count(*) AS lane_volume
 FROM t GROUP BY 1
 """
 
-DESTINATION_RISK_SQL = _ROUTED_CTE + """
+DESTINATION_RISK_SQL = ROUTED_TRIPS_CTE + """
 SELECT pod_code, count(*) AS trips, count(*) FILTER (WHERE actual_duration_hours > 1.2 * baseline) AS delayed,
        100.0 * count(*) FILTER (WHERE actual_duration_hours > 1.2 * baseline) / count(*) AS dest_risk
 FROM t GROUP BY pod_code
 """
 
-VIA_PORT_RISK_SQL = _ROUTED_CTE + """
+VIA_PORT_RISK_SQL = ROUTED_TRIPS_CTE + """
 , p AS (
   SELECT pol_code AS port, actual_duration_hours > 1.2 * baseline AS late FROM t
   UNION ALL
@@ -295,7 +295,7 @@ SELECT coalesce(trip_id, 'UPLOAD_' || CAST(row_number() OVER (
 FROM lab
 """
 
-CARRIER_LANE_SCORECARD_SQL = _ROUTED_CTE + """
+CARRIER_LANE_SCORECARD_SQL = ROUTED_TRIPS_CTE + """
 SELECT carrier, pol_code, pod_code, count(*) AS trips,
        round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) AS score,
        round(avg(actual_duration_hours - baseline), 1) AS avg_delay_hours,
@@ -305,7 +305,7 @@ SELECT carrier, pol_code, pod_code, count(*) AS trips,
 FROM t WHERE carrier IS NOT NULL GROUP BY carrier, pol_code, pod_code
 """
 
-CARRIER_LANE_TREND_SQL = _ROUTED_CTE + """
+CARRIER_LANE_TREND_SQL = ROUTED_TRIPS_CTE + """
 SELECT carrier, pol_code, pod_code, strftime(trip_atd, '%Y-%m') AS month, count(*) AS trips,
        round(100.0 * avg(CASE WHEN actual_duration_hours <= 1.1 * baseline THEN 1.0 ELSE 0.0 END), 1) AS on_time_pct,
        round(avg(actual_duration_hours - baseline), 1) AS avg_delay_hours
