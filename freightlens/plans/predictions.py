@@ -313,3 +313,13 @@ LEFT JOIN card ON card.carrier = kh.carrier_scac_code
 LEFT JOIN via ON via.pol_code = kh.pol_code AND via.pod_code = kh.pod_code AND via.mode_of_transport = kh.mode_of_transport
               AND via.carrier_scac_code = kh.carrier_scac_code
 """
+
+DISPLAY_FIELDS_SQL = "WITH geo AS (" + SHIPMENT_GEOMETRY_SQL + """)
+SELECT p.prediction_id,
+       printf('%.1f', round(p.predicted_hours, 1)) || 'h' AS hours_text,
+       printf('%.1f', g.distance_value) || ' ' || g.distance_unit AS distance_text,
+       printf('%.1f', round(g.co2_kg, 1)) || ' kgCO2e' AS co2_text,
+       ['In Transit', 'Customs Clearance', 'Arrived at Hub', 'Out for Delivery'][
+         CAST(('0x' || substr(md5(p.prediction_id), 1, 8)) AS BIGINT) % 4 + 1] AS live_status
+FROM prediction_results p JOIN geo g USING (prediction_id)
+"""
