@@ -29,27 +29,36 @@ def latest_reports(arrivals: DataFrame) -> DataFrame:
 
 
 def with_actuals(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Predictions with exact (unrounded) actual transit, variance and accuracy.
+    """Predictions with unrounded actual transit, variance and accuracy.
 
-    Adds ``completed``, ``ata_hours_x`` (decimal hours from departure midnight to
-    the actual arrival), ``variance_x`` and ``accuracy_x`` (NULL when the
-    prediction is 0 hours), plus double forms ``a`` and ``p`` for statistics.
+    Adds ``completed``, ``ata_hours_x`` (hours from departure midnight to the
+    actual arrival), ``variance_x`` and ``accuracy_x`` (NULL when the
+    prediction is 0 hours), plus ``a`` and ``p`` (actual and predicted hours)
+    for statistics.  The rounded report columns are computed from exact
+    decimals (``*_dec``), so a value exactly halfway rounds away from zero.
     """
     reports = latest_reports(arrivals)
     joined = predictions.join(reports, "prediction_id", "left")
-    ata = exact_hours(midnight(F.col("departure_date")), F.col("actual_arrival"))
-    variance = ata - F.col("predicted_hours")
-    ratio = F.try_divide(variance, F.col("predicted_hours"))
-    accuracy = F.when(F.col("predicted_hours") == 0, F.lit(None)).otherwise(
-        F.greatest(F.lit(0).cast("decimal(38,12)"), F.lit(100) - F.abs(ratio * F.lit(100)))
+    a = hours_between(midnight(F.col("departure_date")), F.col("actual_arrival"))
+    p = F.col("predicted_hours").cast("double")
+    # greatest() skips NULLs, so rows without an arrival are kept NULL explicitly.
+    unknown = F.col("actual_arrival").isNull() | (F.col("predicted_hours") == 0)
+    accuracy = F.when(unknown, F.lit(None)).otherwise(F.greatest(F.lit(0.0), F.lit(100.0) - F.abs(F.try_divide(a - p, p) * 100)))
+    exact = exact_hours(midnight(F.col("departure_date")), F.col("actual_arrival"))
+    exact_variance = exact - F.col("predicted_hours")
+    exact_accuracy = F.when(unknown, F.lit(None)).otherwise(
+        F.greatest(F.lit(0).cast("decimal(38,12)"), F.lit(100) - F.abs(F.try_divide(exact_variance, F.col("predicted_hours")) * F.lit(100)))
     )
     return (
         joined.withColumn("completed", F.col("actual_arrival").isNotNull())
-        .withColumn("ata_hours_x", ata)
-        .withColumn("variance_x", variance)
+        .withColumn("ata_hours_dec", exact)
+        .withColumn("variance_dec", exact_variance)
+        .withColumn("accuracy_dec", exact_accuracy)
+        .withColumn("a", a)
+        .withColumn("p", p)
+        .withColumn("ata_hours_x", F.col("a"))
+        .withColumn("variance_x", F.col("a") - F.col("p"))
         .withColumn("accuracy_x", accuracy)
-        .withColumn("a", hours_between(midnight(F.col("departure_date")), F.col("actual_arrival")))
-        .withColumn("p", F.col("predicted_hours").cast("double"))
     )
 
 
@@ -65,11 +74,11 @@ def arrival_columns(df: DataFrame) -> list[Column]:
         F.when(done, F.lit(COMPLETED)).otherwise(F.lit(PREDICTED)).alias("status"),
         F.col("actual_arrival").alias("ata_datetime"),
         F.to_date("actual_arrival").alias("ata_date"),
-        _r2(F.col("ata_hours_x"), "decimal(10,2)").alias("ata_hours"),
-        _r2(F.col("ata_hours_x") / 24, "decimal(10,2)").alias("ata_days"),
-        _r2(F.col("variance_x"), "decimal(10,2)").alias("variance_hours"),
-        _r2(F.col("variance_x") / 24, "decimal(10,2)").alias("variance_days"),
-        _r2(F.col("accuracy_x"), "decimal(5,2)").alias("accuracy_pct"),
+        _r2(F.col("ata_hours_dec"), "decimal(10,2)").alias("ata_hours"),
+        _r2(F.col("ata_hours_dec") / 24, "decimal(10,2)").alias("ata_days"),
+        _r2(F.col("variance_dec"), "decimal(10,2)").alias("variance_hours"),
+        _r2(F.col("variance_dec") / 24, "decimal(10,2)").alias("variance_days"),
+        _r2(F.col("accuracy_dec"), "decimal(5,2)").alias("accuracy_pct"),
     ]
 
 
@@ -104,10 +113,10 @@ def overall_accuracy(actuals: DataFrame) -> DataFrame:
     return actuals.agg(
         F.count(F.lit(1)).alias("total_predictions"),
         F.count_if(done).alias("completed_shipments"),
-        F.avg(F.when(done, F.col("accuracy_x").cast("double"))).alias("avg_accuracy_pct"),
-        F.avg(F.when(done, F.abs(F.col("variance_x")).cast("double"))).alias("avg_error_hours"),
-        F.min(F.when(done, F.col("variance_x").cast("double"))).alias("best_variance_hours"),
-        F.max(F.when(done, F.col("variance_x").cast("double"))).alias("worst_variance_hours"),
+        F.avg(F.when(done, F.col("accuracy_x"))).alias("avg_accuracy_pct"),
+        F.avg(F.when(done, F.abs(F.col("variance_x")))).alias("avg_error_hours"),
+        F.min(F.when(done, F.col("variance_x"))).alias("best_variance_hours"),
+        F.max(F.when(done, F.col("variance_x"))).alias("worst_variance_hours"),
     )
 
 
@@ -120,8 +129,8 @@ def route_accuracy(actuals: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("predictions"),
             F.avg("p").alias("avg_predicted_hours"),
             F.avg("a").alias("avg_actual_hours"),
-            F.avg(F.col("variance_x").cast("double")).alias("avg_variance_hours"),
-            F.avg(F.col("accuracy_x").cast("double")).alias("avg_accuracy_pct"),
+            F.avg("variance_x").alias("avg_variance_hours"),
+            F.avg("accuracy_x").alias("avg_accuracy_pct"),
         )
     )
 
@@ -143,10 +152,10 @@ def batch_rating(actuals: DataFrame, batch_col: str = "model_version") -> DataFr
         .groupBy(batch_col)
         .agg(
             F.count(F.lit(1)).alias("completed"),
-            F.avg(F.col("accuracy_x").cast("double")).alias("avg_accuracy_pct"),
-            F.avg(F.abs(F.col("variance_x")).cast("double")).alias("avg_error_hours"),
-            F.min(F.col("variance_x").cast("double")).alias("best_variance_hours"),
-            F.max(F.col("variance_x").cast("double")).alias("worst_variance_hours"),
+            F.avg("accuracy_x").alias("avg_accuracy_pct"),
+            F.avg(F.abs(F.col("variance_x"))).alias("avg_error_hours"),
+            F.min("variance_x").alias("best_variance_hours"),
+            F.max("variance_x").alias("worst_variance_hours"),
         )
         .withColumn("rating", rating(F.col("avg_accuracy_pct")))
     )

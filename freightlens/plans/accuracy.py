@@ -220,23 +220,43 @@ SELECT count(*) AS total_shipments,
 FROM d
 """
 
-ACTUAL_ARRIVAL_UPDATE_SQL = _COMPLETED_CTE + """
+# Exact rounding (half away from zero) with integer microseconds: round(n / d, 2) = sign(n) * ((|n| * 100 + d / 2) // d) / 100.
+_EXACT_CTE = _COMPLETED_CTE + """
+, e AS (
+  SELECT *, CAST(epoch_us(actual_arrival) - epoch_us(CAST(departure_date AS TIMESTAMP)) AS HUGEINT) AS um,
+         CAST(round(predicted_hours * 100) AS HUGEINT) * 36000000 AS pm
+  FROM y
+), f AS (SELECT *, um - pm AS vm FROM e)
+"""
+
+
+def _exact_2dp(n: str, d: int) -> str:
+    return f"CAST(sign({n}) * ((abs({n}) * 100 + {d // 2}) // {d}) AS DECIMAL(20,0)) / 100"
+
+
+ACTUAL_ARRIVAL_UPDATE_SQL = _EXACT_CTE + f"""
 SELECT prediction_id, CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END AS status,
        actual_arrival AS ata_datetime, CAST(actual_arrival AS DATE) AS ata_date,
-       CAST(round(a, 2) AS DECIMAL(10,2)) AS ata_hours, CAST(round(a / 24, 2) AS DECIMAL(10,2)) AS ata_days,
-       CAST(round(v, 2) AS DECIMAL(10,2)) AS variance_hours, CAST(round(v / 24, 2) AS DECIMAL(10,2)) AS variance_days,
-       CAST(round(acc, 2) AS DECIMAL(5,2)) AS accuracy_pct
-FROM y
+       CAST({_exact_2dp("um", 3600000000)} AS DECIMAL(10,2)) AS ata_hours,
+       CAST({_exact_2dp("um", 86400000000)} AS DECIMAL(10,2)) AS ata_days,
+       CAST({_exact_2dp("vm", 3600000000)} AS DECIMAL(10,2)) AS variance_hours,
+       CAST({_exact_2dp("vm", 86400000000)} AS DECIMAL(10,2)) AS variance_days,
+       CAST(CASE WHEN pm = 0 OR um IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
+                 ELSE CAST((2 * 10000 * (abs(pm) - abs(vm)) + abs(pm)) // (2 * abs(pm)) AS DECIMAL(20,0)) / 100 END AS DECIMAL(5,2)) AS accuracy_pct
+FROM f
 """
 
-LATEST_PREDICTED_VS_ACTUAL_SQL = _COMPLETED_CTE + """
+LATEST_PREDICTED_VS_ACTUAL_SQL = _EXACT_CTE + f"""
 SELECT CAST(row_number() OVER (ORDER BY created_at DESC, prediction_id) AS INTEGER) AS rank, prediction_id,
        CASE WHEN pol_code IS NULL OR pod_code IS NULL THEN NULL ELSE pol_code || ' → ' || pod_code END AS route,
        carrier_scac_code, departure_date, CAST(predicted_arrival AS DATE) AS predicted_date, predicted_hours,
-       CAST(actual_arrival AS DATE) AS ata_date, CAST(round(a, 2) AS DECIMAL(10,2)) AS ata_hours,
-       CAST(round(v, 2) AS DECIMAL(10,2)) AS variance_hours, CAST(round(acc, 2) AS DECIMAL(5,2)) AS accuracy_pct,
+       CAST(actual_arrival AS DATE) AS ata_date,
+       CAST({_exact_2dp("um", 3600000000)} AS DECIMAL(10,2)) AS ata_hours,
+       CAST({_exact_2dp("vm", 3600000000)} AS DECIMAL(10,2)) AS variance_hours,
+       CAST(CASE WHEN pm = 0 OR um IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
+                 ELSE CAST((2 * 10000 * (abs(pm) - abs(vm)) + abs(pm)) // (2 * abs(pm)) AS DECIMAL(20,0)) / 100 END AS DECIMAL(5,2)) AS accuracy_pct,
        CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END AS status
-FROM y ORDER BY created_at DESC, prediction_id LIMIT 10
+FROM f ORDER BY created_at DESC, prediction_id LIMIT 10
 """
 
 RESIDUAL_HISTOGRAM_SQL = _COMPLETED_CTE + """
