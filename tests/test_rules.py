@@ -104,6 +104,7 @@ def test_accuracy_rule(spark, scratch):
     assert rows["p2"].accuracy_pct == Decimal("0.00")
     assert rows["p3"].accuracy_pct is None
     assert rows["p4"].status == "PREDICTED" and rows["p4"].ata_hours is None and rows["p4"].updated_at is None
+    assert rows["p4"].accuracy_pct is None and rows["p4"].variance_days is None
     again = {r.prediction_id: r.updated_at for r in accuracy.apply_arrivals(merged, reports).collect()}
     assert again == {k: r.updated_at for k, r in rows.items()}
 
