@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accuracy, ordering, scoring
+from freightlens.plans import predictions as predictions_plans
 from freightlens.session import run_folder
 from freightlens.sources import tables
 
@@ -269,3 +270,20 @@ SELECT CAST(g.range AS INTEGER) AS bin, b.lo + g.range * ((b.hi - b.lo) / 50) AS
 FROM range(50) g CROSS JOIN b LEFT JOIN counts c ON c.bin = g.range
 WHERE b.lo IS NOT NULL
 """
+
+RELIABILITY_CONFUSION_SQL = _COMPLETED_CTE + ", " + predictions_plans._ROUTES_CTE + """
+, cls AS (
+  SELECT CASE WHEN abs(y.a - y.ph) < 24 THEN 'Reliable' ELSE 'Unreliable' END AS actual_class,
+         CASE WHEN y.ph * coalesce(CAST(y.congestion_level AS DOUBLE), 0) * 0.005
+                   + y.ph * coalesce(CAST(y.weather_severity AS DOUBLE), 0) * 0.003
+                   + coalesce(r.via_delay_hours, 0) < 24 THEN 'Reliable' ELSE 'Unreliable' END AS predicted_class
+  FROM y LEFT JOIN routes r ON r.pol_code = y.pol_code AND r.pod_code = y.pod_code AND r.mode_of_transport = y.mode_of_transport
+  WHERE y.completed
+), grid AS (
+  SELECT * FROM (VALUES ('Reliable', 'Reliable'), ('Reliable', 'Unreliable'), ('Unreliable', 'Reliable'), ('Unreliable', 'Unreliable'))
+    AS g(actual_class, predicted_class)
+)
+SELECT g.actual_class, g.predicted_class, count(c.actual_class) AS shipments
+FROM grid g LEFT JOIN cls c ON c.actual_class = g.actual_class AND c.predicted_class = g.predicted_class
+GROUP BY g.actual_class, g.predicted_class
+"""
