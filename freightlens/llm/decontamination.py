@@ -61,7 +61,8 @@ def contained_items(
     needed = F.ceil(F.col("n_shingles") * F.lit(min_containment) - 1e-9)
     smallest = F.row_number().over(Window.partitionBy("item_id").orderBy("hash", "shingle"))
     wanted = wanted.join(sized.withColumn("needed", needed), "item_id").withColumn("place", smallest)
-    wanted = stored(wanted.withColumn("in_sketch", F.col("place") <= F.col("n_shingles") - F.col("needed") + 1), "items")
+    in_sketch = F.col("place") <= F.col("n_shingles") - F.col("needed") + 1
+    wanted = stored(wanted.withColumn("in_sketch", in_sketch), "items")
 
     sketch = _small(wanted.where("in_sketch").select("item_id", "hash"))
     candidates = _shingles(docs, "doc_id").select("doc_id", "hash").join(sketch, "hash")
