@@ -144,10 +144,12 @@ def _split_large(grouped: DataFrame) -> DataFrame:
         large = grouped.groupBy("part").count().where(F.col("count") > TRIE_SIZE).select("part")
         if large.isEmpty():
             break
-        subtree, nodes = _bits(BITS - level - SPLIT_LEVELS, SPLIT_LEVELS), 1 << SPLIT_LEVELS
-        inside = grouped.join(large, "part", "left_semi").withColumn("node", subtree)
-        partner = F.explode(F.sequence(F.lit(0), F.lit(nodes - 1)))
-        pairs = inside.select("part", "fingerprint", "node", partner.alias("partner")).where("node <> partner")
+        node = _bits(BITS - level - SPLIT_LEVELS, SPLIT_LEVELS).alias("node")
+        inside = grouped.join(large, "part", "left_semi").select("part", "fingerprint", node)
+        # A subtree meets each other one that its group has, or only itself if it is the only one.
+        others = inside.groupBy("part").agg(F.collect_set("node").alias("nodes"))
+        pairs = inside.join(others, "part").withColumn("partner", F.explode("nodes"))
+        pairs = pairs.where((F.col("node") != F.col("partner")) | (F.size("nodes") == 1))
         key = F.xxhash64("part", F.lit(level), F.least("node", "partner"), F.greatest("node", "partner"))
         grouped = grouped.join(large, "part", "left_anti").union(pairs.select(key.alias("part"), "fingerprint"))
         grouped = stored(grouped, "simhash")
