@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def one_decimal(x: Column) -> Column:
-    """A number printed with exactly one decimal, half up ('355.0')."""
-    return F.format_string("%.1f", F.round(x.cast("double"), 1))
+    """A number printed with exactly one decimal, half up ('355.0'); NULL stays NULL."""
+    return F.when(x.isNotNull(), F.format_string("%.1f", F.round(x.cast("double"), 1)))
 
 
 def compact_count(value: Column) -> Column:

@@ -41,13 +41,14 @@ def with_actuals(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
     joined = predictions.join(reports, "prediction_id", "left")
     a = hours_between(midnight(F.col("departure_date")), F.col("actual_arrival"))
     p = F.col("predicted_hours").cast("double")
-    # greatest() skips NULLs, so rows without an arrival are kept NULL explicitly.
-    unknown = F.col("actual_arrival").isNull() | (F.col("predicted_hours") == 0)
-    accuracy = F.when(unknown, F.lit(None)).otherwise(F.greatest(F.lit(0.0), F.lit(100.0) - F.abs(F.try_divide(a - p, p) * 100)))
+    # greatest() skips NULLs, so rows whose deviation is unknown are kept NULL explicitly.
+    deviation = F.try_divide(a - p, p) * 100
+    accuracy = F.when(deviation.isNotNull(), F.greatest(F.lit(0.0), F.lit(100.0) - F.abs(deviation)))
     exact = exact_hours(midnight(F.col("departure_date")), F.col("actual_arrival"))
     exact_variance = exact - F.col("predicted_hours")
-    exact_accuracy = F.when(unknown, F.lit(None)).otherwise(
-        F.greatest(F.lit(0).cast("decimal(38,12)"), F.lit(100) - F.abs(F.try_divide(exact_variance, F.col("predicted_hours")) * F.lit(100)))
+    exact_deviation = F.try_divide(exact_variance, F.col("predicted_hours")) * F.lit(100)
+    exact_accuracy = F.when(
+        exact_deviation.isNotNull(), F.greatest(F.lit(0).cast("decimal(38,12)"), F.lit(100) - F.abs(exact_deviation))
     )
     return (
         joined.withColumn("completed", F.col("actual_arrival").isNotNull())
@@ -229,7 +230,7 @@ def error_metrics(actuals: DataFrame) -> DataFrame:
 
 def residual_histogram(actuals: DataFrame, bins: int = 50) -> DataFrame:
     """Counts of ``a - p`` in equal-width bins between min and max (last bin closed)."""
-    r = actuals.where("completed").select((F.col("a") - F.col("p")).alias("r"))
+    r = actuals.where("completed").select((F.col("a") - F.col("p")).alias("r")).where("r IS NOT NULL")
     bounds = r.agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
     lo = bounds.select("lo").scalar()
     hi = bounds.select("hi").scalar()

@@ -87,7 +87,7 @@ def load_tables(
     All tables are computed from the same staging snapshot and written into the
     load's partitions; the load is committed (made visible) only after every
     write succeeded.  Rows already present in committed loads are not added
-    again, and a load id that is already committed adds nothing.
+    again, and a load id adds nothing to tables for which it is already committed.
     """
     targets = {
         TRIP_FACT: (lambda: trip_fact(staging), TRIP_KEY, "source_file"),
@@ -96,14 +96,15 @@ def load_tables(
         PORT_DIM: (lambda: new_ports(staging, port_list), PORT_KEY, None),
     }
     names = only or list(targets)
-    if store.is_committed(spark, root, load_id):
-        return {name: targets[name][0]().limit(0) for name in names}
-    added = {}
-    for name in names:
+    due = [name for name in names if not store.is_committed(spark, root, load_id, [name])]
+    added = {name: targets[name][0]().limit(0) for name in names if name not in due}
+    if not due:
+        return added
+    for name in due:
         build, keys, narrow_by = targets[name]
         rows = store.new_rows(spark, build(), root, name, keys, narrow_by)
         added[name] = store.write_load(spark, rows, root, name, load_id).drop("load_id")
-    store.commit_load(spark, root, load_id, names)
+    store.commit_load(spark, root, load_id, due)
     return added
 
 

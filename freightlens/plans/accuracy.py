@@ -137,7 +137,7 @@ x AS (
          CAST(p.predicted_hours AS DOUBLE) AS ph
   FROM prediction_results p LEFT JOIN rep r USING (prediction_id)
 ), y AS (
-  SELECT *, a - ph AS v, CASE WHEN ph = 0 THEN NULL ELSE greatest(0, 100 - abs((a - ph) / ph * 100)) END AS acc FROM x
+  SELECT *, a - ph AS v, CASE WHEN ph = 0 OR a IS NULL OR ph IS NULL THEN NULL ELSE greatest(0, 100 - abs((a - ph) / ph * 100)) END AS acc FROM x
 )
 """
 
@@ -242,7 +242,7 @@ SELECT prediction_id, CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END
        CAST({_exact_2dp("um", 86400000000)} AS DECIMAL(10,2)) AS ata_days,
        CAST({_exact_2dp("vm", 3600000000)} AS DECIMAL(10,2)) AS variance_hours,
        CAST({_exact_2dp("vm", 86400000000)} AS DECIMAL(10,2)) AS variance_days,
-       CAST(CASE WHEN pm = 0 OR um IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
+       CAST(CASE WHEN pm = 0 OR vm IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
                  ELSE CAST((2 * 10000 * (abs(pm) - abs(vm)) + abs(pm)) // (2 * abs(pm)) AS DECIMAL(20,0)) / 100 END AS DECIMAL(5,2)) AS accuracy_pct
 FROM f
 """
@@ -254,14 +254,14 @@ SELECT CAST(row_number() OVER (ORDER BY created_at DESC, prediction_id) AS INTEG
        CAST(actual_arrival AS DATE) AS ata_date,
        CAST({_exact_2dp("um", 3600000000)} AS DECIMAL(10,2)) AS ata_hours,
        CAST({_exact_2dp("vm", 3600000000)} AS DECIMAL(10,2)) AS variance_hours,
-       CAST(CASE WHEN pm = 0 OR um IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
+       CAST(CASE WHEN pm = 0 OR vm IS NULL THEN NULL WHEN abs(vm) >= abs(pm) THEN 0
                  ELSE CAST((2 * 10000 * (abs(pm) - abs(vm)) + abs(pm)) // (2 * abs(pm)) AS DECIMAL(20,0)) / 100 END AS DECIMAL(5,2)) AS accuracy_pct,
        CASE WHEN completed THEN 'COMPLETED' ELSE 'PREDICTED' END AS status
 FROM f ORDER BY created_at DESC, prediction_id LIMIT 10
 """
 
 RESIDUAL_HISTOGRAM_SQL = _COMPLETED_CTE + """
-, r AS (SELECT a - ph AS r FROM y WHERE completed),
+, r AS (SELECT a - ph AS r FROM y WHERE completed AND a - ph IS NOT NULL),
 b AS (SELECT min(r) AS lo, max(r) AS hi FROM r),
 binned AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(floor((r.r - b.lo) / ((b.hi - b.lo) / 50)), 49) END AS bin FROM r, b),
 counts AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from freightlens.operators import models, scorecards, uploads
 from freightlens.plans.lanes import history_frame
 from freightlens.session import run_folder
 from freightlens.sources import tables
+from freightlens.sources.store import read_or_none
 
 ACCURACY_LOG = "model_accuracy_log"
 ETA_LOG_PREFIX = "eta_"
@@ -57,14 +60,22 @@ def training_frame(labelled: DataFrame, index: DataFrame) -> DataFrame:
     return models.eta_frame(labelled, index, "pol_code", "pod_code", "mode_of_transport", "carrier", "trip_atd")
 
 
-def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list[str] | None = None):
+def publish_eta(best: DataFrame, folder: str) -> None:
+    """Make a saved model (its name, folder and time of choice) the current one."""
+    best.write.mode("overwrite").parquet(f"{folder}/eta_current")
+
+
+def train_eta(
+    spark: SparkSession, labelled: DataFrame, folder: str, names: list[str] | None = None, publish: bool = True
+):
     """Fit the arrival-time regressors on the training part; return (index, fitted models, held-out metrics).
 
-    Models and the index are saved below ``folder``; one accuracy-log row per
-    model is appended; the model with the lowest held-out mae is recorded as
-    current.
+    Models and the index are saved below ``folder`` under a version of their
+    own; one accuracy-log row per model is appended; with ``publish`` the model
+    with the lowest held-out mae becomes the current one.
     """
-    index = fit_index(spark, labelled, folder)
+    version = f"{folder}/versions/{uuid.uuid4().hex}"
+    index = fit_index(spark, labelled, version)
     data = training_frame(labelled, index).withColumn("_train", models.split_flag())
     data = models.sized_for_training(data).persist()
     train, test = data.where("_train"), data.where("NOT _train")
@@ -73,15 +84,15 @@ def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list
         if names and name not in names:
             continue
         model = models.fit_regressor(train, estimator)
-        model.write().overwrite().save(f"{folder}/eta/{name}")
+        model.write().overwrite().save(f"{version}/eta/{name}")
         fitted[name] = model
         m = models.regression_metrics(models.predict_hours(model, test)).withColumn("model_name", F.lit(name))
         metrics.append(m)
     report = metrics[0]
     for m in metrics[1:]:
         report = report.unionByName(m)
-    report = report.select("model_name", "sample_size", "mae", "r2", "accuracy_pct")
-    path = f"{folder}/eta_report"
+    report = report.select("model_name", "sample_size", "mae", "r2", "accuracy_pct", F.lit(version).alias("version"))
+    path = f"{version}/eta_report"
     report.write.mode("overwrite").parquet(path)
     report = spark.read.parquet(path)
     stamp = _now()
@@ -95,7 +106,8 @@ def train_eta(spark: SparkSession, labelled: DataFrame, folder: str, names: list
     )
     log.write.mode("append").parquet(f"{folder}/{ACCURACY_LOG}")
     best = report.where(F.col("mae").isNotNull()).orderBy("mae", "model_name").limit(1)
-    best.select("model_name", F.lit(stamp).cast("timestamp_ntz").alias("chosen_at")).write.mode("overwrite").parquet(f"{folder}/eta_current")
+    if publish:
+        publish_eta(best.select("model_name", "version", F.lit(stamp).cast("timestamp_ntz").alias("chosen_at")), folder)
     data.unpersist()
     return index, fitted, report
 
@@ -104,7 +116,9 @@ def guarded_retrain(spark: SparkSession, labelled: DataFrame, runs: DataFrame, f
     """Retrain the arrival-time models whose labelled data grew since their last logged run.
 
     Every retrain is logged; a new model is kept (recorded in ``kept_models``)
-    only when its held-out accuracy is not below the last logged accuracy.
+    only when its held-out accuracy is not below the last logged accuracy.  The
+    most accurate of those kept becomes the current model; if none is kept, the
+    current model stays as it was.
     Returns the decision per model with ``kept`` for the retrained ones.
     """
     current = labelled.select(F.count(F.lit(1))).scalar()
@@ -118,8 +132,8 @@ def guarded_retrain(spark: SparkSession, labelled: DataFrame, runs: DataFrame, f
     due = [n for n in due if n in models.regressors()]
     if not due:
         return decision.withColumn("kept", F.lit(None).cast("boolean"))
-    _, _, report = train_eta(spark, labelled, folder, names=due)
-    new = report.select(F.concat(F.lit(ETA_LOG_PREFIX), F.col("model_name")).alias("model_name"), F.col("accuracy_pct").alias("new_accuracy_pct"))
+    _, _, report = train_eta(spark, labelled, folder, names=due, publish=False)
+    new = report.select(F.concat(F.lit(ETA_LOG_PREFIX), F.col("model_name")).alias("model_name"), F.col("accuracy_pct").alias("new_accuracy_pct"), "version")
     verdict = decision.join(new, "model_name", "left").withColumn(
         "kept",
         F.when(F.col("new_accuracy_pct").isNull(), F.lit(None)).otherwise(
@@ -129,17 +143,26 @@ def guarded_retrain(spark: SparkSession, labelled: DataFrame, runs: DataFrame, f
     verdict.where("kept").select("model_name", F.lit(_now()).cast("timestamp_ntz").alias("kept_at")).write.mode("append").parquet(
         f"{folder}/kept_models"
     )
-    return verdict
+    chosen = verdict.where("kept").orderBy(F.desc("new_accuracy_pct"), "model_name").limit(1)
+    if not chosen.isEmpty():
+        name = F.substring("model_name", len(ETA_LOG_PREFIX) + 1, 100).alias("model_name")
+        publish_eta(chosen.select(name, "version", F.lit(_now()).cast("timestamp_ntz").alias("chosen_at")), folder)
+    return verdict.drop("version")
 
 
 def eta_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the arrival-time regressors, report held-out errors, log the run and keep the best."""
     _, _, report = train_eta(spark, _labelled(spark, data_dir), run_folder(spark, "models"))
-    return report
+    return report.drop("version")
 
 
 def quick_eta_model(spark: SparkSession, labelled: DataFrame, folder: str):
-    """A random-forest arrival-time model and its index, for scoring jobs."""
+    """The current arrival-time model and its index, for scoring jobs; a random forest is trained if there is none."""
+    current = read_or_none(spark, f"{folder}/eta_current")
+    chosen = current.first() if current is not None else None
+    if chosen:
+        model = PipelineModel.load(f"{chosen.version}/eta/{chosen.model_name}")
+        return spark.read.parquet(f"{chosen.version}/category_index"), model
     index, fitted, _ = train_eta(spark, labelled, folder, names=["random_forest"])
     return index, fitted["random_forest"]
 

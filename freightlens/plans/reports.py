@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import compact_count
@@ -30,7 +30,14 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric history columns, in one aggregation pass."""
     h = history_frame(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in CORRELATED])
     pairs = [(a, b) for i, a in enumerate(CORRELATED) for b in CORRELATED[i:]]
-    row = h.agg(*[F.corr(a, b).alias(f"{a}|{b}") for a, b in pairs])
+
+    def correlation(a: str, b: str) -> Column:
+        # corr() fails on a constant column; here its deviation of zero gives NULL.
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        spread = F.stddev_pop(F.when(both, F.col(a))) * F.stddev_pop(F.when(both, F.col(b)))
+        return F.try_divide(F.covar_pop(a, b), spread)
+
+    row = h.agg(*[correlation(a, b).alias(f"{a}|{b}") for a, b in pairs])
     entries = []
     for a, b in pairs:
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"`{a}|{b}`").alias("corr")))

@@ -73,10 +73,14 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+# Quotes inside a quoted field are doubled.
+CSV_READ = {"mode": "PERMISSIVE", "enforceSchema": "true", "escape": '"'}
+
+
 def parse_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     """Parsed data lines with typed columns and a ``reject_reason`` (NULL when the line parses)."""
     data = lines.where(F.col("file_row") > header_lines)
-    parsed = data.withColumn("_f", F.from_csv(F.col("value"), TEXT_SCHEMA.simpleString(), {"mode": "PERMISSIVE", "enforceSchema": "true"}))
+    parsed = data.withColumn("_f", F.from_csv(F.col("value"), TEXT_SCHEMA.simpleString(), CSV_READ))
     typed = [F.col(f"_f.{name}").try_cast(t).alias(name) if t != "string" else F.col(f"_f.{name}").alias(name) for name, t in EXTRACT_COLUMNS]
     bad_types = [
         F.when(F.col(f"_f.{name}").isNotNull() & F.col(f"_f.{name}").try_cast(t).isNull(), F.lit(f"{name} is not a valid {t}"))
@@ -121,7 +125,7 @@ def ingest_files(
     if done is not None:
         # The log grows with every file ever loaded, so the join strategy is left to adaptive execution.
         lines = lines.join(done.select("source_file").distinct(), "source_file", "left_anti")
-    if store.is_committed(spark, root, load_id):
+    if store.is_committed(spark, root, load_id, [STAGING_TABLE]):
         lines = lines.limit(0)
     parsed = parse_lines(lines).persist()
     gate = gate_files(parsed, threshold)

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LOAD_LOG = "_loads"
 
@@ -24,11 +25,15 @@ def table_folder(root: str, table: str) -> str:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when it does not exist yet."""
+    """The Parquet table at ``path``, or None when it does not exist yet. Load ids are text, whatever they look like."""
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
     except AnalysisException:
         return None
+    if "load_id" not in found.columns or found.schema["load_id"].dataType == T.StringType():
+        return found
+    fields = [T.StructField(f.name, T.StringType() if f.name == "load_id" else f.dataType) for f in found.schema]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def committed_loads(spark: SparkSession, root: str) -> DataFrame | None:
@@ -42,8 +47,8 @@ def committed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     if rows is None or log is None:
         return None
     # The log holds one row per load, so it stays small enough to broadcast.
-    ids = F.broadcast(log.select(F.col("load_id").cast("string").alias("load_id")).distinct())
-    return rows.withColumn("load_id", F.col("load_id").cast("string")).join(ids, "load_id", "left_semi").drop("load_id")
+    ids = F.broadcast(log.where(F.array_contains("tables", table)).select("load_id").distinct())
+    return rows.join(ids, "load_id", "left_semi").drop("load_id")
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -90,7 +95,10 @@ def commit_load(spark: SparkSession, root: str, load_id: str, tables: list[str])
     log.coalesce(1).write.mode("append").parquet(table_folder(root, LOAD_LOG))
 
 
-def is_committed(spark: SparkSession, root: str, load_id: str) -> bool:
-    """True when the load id is in the commit log."""
+def is_committed(spark: SparkSession, root: str, load_id: str, tables: list[str]) -> bool:
+    """True when the load with this id has committed all of these tables."""
     log = committed_loads(spark, root)
-    return log is not None and not log.where(F.col("load_id") == load_id).isEmpty()
+    if log is None:
+        return False
+    done = log.where(F.col("load_id") == load_id).select(F.explode("tables").alias("name"))
+    return done.where(F.col("name").isin(tables)).distinct().count() == len(set(tables))

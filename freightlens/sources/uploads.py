@@ -39,7 +39,7 @@ def read_upload(spark: SparkSession, path: str, file_format: str = "csv") -> Dat
     if file_format == "parquet":
         raw = spark.read.parquet(path)
     else:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     named = raw.withColumn("upload_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
     return canonical_columns(named, keep=["upload_file"])
 

@@ -37,7 +37,9 @@ def _last_digit(values: np.ndarray) -> float:
     different directions; that is the only difference this allows.
     """
     finite = values[np.isfinite(values)]
-    for digits in (0, 1, 2):
+    if np.all(finite == np.round(finite)):
+        return 0.0  # counts, ranks and flags are compared exactly
+    for digits in (1, 2):
         if finite.size and np.allclose(finite, np.round(finite, digits), atol=1e-9, rtol=0):
             return 10.0 ** -digits + 1e-9
     return 0.0

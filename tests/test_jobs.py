@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -134,3 +135,44 @@ def test_distributed_position_matches_row_number(spark, parts):
     got = ordering.distributed_position(df, order, "pos").select("id", "pos")
     want = ordering.bounded_position(df, order, "pos").select("id", "pos")
     assert got.exceptAll(want).count() == 0 and got.count() == 5000
+
+
+def test_a_day_larger_than_the_batch_is_scored_completely(spark, sf001, scratch):
+    """Runs go on after the last line scored; failed lines are stored once; late lines with an earlier departure follow."""
+    columns = (
+        "source_file string, file_row int, port_of_dep string, port_of_arr string, port_of_dep_act_dt timestamp_ntz, "
+        "port_of_dep_est_dt timestamp_ntz, carrier_scac_code string, mode_of_transport string, loaded_at timestamp_ntz"
+    )
+    day, loaded = datetime.datetime(2025, 3, 1, 5), datetime.datetime(2025, 3, 2)
+    rows = [("a.csv", i, "USNYC", None if i % 40 == 0 else "NLRTM", day, None, f"C{i:03}", "OCEAN", loaded) for i in range(400)]
+    staging = spark.createDataFrame(rows, columns)
+    stored = spark.createDataFrame(
+        [], "pol_code string, pod_code string, carrier_scac_code string, departure_date date"
+    )
+    snaps = spark.createDataFrame(
+        [],
+        "carrier_scac_code string, lane_name string, snapshot_date date, weather_risk_score double, "
+        "port_congestion_score double",
+    )
+    from freightlens.operators.uploads import labelled_trips
+    from freightlens.plans.models import quick_eta_model
+
+    labelled = labelled_trips(tables.uploads(spark, sf001))
+    model = quick_eta_model(spark, labelled, f"{scratch}/model")
+    for run in range(5):
+        scoring_plans.score_increment(spark, staging, stored, snaps, labelled, scratch, f"{run:03}", 100, model)
+    assert store.committed(spark, scratch, "predictions").count() == 390
+    assert store.committed(spark, scratch, "dead_letters").count() == 10
+    late = [("b.csv", 1, "USNYC", "NLRTM", day - datetime.timedelta(9), None, "LATE", "OCEAN", loaded + datetime.timedelta(1))]
+    more = staging.union(spark.createDataFrame(late, columns))
+    scoring_plans.score_increment(spark, more, stored, snaps, labelled, scratch, "005", 100, model)
+    assert store.committed(spark, scratch, "predictions").where("carrier_scac_code = 'LATE'").count() == 1
+
+
+def test_a_load_id_of_digits_stays_visible_and_is_kept_per_table(spark, scratch):
+    rows = spark.range(3)
+    for table in ("one", "two"):
+        assert not store.is_committed(spark, scratch, "007", [table])
+        store.write_load(spark, rows, scratch, table, "007")
+        store.commit_load(spark, scratch, "007", [table])
+        assert store.committed(spark, scratch, table).count() == 3

@@ -66,3 +66,19 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     assert find_job("kpi_summary").__name__ == "kpi_summary"
     main(["port_list", sf001, f"{scratch}/ports", "--format", "parquet"])
     assert spark.read.parquet(f"{scratch}/ports").count() == tables.ports(spark, sf001).select("port_code").distinct().count()
+
+
+def test_doubled_quotes_and_commas_stay_inside_their_field(spark, scratch):
+    from freightlens.sources.ingest import EXTRACT_COLUMNS, parse_lines
+    from freightlens.sources.uploads import read_upload
+
+    names = [n for n, _ in EXTRACT_COLUMNS]
+    fields = ['"Acme ""Sea"", Ltd"' if n == "carrier_name" else "" for n in names]
+    lines = spark.createDataFrame([("a.csv", 2, ",".join(fields)), ("a.csv", 3, ",".join([*fields, "more"]))], "source_file string, file_row int, value string")
+    good, long = parse_lines(lines).orderBy("file_row").collect()
+    assert good.carrier_name == 'Acme "Sea", Ltd' and good.reject_reason is None
+    assert long.reject_reason == "too many fields"
+    with open(f"{scratch}/up.csv", "w") as file:
+        file.write('trip_id,carrier,pol_code\n1,"Acme ""Sea"", Ltd",USNYC\n')
+    row = read_upload(spark, f"{scratch}/up.csv").first()
+    assert row.carrier == 'Acme "Sea", Ltd' and row.pol_code == "USNYC"
