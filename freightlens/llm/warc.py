@@ -38,7 +38,7 @@ _CHARSET = re.compile(r"""^content-type:[^\r\n]*?charset=["']?([\w-]+)""", re.I
 
 _SCHEMA = (
     "doc_id long, record_id string, refers_to string, record_type string, target_uri string, warc_date string, "
-    "content_type string, source_headers string, source_digest string, block_digest string, block string, record binary"
+    "content_type string, source_headers string, source_digest string, block_digest string, header string, block string"
 )
 _NAMES = [part.split()[0] for part in _SCHEMA.split(", ")]
 
@@ -93,9 +93,14 @@ def _record(key: int | None, source: dict, kind: str, content_type: str, block:
         "Content-Length": str(len(body)),
     }
     lines = [VERSION, *(f"{k}: {v}" for k, v in head.items() if v is not None)]
-    record = "\r\n".join([*lines, "", ""]).encode() + body + b"\r\n\r\n"
+    header = "\r\n".join([*lines, "", ""])
     same = source["target_uri"], source["warc_date"], content_type, source["http_headers"], source_digest
-    return key, record_id, source["record_id"], kind, *same, digest(body), block, record
+    return key, record_id, source["record_id"], kind, *same, digest(body), header, block
+
+
+def serialised(header: str, block: str) -> bytes:
+    """A record as it stands in a WARC file."""
+    return header.encode() + block.encode() + b"\r\n\r\n"
 
 
 def derive(source: dict) -> list[tuple]:
@@ -110,7 +115,7 @@ def derive(source: dict) -> list[tuple]:
 
 
 def derived_records(responses: DataFrame, id_col: str = "page_id") -> DataFrame:
-    """Two rows for each response: its metadata and its plain text, with the whole serialised record in ``record``.
+    """Two rows for each response: its metadata and its plain text, as ``header`` and ``block``.
 
     ``responses`` has a key, ``record_id``, ``target_uri``, ``warc_date``,
     ``http_headers``, ``payload`` (bytes) and ``payload_digest``.  A NULL payload
@@ -125,7 +130,7 @@ def derived_records(responses: DataFrame, id_col: str = "page_id") -> DataFrame:
             for at in range(0, batch.num_rows, AT_ONCE):
                 rows = [r for source in batch.slice(at, AT_ONCE).to_pylist() for r in derive(source)]
                 columns = list(zip(*rows))
-                types = [pa.int64(), *[pa.string()] * (len(_NAMES) - 2), pa.binary()]
+                types = [pa.int64(), *[pa.string()] * (len(_NAMES) - 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _NAMES)
 
     rows = responses.select(F.col(id_col).cast("long").alias("doc_id"), *names)
