@@ -18,6 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.llm.storage import stored
 from freightlens.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,7 +81,7 @@ def with_templates(pages: DataFrame, branches: int) -> DataFrame:
     pages = pages.withColumn("segments", F.array_remove(F.split("path", "/"), ""))
     levels = pages.select("host", F.posexplode("segments").alias("level", "segment")).distinct()
     levels = levels.groupBy("host", "level").count().where(F.col("count") >= branches)
-    levels = levels.groupBy("host").agg(F.collect_list("level").alias("variable"))
+    levels = stored(levels.groupBy("host").agg(F.collect_list("level").alias("variable")), "urls")
     many = F.coalesce("variable", F.array().cast("array<int>"))
     shown = F.transform(
         "segments", lambda s, level: F.when(s.rlike("[0-9]") | F.array_contains(many, level), "*").otherwise(s)
@@ -91,7 +92,7 @@ def with_templates(pages: DataFrame, branches: int) -> DataFrame:
 
 
 def template_purity(templated: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """``host``, ``depth``, ``template`` and ``purity``: the smoothed share of bad pages after merging like templates."""
+    """``host``, ``depth``, ``template``, ``purity``: the smoothed share of bad pages after merging like templates."""
     count = F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")
     own = templated.groupBy("host", "depth", "template").agg(*count)
     sums = F.sum("pages"), F.sum("bad")
@@ -127,7 +128,8 @@ def judge_urls(
     host, path = host_and_path(F.col(url_col).cast("string"))
     split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     templated = with_templates(split.withColumn("bad", F.coalesce(bad, F.lit(False))), settings.branches)
-    judged = templated.join(template_purity(templated, settings), ["host", "depth", "template"])
+    # Stored tables have a known size, so while they are small no page is shuffled to its host.
+    judged = templated.join(stored(template_purity(templated, settings), "urls"), ["host", "depth", "template"])
     by_template = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(matching_rule(rules, lambda r: r.verdict), by_template)
     rule = matching_rule(rules, lambda r: r.text)
