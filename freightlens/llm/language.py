@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 FEATURES = 1 << 15
 # The fit uses at most so many texts of each language, and at most so many in all.
 SAMPLE_PER_LANGUAGE = 400
+# Each language is sampled in so many parts, so that no task ranks all texts of a frequent one.
+SAMPLE_PARTS = 50
 SAMPLE_ROWS = 20_000
 # Texts are turned into features in pieces of so many characters.
 PIECE = 1 << 20
@@ -136,9 +138,10 @@ def best_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 def _sample(labelled: DataFrame) -> DataFrame:
     """Keys of a bounded sample, taken evenly from the languages in an order that does not follow the table's."""
     order = [F.xxhash64("doc_id"), "doc_id"]
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(SAMPLE_PARTS))
+    place = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
     ranked = labelled.select("doc_id", "lang").withColumn("n", place)
-    return ranked.where(F.col("n") <= SAMPLE_PER_LANGUAGE).orderBy("n", *order).limit(SAMPLE_ROWS).select("doc_id")
+    return ranked.where(F.col("n") <= SAMPLE_PER_LANGUAGE // SAMPLE_PARTS).orderBy("n", *order).limit(SAMPLE_ROWS).select("doc_id")
 
 
 def _document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
