@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.timecols import exact_hours, hours_between, midnight
+from freightlens.functions.timecols import MICROS_PER_HOUR, exact_hours, hours_between, micros_between, midnight
+from freightlens.operators.trips import DEPARTURE_COLUMNS, distinct_lines, with_departure
 
 COMPLETED = "COMPLETED"
 PREDICTED = "PREDICTED"
@@ -288,3 +289,30 @@ def reliability_confusion(actuals_with_scenario: DataFrame) -> DataFrame:
         .join(counts, ["actual_class", "predicted_class"], "left")
         .select("actual_class", "predicted_class", F.coalesce("shipments", F.lit(0)).cast("long").alias("shipments"))
     )
+
+
+def estimate_vs_prediction(predictions: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per mode, the mean errors of predicted arrivals and of the carriers' estimates, in hours.
+
+    Predictions meet the staged shipments of the same ports, carrier and
+    departure day; only those with all three arrival times count.
+    """
+    arrival, estimate = F.col("port_of_arrvl_act_dt"), F.col("port_of_arrvl_est_dt")
+    arrived = staging.where(arrival.isNotNull() & estimate.isNotNull())
+    columns = ["port_of_dep", "port_of_arr", "carrier_scac_code", *DEPARTURE_COLUMNS, "port_of_arrvl_act_dt", "port_of_arrvl_est_dt"]
+    ships = with_departure(distinct_lines(arrived, columns)).select(
+        F.col("port_of_dep").alias("pol_code"), F.col("port_of_arr").alias("pod_code"), "carrier_scac_code",
+        F.to_date("departure").alias("departure_date"), arrival, estimate,
+    )
+    pairs = predictions.where("predicted_arrival IS NOT NULL").join(ships, ["pol_code", "pod_code", "carrier_scac_code", "departure_date"])
+    errors = pairs.select(
+        "mode_of_transport",
+        F.abs(micros_between(arrival, F.col("predicted_arrival"))).alias("model"),
+        F.abs(micros_between(arrival, estimate)).alias("carrier"),
+    )
+    return errors.groupBy("mode_of_transport").agg(
+        F.count("*").alias("pairs"),
+        (F.avg("model") / MICROS_PER_HOUR).alias("model_mae_hours"),
+        (F.avg("carrier") / MICROS_PER_HOUR).alias("carrier_mae_hours"),
+        (F.count_if(F.col("model") < F.col("carrier")) * 100.0 / F.count("*")).cast("double").alias("model_nearer_pct"),
+    )

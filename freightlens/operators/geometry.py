@@ -14,6 +14,18 @@ from freightlens.functions.geo import central_angle, co2_kg, display_units, have
 from freightlens.functions.timecols import departure, hours_between
 
 PATH_POINTS = 100
+# Position (lat, lon) of hubs that the port list may lack.
+HUB_POSITIONS = {
+    "SGSIN": (1.27, 103.82),
+    "BEANR": (51.23, 4.42),
+    "DEHAM": (53.55, 9.97),
+    "AEDXB": (25.27, 55.28),
+    "SAJED": (21.47, 39.15),
+    "OMSLL": (17.05, 54.11),
+    "USLAX": (33.72, -118.28),
+    "USNYC": (40.71, -74.01),
+    "CAMTR": (45.5, -73.55),
+}
 
 
 def port_points(ports: DataFrame) -> DataFrame:
@@ -56,19 +68,22 @@ def shipment_geometry(predictions: DataFrame, ports: DataFrame) -> DataFrame:
     return g.select("prediction_id", *GEOMETRY_COLUMNS)
 
 
-def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:
-    """``points + 1`` interpolated points along the great circle of each predicted port pair."""
-    pairs = predictions.select("pol_code", "pod_code").where(F.col("pol_code").isNotNull() & F.col("pod_code").isNotNull()).distinct()
-    g = with_coordinates(with_coordinates(pairs, ports, "pol_code", "o"), ports, "pod_code", "d")
-    g = g.where(~((F.col("o_lat") == 0) & (F.col("o_lon") == 0)) & ~((F.col("d_lat") == 0) & (F.col("d_lon") == 0)))
+def _with_known_ends(routes: DataFrame, ports: DataFrame) -> DataFrame:
+    """Routes whose two ports have coordinates, as ``o_lat``, ``o_lon``, ``d_lat`` and ``d_lon``."""
+    g = with_coordinates(with_coordinates(routes, ports, "pol_code", "o"), ports, "pod_code", "d")
+    return g.where(~((F.col("o_lat") == 0) & (F.col("o_lon") == 0)) & ~((F.col("d_lat") == 0) & (F.col("d_lon") == 0)))
+
+
+def _path_points(g: DataFrame, keys: list[str], points: int) -> DataFrame:
+    """``points + 1`` interpolated points along the great circle between the two ends of each row."""
     g = g.withColumn("_d", central_angle(F.col("o_lat"), F.col("o_lon"), F.col("d_lat"), F.col("d_lon")))
     g = g.select("*", F.explode(F.sequence(F.lit(0), F.lit(points))).alias("point"))
     f = F.col("point") / F.lit(float(points))
     d = F.col("_d")
     la1, lo1 = F.radians("o_lat"), F.radians("o_lon")
     la2, lo2 = F.radians("d_lat"), F.radians("d_lon")
-    a = F.sin((F.lit(1.0) - f) * d) / F.sin(d)
-    b = F.sin(f * d) / F.sin(d)
+    a = F.try_divide(F.sin((F.lit(1.0) - f) * d), F.sin(d))
+    b = F.try_divide(F.sin(f * d), F.sin(d))
     x = a * F.cos(la1) * F.cos(lo1) + b * F.cos(la2) * F.cos(lo2)
     y = a * F.cos(la1) * F.sin(lo1) + b * F.cos(la2) * F.sin(lo2)
     z = a * F.sin(la1) + b * F.sin(la2)
@@ -76,14 +91,45 @@ def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PA
     lon = F.degrees(F.atan2(y, x))
     same = d == 0
     return g.select(
-        "pol_code",
-        "pod_code",
+        *keys,
         F.col("point").cast("int"),
         F.when(same, F.col("o_lat")).otherwise(lat).alias("lat"),
         F.when(same, F.col("o_lon")).otherwise(lon).alias("lon"),
     )
 
 
+def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:
+    """Map path of each predicted port pair along its great circle."""
+    pairs = predictions.select("pol_code", "pod_code").where(F.col("pol_code").isNotNull() & F.col("pod_code").isNotNull()).distinct()
+    return _path_points(_with_known_ends(pairs, ports), ["pol_code", "pod_code"], points)
+
+
+def path_via_hubs(routes: DataFrame, hub_points: F.Column, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:
+    """Map path of each route in legs between its origin, its hubs and its destination.
+
+    ``hub_points`` lists the hubs with their coordinates; those without any take
+    them from HUB_POSITIONS, and hubs found in neither are skipped.
+    """
+    known = F.create_map(*[x for k, v in HUB_POSITIONS.items() for x in (F.lit(k), F.struct(F.lit(v[0]).alias("lat"), F.lit(v[1]).alias("lon")))])
+
+    def position(hub: F.Column) -> F.Column:
+        listed = hub["lat"].isNotNull() & hub["lon"].isNotNull()
+        return F.when(listed, F.struct(hub["lat"].alias("lat"), hub["lon"].alias("lon"))).otherwise(F.try_element_at(known, hub["code"]))
+
+    def end(prefix: str) -> F.Column:
+        return F.array(F.struct(F.col(f"{prefix}_lat").alias("lat"), F.col(f"{prefix}_lon").alias("lon")))
+
+    keys = ["pol_code", "pod_code", "mode_of_transport"]
+    stops = _with_known_ends(routes.withColumn("hubs", F.array_compact(F.transform(hub_points, position))), ports)
+    stops = stops.select(*keys, F.concat(end("o"), "hubs", end("d")).alias("stops"))
+    legs = stops.select("*", F.explode(F.sequence(F.lit(1), F.size("stops") - 1)).alias("leg"))
+    start, stop = F.col("stops")[F.col("leg") - 1], F.col("stops")[F.col("leg")]
+    legs = legs.select(
+        *keys, "leg", start["lat"].alias("o_lat"), start["lon"].alias("o_lon"), stop["lat"].alias("d_lat"), stop["lon"].alias("d_lon")
+    )
+    return _path_points(legs, [*keys, "leg"], points)
+
+
 def port_coordinate_check(predictions: DataFrame, ports: DataFrame) -> DataFrame:
     """Listed / has-coordinates / near (0, 0) / used flags for every known or used code."""
     used = (

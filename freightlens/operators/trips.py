@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.functions.codes import strip_ws
-from freightlens.functions.timecols import departure, hour_boundary_hours
+from freightlens.functions.codes import clean_code, strip_ws
+from freightlens.functions.timecols import departure, hour_boundary_hours, hours_between
 
 LINE_KEY = ["source_file", "file_row"]
 
@@ -75,3 +75,26 @@ def trip_durations(trips: DataFrame, arrival_col: str) -> DataFrame:
     return trips.where(F.col("pol_atd").isNotNull() & F.col(arrival_col).isNotNull()).withColumn(
         "actual_duration_hours", hour_boundary_hours(F.col("pol_atd"), F.col(arrival_col))
     )
+
+
+def daily_port_delays(fact: DataFrame) -> DataFrame:
+    """Per port and day: departures, arrivals and their mean delay in hours (negative when early).
+
+    Codes are compared without case and surrounding white space; blank ones are
+    left out.  Each trip is read once and gives up to two events, which are
+    summed up before the shuffle, so a busy port costs no more than a quiet one.
+    """
+
+    def event(port: str, actual: str, estimate: str, leaves: bool) -> Column:
+        delay = hours_between(F.col(estimate), F.col(actual)).alias("delay")
+        return F.struct(F.col(port).alias("port"), F.col(actual).alias("at"), delay, F.lit(leaves).alias("leaves"))
+
+    both = F.array(event("pol", "pol_atd", "pol_etd", True), event("pod", "pod_atd", "pod_etd", False))
+    events = fact.select(F.explode(both).alias("e")).select("e.*").where("at IS NOT NULL")
+    events = events.select(clean_code(F.col("port")).alias("port_code"), F.to_date("at").alias("day"), "delay", "leaves")
+    return events.where("port_code IS NOT NULL").groupBy("port_code", "day").agg(
+        F.count_if("leaves").alias("departures"),
+        F.count_if(~F.col("leaves")).alias("arrivals"),
+        F.round(F.avg(F.when(F.col("leaves"), F.col("delay"))), 6).alias("avg_departure_delay_hours"),
+        F.round(F.avg(F.when(~F.col("leaves"), F.col("delay"))), 6).alias("avg_arrival_delay_hours"),
+    )

@@ -47,8 +47,8 @@ def normalised_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def request_violations(uploads: DataFrame) -> DataFrame:
-    """Field rules of a scoring request; violations lists broken field names in rule order."""
+def _broken_fields(carrier: str, departure: str, levels: list[str]) -> list[F.Column]:
+    """``valid`` and ``violations``: names of the fields that break a rule of scoring requests, in rule order."""
 
     def bad_len(c: str, n: int) -> F.Column:
         return F.col(c).isNull() | (F.length(strip_ws(F.col(c))) != n)
@@ -57,11 +57,23 @@ def request_violations(uploads: DataFrame) -> DataFrame:
         (bad_len("pol_code", 5), "pol_code"),
         (bad_len("pod_code", 5), "pod_code"),
         (F.col("mode_of_transport").isNull() | ~mode_key(F.col("mode_of_transport")).isin(*REQUEST_MODES), "mode_of_transport"),
-        (bad_len("carrier", 4), "carrier"),
-        (F.col("trip_atd").isNull(), "trip_atd"),
+        (bad_len(carrier, 4), carrier),
+        (F.col(departure).isNull(), departure),
+        *[(F.col(c).isNull() | ~F.col(c).between(0, 100), c) for c in levels],
     ]
     violations = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
-    return uploads.select("upload_file", "trip_id", (F.size(violations) == 0).alias("valid"), violations.alias("violations"))
+    return [(F.size(violations) == 0).alias("valid"), violations.alias("violations")]
+
+
+def request_violations(uploads: DataFrame) -> DataFrame:
+    """Field rules of a scoring request, checked on uploaded rows."""
+    return uploads.select("upload_file", "trip_id", *_broken_fields("carrier", "trip_atd", []))
+
+
+def prediction_violations(predictions: DataFrame) -> DataFrame:
+    """The same rules on the inputs of stored predictions, with both levels between 0 and 100."""
+    levels = ["congestion_level", "weather_severity"]
+    return predictions.select("prediction_id", *_broken_fields("carrier_scac_code", "departure_date", levels))
 
 
 def with_continents(uploads: DataFrame) -> DataFrame:

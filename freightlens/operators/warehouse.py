@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.operators.quality import file_accuracy
 from freightlens.operators.trips import imo_number, trip_fact
 from freightlens.sources import store
 
@@ -19,6 +20,7 @@ TRIP_FACT = "trip_fact"
 CARRIER_DIM = "carrier_dim"
 VEHICLE_DIM = "vehicle_dim"
 PORT_DIM = "port_dim"
+LOADED_FILES = "loaded_files"
 
 TRIP_KEY = ["source_file", "file_row"]
 CARRIER_KEY = ["crr_scac_cd", "crr_name"]
@@ -28,10 +30,10 @@ PORT_KEY = ["code"]
 STAGING_SOURCE_LABEL = "SHIPMENT_STAGING"
 
 
-def new_carriers(staging: DataFrame, registry: DataFrame) -> DataFrame:
-    """Carrier and master-carrier (code, name) pairs the registry lacks, with fixed defaults."""
-    pairs = staging.select(F.col("carrier_scac_code").alias("crr_scac_cd"), F.col("carrier_name").alias("crr_name")).unionByName(
-        staging.select(F.col("master_carrier_scac_code").alias("crr_scac_cd"), F.col("master_carrier_name").alias("crr_name"))
+def new_carriers(staging: DataFrame, registry: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Carrier and master-carrier (code, name) pairs the registry lacks, with fixed defaults; once for each value of ``per``."""
+    pairs = staging.select(*per, F.col("carrier_scac_code").alias("crr_scac_cd"), F.col("carrier_name").alias("crr_name")).unionByName(
+        staging.select(*per, F.col("master_carrier_scac_code").alias("crr_scac_cd"), F.col("master_carrier_name").alias("crr_name"))
     )
     known = F.broadcast(registry.select("crr_scac_cd").where(F.col("crr_scac_cd").isNotNull()).distinct())
     return (
@@ -44,31 +46,33 @@ def new_carriers(staging: DataFrame, registry: DataFrame) -> DataFrame:
             F.lit("Ocean").alias("crr_type"),
             F.lit(True).alias("is_active"),
             F.lit("2024-01-01").cast("date").alias("service_start_date"),
+            *per,
         )
     )
 
 
-def new_vessels(staging: DataFrame, registry: DataFrame) -> DataFrame:
-    """Vessels with a numeric IMO that the registry lacks, one row per distinct description."""
+def new_vessels(staging: DataFrame, registry: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Vessels with a numeric IMO that the registry lacks, one row per distinct description and value of ``per``."""
     vessels = staging.select(
         imo_number(F.col("vessel_imo")).alias("vehicle_number"),
         F.col("vessel_name").alias("vehicle_nm"),
         F.col("vessel_mmsi").alias("vehicle_secondary_number"),
         F.col("vessel_call_sign").alias("vehicle_call_sign"),
+        *per,
     ).where(F.col("vehicle_number").isNotNull())
     known = F.broadcast(registry.select("vehicle_number").where(F.col("vehicle_number").isNotNull()).distinct())
     return vessels.join(known, "vehicle_number", "left_anti").distinct()
 
 
-def new_ports(staging: DataFrame, port_list: DataFrame) -> DataFrame:
-    """Departure and arrival codes the port list lacks (blank text counts as a code)."""
-    codes = staging.select(F.col("port_of_dep").alias("code")).unionByName(staging.select(F.col("port_of_arr").alias("code")))
+def new_ports(staging: DataFrame, port_list: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Departure and arrival codes the port list lacks (blank text counts as a code), once for each value of ``per``."""
+    codes = staging.select(*per, F.col("port_of_dep").alias("code")).unionByName(staging.select(*per, F.col("port_of_arr").alias("code")))
     known = F.broadcast(port_list.select(F.col("port_code").alias("code")).where(F.col("code").isNotNull()).distinct())
     return (
         codes.where(F.col("code").isNotNull())
         .distinct()
         .join(known, "code", "left_anti")
-        .select("code", F.lit(STAGING_SOURCE_LABEL).alias("source_name"))
+        .select("code", F.lit(STAGING_SOURCE_LABEL).alias("source_name"), *per)
     )
 
 
@@ -108,6 +112,56 @@ def load_tables(
     return added
 
 
+def _first_bringers(rows: DataFrame, code: str) -> DataFrame:
+    """The rows of each code's first file in order of name: files loaded later find the code present."""
+    first = rows.groupBy(code).agg(F.min("source_file").alias("_first"))
+    return rows.join(first, code).where(F.col("source_file") == F.col("_first")).drop("_first")
+
+
+def load_ready_files(
+    spark: SparkSession,
+    staging: DataFrame,
+    carrier_registry: DataFrame,
+    vessel_registry: DataFrame,
+    port_list: DataFrame,
+    root: str,
+    load_id: str,
+) -> DataFrame:
+    """Load each extract file that passes the quality gate, as if one after another in order of name.
+
+    All files are loaded by the same set-based jobs: a code counts for the
+    first file that brings it.  Facts, dimensions and the list of loaded files
+    are committed together, so a file is in all of them or in none, and a
+    later run takes only files that are not on that list.  Returns for each
+    file its rows, whether it is ready, and what it added in this run.
+    """
+    files = file_accuracy(staging).select("source_file", "rows", "ready")
+    fresh = store.new_rows(spark, files.where("ready").select("source_file"), root, LOADED_FILES, ["source_file"])
+    fresh = store.write_load(spark, fresh, root, LOADED_FILES, load_id).drop("load_id")
+    lines = staging.join(fresh, "source_file", "left_semi")
+    per = ("source_file",)
+
+    def known(registry: DataFrame, column: str, table: str, key: str) -> DataFrame:
+        codes, stored = registry.select(column), store.committed(spark, root, table)
+        return codes if stored is None else codes.union(stored.select(key))
+
+    carriers = known(carrier_registry, "crr_scac_cd", CARRIER_DIM, "crr_scac_cd")
+    vessels = known(vessel_registry, "vehicle_number", VEHICLE_DIM, "vehicle_number")
+    ports = known(port_list, "port_code", PORT_DIM, "code")
+    targets = {
+        TRIP_FACT: ("trips_added", trip_fact(lines)),
+        CARRIER_DIM: ("carriers_added", _first_bringers(new_carriers(lines, carriers, per), "crr_scac_cd")),
+        VEHICLE_DIM: ("vessels_added", _first_bringers(new_vessels(lines, vessels, per), "vehicle_number")),
+        PORT_DIM: ("ports_added", _first_bringers(new_ports(lines, ports, per), "code")),
+    }
+    report = files
+    for table, (name, rows) in targets.items():
+        written = store.write_load(spark, rows, root, table, load_id)
+        report = report.join(written.groupBy("source_file").agg(F.count("*").alias(name)), "source_file", "left")
+    store.commit_load(spark, root, load_id, [LOADED_FILES, *targets])
+    return report.na.fill(0, [name for name, _ in targets.values()])
+
+
 def load_counts(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:
     """One row per target table with the number of rows the load added."""
     frames = [df.select(F.lit(name).alias("target_table"), F.count(F.lit(1)).alias("rows_added")) for name, df in added.items()]

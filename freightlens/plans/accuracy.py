@@ -95,6 +95,11 @@ def reliability_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.reliability_confusion(with_delay)
 
 
+def estimate_vs_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the model and of the carriers' own estimates against actual arrivals, per transport mode."""
+    return accuracy.estimate_vs_prediction(tables.predictions(spark, data_dir), tables.staging(spark, data_dir))
+
+
 def latest_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recently created predictions as predicted versus actual arrival."""
     preds = tables.predictions(spark, data_dir)
@@ -287,3 +292,16 @@ SELECT g.actual_class, g.predicted_class, count(c.actual_class) AS shipments
 FROM grid g LEFT JOIN cls c ON c.actual_class = g.actual_class AND c.predicted_class = g.predicted_class
 GROUP BY g.actual_class, g.predicted_class
 """
+
+ESTIMATE_VS_PREDICTION_SQL = """
+WITH s AS (SELECT DISTINCT ON (source_file, file_row) *, CAST(coalesce(port_of_dep_act_dt, port_of_dep_est_dt) AS DATE) AS day FROM shipment_staging),
+e AS (
+  SELECT p.mode_of_transport, abs(epoch_us(p.predicted_arrival) - epoch_us(s.port_of_arrvl_act_dt)) AS model,
+         abs(epoch_us(s.port_of_arrvl_est_dt) - epoch_us(s.port_of_arrvl_act_dt)) AS carrier
+  FROM prediction_results p JOIN s ON p.pol_code = s.port_of_dep AND p.pod_code = s.port_of_arr
+       AND p.carrier_scac_code = s.carrier_scac_code AND p.departure_date = s.day
+)
+SELECT mode_of_transport, count(*) AS pairs, avg(model) / 3600000000.0 AS model_mae_hours, avg(carrier) / 3600000000.0 AS carrier_mae_hours,
+       100.0 * count(*) FILTER (WHERE model < carrier) / count(*) AS model_nearer_pct
+FROM e WHERE model IS NOT NULL AND carrier IS NOT NULL GROUP BY 1
+"""

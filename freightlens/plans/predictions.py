@@ -46,6 +46,18 @@ def severity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.severity_bands(tables.predictions(spark, data_dir))
 
 
+def prediction_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rules that the inputs of stored predictions break."""
+    return uploads.prediction_violations(tables.predictions(spark, data_dir))
+
+
+def route_path_via_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map path of every predicted route with transshipment, leg by leg through its hubs."""
+    routes = routing.transshipment_routes(tables.predictions(spark, data_dir)).where("stops_count > 0")
+    ports = tables.ports(spark, data_dir)
+    return geometry.path_via_hubs(routes, scoring.hub_points(F.col("hubs"), scoring.hub_points_map(ports)), ports)
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     # Four profiles read the labelled trips: materialise them once (reliable checkpoint).
     lab = uploads.labelled_trips(tables.uploads(spark, data_dir)).checkpoint(eager=True)

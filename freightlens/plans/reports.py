@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.text import compact_count
 from freightlens.functions.timecols import departure, hour_boundary_hours
-from freightlens.operators import ordering
+from freightlens.operators import ordering, scorecards, scoring, trips, uploads
 from freightlens.operators.lanes import SCORE_COLUMNS
 from freightlens.operators.trips import DEPARTURE_COLUMNS, LINE_KEY, distinct_lines, trip_durations, trip_fact
+from freightlens.plans import uploads as uploads_plans
 from freightlens.plans.lanes import history_frame
 from freightlens.session import run_folder
 from freightlens.sources import tables
@@ -182,6 +183,17 @@ def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("value_text", compact_count(F.col("value")))
 
 
+def port_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals of every port and day, with their mean delay against the estimates."""
+    return trips.daily_port_delays(trip_fact(tables.staging(spark, data_dir)))
+
+
+def carrier_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers of the trip history with their name, number of trips and reliability, for choosing carriers."""
+    card = scorecards.carrier_scorecard(uploads.labelled_trips(tables.uploads(spark, data_dir)))
+    return scoring.carrier_usage(trip_fact(tables.staging(spark, data_dir)), tables.carriers(spark, data_dir), card)
+
+
 # DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 MONTHLY_VOLUME_SQL = """
 SELECT strftime(d, '%Y-%m') AS month, count(*) AS shipments
@@ -283,3 +295,25 @@ SELECT t.source_file, t.file_row, substr(sha256(t.source_file || chr(31) || CAST
        coalesce(l.peak_season_score, 0) AS peak_season_score
 FROM t LEFT JOIN latest l ON l.lane_name = t.lane
 """
+
+PORT_DELAY_DAILY_SQL = """
+WITH fact AS (SELECT DISTINCT ON (source_file, file_row) * FROM shipment_staging WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL),
+events AS (
+  SELECT upper(trim(port_of_dep)) AS port_code, port_of_dep_act_dt AS moment, port_of_dep_est_dt AS planned, true AS leaves FROM fact
+  UNION ALL SELECT upper(trim(port_of_arr)), port_of_arrvl_act_dt, port_of_arrvl_est_dt, false FROM fact
+), d AS (SELECT *, (epoch_us(moment) - epoch_us(planned)) / 3600000000.0 AS delay FROM events WHERE moment IS NOT NULL AND port_code <> '')
+SELECT port_code, CAST(moment AS DATE) AS day, count(*) FILTER (WHERE leaves) AS departures, count(*) FILTER (WHERE NOT leaves) AS arrivals,
+       round(avg(delay) FILTER (WHERE leaves), 6) AS avg_departure_delay_hours,
+       round(avg(delay) FILTER (WHERE NOT leaves), 6) AS avg_arrival_delay_hours
+FROM d GROUP BY ALL
+"""
+
+CARRIER_USAGE_REPORT_SQL = """
+WITH fact AS (SELECT DISTINCT source_file, file_row, carrier_scac_code FROM shipment_staging
+              WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL AND carrier_scac_code IS NOT NULL),
+used AS (SELECT carrier_scac_code, count(*) AS trips FROM fact GROUP BY 1),
+names AS (SELECT crr_scac_cd, min(crr_name) AS carrier_name FROM carrier_registry GROUP BY 1),
+card AS (""" + uploads_plans.CARRIER_SCORECARD_SQL + """)
+SELECT carrier_scac_code, carrier_name, trips, coalesce(round(score), 50) AS score, coalesce(reliability_tier, 'Unknown') AS reliability_tier
+FROM used LEFT JOIN names ON crr_scac_cd = carrier_scac_code LEFT JOIN card ON carrier = carrier_scac_code
+"""

@@ -63,6 +63,17 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_counts(spark, added)
 
 
+def load_files(spark: SparkSession, data_dir: str, root: str, load_id: str) -> DataFrame:
+    """Load the extract files that are ready and not yet in the warehouse at ``root``; what each file added."""
+    sources = tables.staging, tables.carriers, tables.vessels, tables.ports
+    return warehouse.load_ready_files(spark, *(read(spark, data_dir) for read in sources), root, load_id)
+
+
+def file_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all extract files, one after another, into a new warehouse; what each file added."""
+    return load_files(spark, data_dir, run_folder(spark, "warehouse"), uuid.uuid4().hex)
+
+
 def quality_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged line with its broken ingest rules."""
     return quality.check_rows(tables.staging(spark, data_dir)).select("source_file", "file_row", "is_valid", "errors")
@@ -141,3 +152,29 @@ WAREHOUSE_LOAD_SQL = (
     + " UNION ALL SELECT 'vehicle_dim', count(*) FROM (" + LOAD_VEHICLE_DIM_SQL + ")"
     + " UNION ALL SELECT 'port_dim', count(*) FROM (" + LOAD_PORT_DIM_SQL + ")"
 )
+
+FILE_TO_WAREHOUSE_SQL = "WITH q AS (" + QUALITY_ACCURACY_SQL + """),
+s AS (SELECT s.* FROM shipment_staging s JOIN q USING (source_file) WHERE ready),
+trips AS (SELECT source_file, count(DISTINCT file_row) AS n FROM s WHERE port_of_dep IS NOT NULL AND port_of_arr IS NOT NULL GROUP BY 1),
+codes AS (
+  SELECT 'carrier' AS kind, source_file, carrier_scac_code AS code, carrier_name AS detail FROM s
+  UNION SELECT 'carrier', source_file, master_carrier_scac_code, master_carrier_name FROM s
+  UNION SELECT 'vessel', source_file, CAST(TRY_CAST(trim(vessel_imo) AS DECIMAL(38,0)) AS VARCHAR),
+               CAST(struct_pack(a := vessel_name, b := vessel_mmsi, c := vessel_call_sign) AS VARCHAR) FROM s
+  UNION SELECT 'port', source_file, port_of_dep, '' FROM s
+  UNION SELECT 'port', source_file, port_of_arr, '' FROM s
+), known AS (
+  SELECT 'carrier' AS kind, crr_scac_cd AS code FROM carrier_registry
+  UNION SELECT 'vessel', CAST(vehicle_number AS VARCHAR) FROM vessel_registry
+  UNION SELECT 'port', port_code FROM port_locations
+), fresh AS (
+  SELECT * FROM codes WHERE code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = codes.kind AND k.code = codes.code)
+  QUALIFY source_file = min(source_file) OVER (PARTITION BY kind, code)
+), added AS (
+  SELECT source_file, count(*) FILTER (WHERE kind = 'carrier') AS carriers, count(*) FILTER (WHERE kind = 'vessel') AS vessels,
+         count(*) FILTER (WHERE kind = 'port') AS ports FROM fresh GROUP BY 1
+)
+SELECT source_file, rows, ready, coalesce(trips.n, 0) AS trips_added, coalesce(carriers, 0) AS carriers_added,
+       coalesce(vessels, 0) AS vessels_added, coalesce(ports, 0) AS ports_added
+FROM q LEFT JOIN trips USING (source_file) LEFT JOIN added USING (source_file)
+"""

@@ -176,3 +176,13 @@ def test_a_load_id_of_digits_stays_visible_and_is_kept_per_table(spark, scratch)
         store.write_load(spark, rows, scratch, table, "007")
         store.commit_load(spark, scratch, "007", [table])
         assert store.committed(spark, scratch, table).count() == 3
+
+
+def test_a_second_run_loads_no_file_twice(spark, sf001, scratch):
+    from freightlens.plans.warehouse import load_files
+
+    first = load_files(spark, sf001, scratch, "a").collect()
+    again = load_files(spark, sf001, scratch, "b").collect()
+    added = ["trips_added", "carriers_added", "vessels_added", "ports_added"]
+    assert len(first) == len(again) and sum(r.trips_added for r in first)
+    assert all(r[name] == 0 for r in again for name in added)

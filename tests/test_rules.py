@@ -242,3 +242,46 @@ def test_explanation_mentions_each_part(spark):
     assert "Transshipment" not in text["plain"] and "Scenario impact" not in text["plain"]
     assert "16.7% faster than the typical ROAD transit (12.0 hours)" in text["plain"]
     assert "Standard transit time for ROAD." in text["plain"] and "Batch v2: no completed shipments yet." in text["plain"]
+
+
+def test_prediction_inputs_are_checked_in_rule_order(spark):
+    from freightlens.operators.uploads import prediction_violations
+
+    schema = (
+        "prediction_id string, pol_code string, pod_code string, mode_of_transport string, carrier_scac_code string, "
+        "departure_date date, congestion_level int, weather_severity int"
+    )
+    day = dt.date(2024, 5, 1)
+    rows = [
+        ("ok", " CNSHA ", "NLRTM", " ocean", "MAEU", day, 0, 100),
+        ("levels", "CNSHA", "NLRTM", "AIR", "MAEU", day, 101, -1),
+        ("none", None, None, None, None, None, None, None),
+    ]
+    got = {r.prediction_id: (r.valid, r.violations) for r in prediction_violations(spark.createDataFrame(rows, schema)).collect()}
+    names = [part.split()[0] for part in schema.split(", ")[1:]]
+    assert got == {"ok": (True, []), "levels": (False, names[-2:]), "none": (False, names)}
+
+
+def test_legs_pass_known_hubs_in_order(spark):
+    from freightlens.operators.geometry import path_via_hubs
+
+    ports = spark.createDataFrame(
+        [("CNSHA", 31.0, 121.0), ("DEHAM", None, None), ("NLRTM", 52.0, 4.0), ("AAAAA", 0.0, 0.0)], "port_code string, lat double, lon double"
+    )
+    hub = "array<struct<code:string,lat:double,lon:double>>"
+    rows = [
+        ("CNSHA", "NLRTM", "OCEAN", [("SGSIN", 1.0, 104.0), ("DEHAM", None, None)]),
+        ("CNSHA", "NLRTM", "AIR", [("CNHKG", None, None)]),
+        ("CNSHA", "CNSHA", "OCEAN", [("CNHKG", 22.0, 114.0)]),
+        ("AAAAA", "NLRTM", "OCEAN", [("SGSIN", 1.0, 104.0)]),
+    ]
+    routes = spark.createDataFrame(rows, f"pol_code string, pod_code string, mode_of_transport string, points {hub}")
+    path = path_via_hubs(routes, F.col("points"), ports).where("point IN (0, 100)").orderBy("pod_code", "mode_of_transport", "leg", "point")
+    ends = {}
+    for r in path.collect():
+        ends.setdefault((r.pod_code, r.mode_of_transport), []).append((round(r.lat, 6), round(r.lon, 6)))
+    assert ends == {
+        ("CNSHA", "OCEAN"): [(31, 121), (22, 114), (22, 114), (31, 121)],
+        ("NLRTM", "AIR"): [(31, 121), (52, 4)],
+        ("NLRTM", "OCEAN"): [(31, 121), (1, 104), (1, 104), (53.55, 9.97), (53.55, 9.97), (52, 4)],
+    }
