@@ -65,8 +65,9 @@ class LineIndex:
     counts: np.ndarray
 
     @staticmethod
-    def place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        mixed = (keys.view("uint64") + np.uint64(level + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    def place(keys: np.ndarray, fingerprints: np.ndarray, level: int, size: int) -> np.ndarray:
+        # Lines that agree in one half of the hash are told apart by the other from the second level on.
+        mixed = (keys.view("uint64") + np.uint64(level) * fingerprints.view("uint64")) * np.uint64(0x9E3779B97F4A7C15)
         return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(size)).astype("int64")
 
     @classmethod
@@ -74,7 +75,7 @@ class LineIndex:
         levels, rows, order, left = [], [], [], np.arange(len(keys))
         while len(left):
             levels.append(size := 2 * len(left) + len(levels))
-            at = cls.place(keys[left], len(levels) - 1, size)
+            at = cls.place(keys[left], fingerprints[left], len(levels) - 1, size)
             alone = np.bincount(at, minlength=size)[at] == 1
             bits = np.zeros(size, bool)
             bits[at[alone]] = True
@@ -92,7 +93,7 @@ class LineIndex:
         def count(keys: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
             found, left, start = np.zeros(len(keys), "int64"), np.arange(len(keys)), 0
             for level, size in enumerate(self.levels):
-                at = self.place(keys[left], level, size) + start
+                at = self.place(keys[left], fingerprints[left], level, size) + start
                 hit = bits[at]
                 place = before[at[hit]]
                 same = self.fingerprints[place] == fingerprints[left[hit]]
