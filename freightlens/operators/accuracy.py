@@ -232,9 +232,9 @@ def error_metrics(actuals: DataFrame) -> DataFrame:
 def residual_histogram(actuals: DataFrame, bins: int = 50) -> DataFrame:
     """Counts of ``a - p`` in equal-width bins between min and max (last bin closed)."""
     r = actuals.where("completed").select((F.col("a") - F.col("p")).alias("r")).where("r IS NOT NULL")
-    bounds = r.agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # One subquery gives both bounds, for the bins and for their edges.
+    bounds = r.agg(F.struct(F.min("r").alias("lo"), F.max("r").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(float(bins))
     binned = (
         r.withColumn(
@@ -244,9 +244,7 @@ def residual_histogram(actuals: DataFrame, bins: int = 50) -> DataFrame:
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
-    )
+    grid = actuals.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi")).where("lo IS NOT NULL")
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return (
         grid.join(binned, "bin", "left")

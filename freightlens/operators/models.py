@@ -17,7 +17,11 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightlens.functions.codes import clean_code
+from freightlens.functions.timecols import hours_between
+from freightlens.operators.lanes import LEVEL_SCORES, asof_snapshots
 from freightlens.operators.ordering import distributed_position
+from freightlens.operators.trips import LINE_KEY, distinct_lines
 from freightlens.operators.uploads import CONTENT
 
 TEXT_FEATURES = ["pol_code", "pod_code", "mode_of_transport", "carrier", "route"]
@@ -92,6 +96,33 @@ def eta_frame(df: DataFrame, index: DataFrame, pol: str, pod: str, mode: str, ca
     return with_calendar(encode(df, index, text_feature_columns(pol, pod, mode, carrier)), date_col)
 
 
+# Inputs of the model on staged trips, without and with the lane risk known at departure.
+_LANE_SCORES = ("total_lane_risk_score", "base_eta_days")
+_ROUTE_INPUTS = ["pol_code_idx", "pod_code_idx", "mode_of_transport_idx", "carrier_idx", "dep_hour", "dep_weekday", "dep_month"]
+RISK_FEATURE_SETS = {"route": _ROUTE_INPUTS, "route_and_risk": [*_ROUTE_INPUTS, *LEVEL_SCORES, *_LANE_SCORES]}
+
+
+def completed_trips(staging: DataFrame, snapshots: DataFrame, seed: int = SEED, percent: int = TRAIN_PERCENT) -> DataFrame:
+    """Staged trips that have arrived: hours under way, route features, lane risk at departure (0 if unknown), ``_train``."""
+    done = staging.where("port_of_arrvl_act_dt > port_of_dep_act_dt")
+    scores = asof_snapshots(done, snapshots, _LANE_SCORES).select(
+        *LINE_KEY, *[F.coalesce(f"s.{c}", F.lit(0.0)).alias(c) for c in (*LEVEL_SCORES, *_LANE_SCORES)]
+    )
+    columns = ["port_of_dep", "port_of_arr", "mode_of_transport", "carrier_scac_code", "port_of_dep_act_dt", "port_of_arrvl_act_dt"]
+    left, arrival = F.col("port_of_dep_act_dt"), F.col("port_of_arrvl_act_dt")
+    trips = distinct_lines(done, columns).select(
+        *LINE_KEY,
+        clean_code(F.col("port_of_dep")).alias("pol_code"),
+        clean_code(F.col("port_of_arr")).alias("pod_code"),
+        clean_code(F.col("mode_of_transport")).alias("mode_of_transport"),
+        clean_code(F.col("carrier_scac_code")).alias("carrier"),
+        F.hour(left).alias("dep_hour"), F.dayofweek(left).alias("dep_weekday"), F.month(left).alias("dep_month"),
+        hours_between(left, arrival).alias("actual_duration_hours"),
+        (F.pmod(F.xxhash64(F.lit(seed), *LINE_KEY), F.lit(100)) < percent).alias("_train"),
+    )
+    return trips.join(scores, LINE_KEY)
+
+
 def split_flag(seed: int = SEED, percent: int = TRAIN_PERCENT) -> Column:
     """True for the training part: a seeded hash of the row's content."""
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in CONTENT]), F.lit(100)) < percent

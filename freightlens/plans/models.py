@@ -6,17 +6,20 @@ import datetime as _dt
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import models, scorecards, uploads
 from freightlens.plans.lanes import history_frame
+from freightlens.plans.uploads import TRAINING_SET, append_labels
 from freightlens.session import run_folder
-from freightlens.sources import tables
+from freightlens.sources import store, tables
 from freightlens.sources.store import read_or_none
 
 ACCURACY_LOG = "model_accuracy_log"
 ETA_LOG_PREFIX = "eta_"
+# Size of the training set at each training of a learning store.
+LEARNT = "learning_runs"
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +170,74 @@ def quick_eta_model(spark: SparkSession, labelled: DataFrame, folder: str):
     return index, fitted["random_forest"]
 
 
+def learning_cycle(spark: SparkSession, upload_rows: DataFrame, root: str, cycle: str) -> Row:
+    """One cycle of continuous learning in the store at ``root``.
+
+    New labelled trips join the training set.  A model is trained only if the
+    set is larger than at the last training, and becomes the current one only
+    if it is not less accurate than the current model.
+    """
+    append_labels(spark, upload_rows, root, cycle)
+    labelled = store.committed(spark, root, TRAINING_SET)
+    seen, runs = labelled.count(), read_or_none(spark, f"{root}/{LEARNT}")
+    found = read_or_none(spark, f"{root}/eta_current")
+    current = found.first() if found is not None else None
+    best = current and spark.read.parquet(f"{current.version}/eta_report").where(F.col("model_name") == current.model_name).first()
+    best = best and best.accuracy_pct
+    trained = seen > (runs.agg(F.max("labelled_trips")).first()[0] if runs is not None else 0)
+    accuracy, published = None, False
+    if trained:
+        _, _, report = train_eta(spark, labelled, root, names=["random_forest"], publish=False)
+        accuracy = report.first().accuracy_pct
+        published = current is None or (accuracy is not None and (best is None or accuracy >= best))
+        if published:
+            publish_eta(report.select("model_name", "version", F.lit(_now()).cast("timestamp_ntz").alias("chosen_at")), root)
+            best = accuracy
+        spark.createDataFrame([(cycle, seen)], "cycle string, labelled_trips long").write.mode("append").parquet(f"{root}/{LEARNT}")
+    return Row(labelled_trips=seen, trained=trained, accuracy_pct=accuracy, published=published, current_accuracy_pct=best)
+
+
+def continuous_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three learning cycles: trips up to 2024, the same again, then all; what each one trained and published."""
+    rows, root = tables.uploads(spark, data_dir), run_folder(spark, "learning")
+    early = rows.where(F.col("trip_atd").isNull() | (F.col("trip_atd") < F.lit(scorecards.SPLIT_DATE).cast("date")))
+    done = [(i, *learning_cycle(spark, seen, root, str(i))) for i, seen in enumerate((early, early, rows), 1)]
+    schema = "cycle int, labelled_trips long, trained boolean, accuracy_pct double, published boolean, current_accuracy_pct double"
+    return spark.createDataFrame(done, schema)
+
+
+def train_with_risk(spark: SparkSession, staging: DataFrame, snapshots: DataFrame, folder: str) -> DataFrame:
+    """Fit the arrival-time model on completed trips without and with the lane risk known at departure.
+
+    Both models learn from the same trips and are measured on the same held-out
+    fifth; they are saved with their category indexes, and each adds a line to
+    the accuracy log.
+    """
+    trips = models.completed_trips(staging, snapshots)
+    trips.write.parquet(f"{folder}/trips")
+    trips = spark.read.parquet(f"{folder}/trips")
+    index = fit_index(spark, trips, folder)
+    columns = models.text_feature_columns("pol_code", "pod_code", "mode_of_transport", "carrier")
+    data = models.sized_for_training(models.encode(trips, index, columns)).persist()
+    reports = []
+    for name, inputs in models.RISK_FEATURE_SETS.items():
+        model = models.fit_regressor(data.where("_train"), models.regressors()["random_forest"], inputs)
+        model.write().save(f"{folder}/{name}")
+        reports.append(models.regression_metrics(models.predict_hours(model, data.where("NOT _train"))).withColumn("feature_set", F.lit(name)))
+    report = reports[0].union(reports[1]).withColumn("trips", F.lit(trips.count()).cast("long"))
+    report.write.parquet(f"{folder}/report")
+    report = spark.read.parquet(f"{folder}/report")
+    stamp, name = F.lit(_now()).cast("timestamp_ntz").alias("training_time"), F.concat(F.lit(ETA_LOG_PREFIX), "feature_set").alias("model_name")
+    report.select(stamp, name, "accuracy_pct", "mae", "r2", "sample_size").write.mode("append").parquet(f"{folder}/{ACCURACY_LOG}")
+    data.unpersist()
+    return report.select("feature_set", "trips", F.col("sample_size").alias("held_out_trips"), "mae", "r2", "accuracy_pct")
+
+
+def risk_eta_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the lane risk at departure improve the arrival-time model? Held-out errors without and with it."""
+    return train_with_risk(spark, tables.staging(spark, data_dir), tables.lane_snapshots(spark, data_dir), run_folder(spark, "models"))
+
+
 def _risk_frame(labels: DataFrame, index: DataFrame) -> DataFrame:
     return models.eta_frame(labels, index, "pol_code", "pod_code", "mode_of_transport", "carrier", "trip_atd")
 

@@ -186,3 +186,37 @@ def test_a_second_run_loads_no_file_twice(spark, sf001, scratch):
     added = ["trips_added", "carriers_added", "vessels_added", "ports_added"]
     assert len(first) == len(again) and sum(r.trips_added for r in first)
     assert all(r[name] == 0 for r in again for name in added)
+
+
+def test_learning_trains_on_growth_and_keeps_the_better_model(spark, sf001, scratch, monkeypatch):
+    from freightlens.plans import models
+    from freightlens.sources import tables
+
+    rows = tables.uploads(spark, sf001)
+    first = models.learning_cycle(spark, rows.where("trip_atd < '2024-01-01'"), scratch, "a")
+    assert first.trained and first.published and first.current_accuracy_pct == first.accuracy_pct
+    again = models.learning_cycle(spark, rows.where("trip_atd < '2024-01-01'"), scratch, "b")
+    assert not again.trained and not again.published and again.current_accuracy_pct == first.accuracy_pct
+    train = models.train_eta
+
+    def worse(*args, **kwargs):
+        index, fitted, report = train(*args, **kwargs)
+        return index, fitted, report.withColumn("accuracy_pct", F.lit(-1000.0))
+
+    monkeypatch.setattr(models, "train_eta", worse)
+    before = spark.read.parquet(f"{scratch}/eta_current").first()
+    last = models.learning_cycle(spark, rows, scratch, "c")
+    assert last.trained and not last.published and last.current_accuracy_pct == first.accuracy_pct
+    assert spark.read.parquet(f"{scratch}/eta_current").first() == before
+
+
+def test_models_with_and_without_risk_beat_the_median(spark, sf01, scratch):
+    from freightlens.plans.models import train_with_risk
+    from freightlens.sources import tables
+
+    report = train_with_risk(spark, tables.staging(spark, sf01), tables.lane_snapshots(spark, sf01), scratch).collect()
+    trips = spark.read.parquet(f"{scratch}/trips")
+    middle = trips.where("_train").agg(F.median("actual_duration_hours")).first()[0]
+    plain = trips.where("NOT _train").agg(F.avg(F.abs(F.col("actual_duration_hours") - middle)), F.count("*")).first()
+    assert {r.feature_set for r in report} == {"route", "route_and_risk"}
+    assert all(r.mae < plain[0] and r.held_out_trips == plain[1] for r in report)

@@ -285,3 +285,18 @@ def test_legs_pass_known_hubs_in_order(spark):
         ("NLRTM", "AIR"): [(31, 121), (52, 4)],
         ("NLRTM", "OCEAN"): [(31, 121), (1, 104), (1, 104), (53.55, 9.97), (53.55, 9.97), (52, 4)],
     }
+
+
+def test_departures_after_the_newest_snapshot_take_the_last_one(spark):
+    time = dt.datetime
+    ships = spark.createDataFrame(
+        [("f", i, "AAAAA", "BBBBB", "CCCC", at, None) for i, at in enumerate([time(2024, 1, 5), time(2024, 6, 1), time(9999, 1, 1)])],
+        "source_file string, file_row int, port_of_dep string, port_of_arr string, carrier_scac_code string, "
+        "port_of_dep_act_dt timestamp_ntz, port_of_dep_est_dt timestamp_ntz",
+    )
+    snaps = spark.createDataFrame(
+        [("CCCC", "AAAAA-BBBBB", dt.date(2024, 1, 1), 20.0, 30.0), ("CCCC", "AAAAA-BBBBB", dt.date(2024, 2, 1), 40.0, 50.0), ("DDDD", "X-Y", dt.date(2024, 4, 1), 1.0, 1.0)],
+        "carrier_scac_code string, lane_name string, snapshot_date date, weather_risk_score double, port_congestion_score double",
+    )
+    got = {r.file_row: r.weather_severity for r in lanes.asof_lane_risk(ships, snaps).collect()}
+    assert got == {0: 20, 1: 40, 2: 40}

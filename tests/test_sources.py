@@ -82,3 +82,19 @@ def test_doubled_quotes_and_commas_stay_inside_their_field(spark, scratch):
         file.write('trip_id,carrier,pol_code\n1,"Acme ""Sea"", Ltd",USNYC\n')
     row = read_upload(spark, f"{scratch}/up.csv").first()
     assert row.carrier == 'Acme "Sea", Ltd' and row.pol_code == "USNYC"
+
+
+def test_uploads_of_all_kinds_with_rejected_lines(spark, scratch):
+    from freightlens.sources.uploads import read_upload_folder
+
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write('TRIP_ID,POL_CODE,ACTUAL_DURATION_HOURS\n"T 1,\n""x""", CN ,1.5\nT2,NA,many\nT3,NULL\n')
+    with open(f"{scratch}/b.txt", "w") as f:
+        f.write('actual_duration_hours,trip_id,pol_code\n0.1,"",USLAX\n')
+    spark.createDataFrame([("T4", "", 2.0)], "trip_id string, PolCode string, actual_duration_hours double").write.parquet(f"{scratch}/c")
+    good, bad = read_upload_folder(spark, scratch)
+    got = {(r.trip_id, r.pol_code, r.actual_duration_hours) for r in good.collect()}
+    assert got == {('T 1,\n"x"', " CN ", 1.5), (None, "USLAX", 0.1), ("T4", None, 2.0)}
+    assert {(r.file, r.reason) for r in bad.collect()} == {
+        ("a.csv", "actual_duration_hours is no double: many"), ("a.csv", "wrong number of fields"),
+    }
