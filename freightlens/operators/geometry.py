@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.geo import central_angle, co2_kg, display_units, haversine_km, implied_speed_kmh
 from freightlens.functions.timecols import departure, hours_between
+from freightlens.operators.routing import HUB_PORTS
 
 PATH_POINTS = 100
 # Position (lat, lon) of hubs that the port list may lack.
@@ -104,23 +105,25 @@ def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PA
     return _path_points(_with_known_ends(pairs, ports), ["pol_code", "pod_code"], points)
 
 
-def path_via_hubs(routes: DataFrame, hub_points: F.Column, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:
-    """Map path of each route in legs between its origin, its hubs and its destination.
+def hub_positions(ports: DataFrame) -> F.Column:
+    """Map hub code -> (lat, lon): from the port list where both are known, else from HUB_POSITIONS."""
+    listed = ports.where(F.col("port_code").isin(*HUB_PORTS) & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    found = HUB_POSITIONS | {r.port_code: (r.lat, r.lon) for r in listed.collect()}  # at most the fixed hubs
+    return F.create_map(*[x for k, (lat, lon) in found.items() for x in (F.lit(k), F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon")))])
 
-    ``hub_points`` lists the hubs with their coordinates; those without any take
-    them from HUB_POSITIONS, and hubs found in neither are skipped.
-    """
-    known = F.create_map(*[x for k, v in HUB_POSITIONS.items() for x in (F.lit(k), F.struct(F.lit(v[0]).alias("lat"), F.lit(v[1]).alias("lon")))])
 
-    def position(hub: F.Column) -> F.Column:
-        listed = hub["lat"].isNotNull() & hub["lon"].isNotNull()
-        return F.when(listed, F.struct(hub["lat"].alias("lat"), hub["lon"].alias("lon"))).otherwise(F.try_element_at(known, hub["code"]))
+def path_via_hubs(routes: DataFrame, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:
+    """Map path of each route in legs between its origin, its ``hubs`` and its destination.
+
+    Hubs without a known position are skipped.
+    """
+    known = hub_positions(ports)
 
     def end(prefix: str) -> F.Column:
         return F.array(F.struct(F.col(f"{prefix}_lat").alias("lat"), F.col(f"{prefix}_lon").alias("lon")))
 
     keys = ["pol_code", "pod_code", "mode_of_transport"]
-    stops = _with_known_ends(routes.withColumn("hubs", F.array_compact(F.transform(hub_points, position))), ports)
+    stops = _with_known_ends(routes.withColumn("hubs", F.array_compact(F.transform("hubs", lambda hub: F.try_element_at(known, hub)))), ports)
     stops = stops.select(*keys, F.concat(end("o"), "hubs", end("d")).alias("stops"))
     legs = stops.select("*", F.explode(F.sequence(F.lit(1), F.size("stops") - 1)).alias("leg"))
     start, stop = F.col("stops")[F.col("leg") - 1], F.col("stops")[F.col("leg")]

@@ -54,8 +54,7 @@ def prediction_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_path_via_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map path of every predicted route with transshipment, leg by leg through its hubs."""
     routes = routing.transshipment_routes(tables.predictions(spark, data_dir)).where("stops_count > 0")
-    ports = tables.ports(spark, data_dir)
-    return geometry.path_via_hubs(routes, scoring.hub_points(F.col("hubs"), scoring.hub_points_map(ports)), ports)
+    return geometry.path_via_hubs(routes, tables.ports(spark, data_dir))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

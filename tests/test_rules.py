@@ -266,17 +266,17 @@ def test_legs_pass_known_hubs_in_order(spark):
     from freightlens.operators.geometry import path_via_hubs
 
     ports = spark.createDataFrame(
-        [("CNSHA", 31.0, 121.0), ("DEHAM", None, None), ("NLRTM", 52.0, 4.0), ("AAAAA", 0.0, 0.0)], "port_code string, lat double, lon double"
+        [("CNSHA", 31.0, 121.0), ("DEHAM", None, None), ("NLRTM", 52.0, 4.0), ("AAAAA", 0.0, 0.0), ("SGSIN", 1.0, 104.0), ("CNHKG", 22.0, 114.0)],
+        "port_code string, lat double, lon double",
     )
-    hub = "array<struct<code:string,lat:double,lon:double>>"
     rows = [
-        ("CNSHA", "NLRTM", "OCEAN", [("SGSIN", 1.0, 104.0), ("DEHAM", None, None)]),
-        ("CNSHA", "NLRTM", "AIR", [("CNHKG", None, None)]),
-        ("CNSHA", "CNSHA", "OCEAN", [("CNHKG", 22.0, 114.0)]),
-        ("AAAAA", "NLRTM", "OCEAN", [("SGSIN", 1.0, 104.0)]),
+        ("CNSHA", "NLRTM", "OCEAN", ["SGSIN", "DEHAM"]),
+        ("CNSHA", "NLRTM", "AIR", ["KRPUS"]),
+        ("CNSHA", "CNSHA", "OCEAN", ["CNHKG"]),
+        ("AAAAA", "NLRTM", "OCEAN", ["SGSIN"]),
     ]
-    routes = spark.createDataFrame(rows, f"pol_code string, pod_code string, mode_of_transport string, points {hub}")
-    path = path_via_hubs(routes, F.col("points"), ports).where("point IN (0, 100)").orderBy("pod_code", "mode_of_transport", "leg", "point")
+    routes = spark.createDataFrame(rows, "pol_code string, pod_code string, mode_of_transport string, hubs array<string>")
+    path = path_via_hubs(routes, ports).where("point IN (0, 100)").orderBy("pod_code", "mode_of_transport", "leg", "point")
     ends = {}
     for r in path.collect():
         ends.setdefault((r.pod_code, r.mode_of_transport), []).append((round(r.lat, 6), round(r.lon, 6)))
