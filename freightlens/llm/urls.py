@@ -1,8 +1,9 @@
 """Judging URLs by rules and by a tree of path templates, with DataFrame operations alone.
 
 Under each host the segments of paths form a tree.  Where a level has many
-different segments, or segments with digits, they vary from page to page and
-become a wildcard; what stays are the templates by which a site builds its paths.  Pages with
+different segments, those with few pages under their parent vary from page to page and
+become a wildcard, as do segments with digits; what stays are the templates by which a
+site builds its paths.  A section with enough pages to be judged alone keeps its name.  Pages with
 a known label give each template a purity: its share of bad pages.  Templates
 whose share does not differ significantly from that of all templates of the same
 depth are merged with these.  The shares are smoothed towards the host's, and
@@ -11,6 +12,7 @@ the host's towards even odds, so few pages prove little.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -54,6 +56,11 @@ class TemplateSettings:
     reject_from: float = 0.7
     z: float = 1.96
 
+    @property
+    def enough(self) -> int:
+        """Pages with which a template can be rejected on a host that has no other bad page."""
+        return math.ceil(self.smoothing * self.reject_from / (1 - self.reject_from))
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path without query and fragment; both empty without ``://``."""
@@ -76,19 +83,25 @@ def contains_word(text: Column, words: tuple[str, ...]) -> Column:
     return F.lower(text).rlike(rf"(^|[^a-z])({'|'.join(words)})([^a-z]|$)")
 
 
-def with_templates(pages: DataFrame, branches: int) -> DataFrame:
+def with_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add ``depth`` and ``template``: the path with variable segments as wildcards, from all paths of the host."""
     pages = pages.withColumn("segments", F.array_remove(F.split("path", "/"), ""))
     levels = pages.select("host", F.posexplode("segments").alias("level", "segment")).distinct()
-    levels = levels.groupBy("host", "level").count().where(F.col("count") >= branches)
+    levels = levels.groupBy("host", "level").count().where(F.col("count") >= settings.branches)
     levels = stored(levels.groupBy("host").agg(F.collect_list("level").alias("variable")), "urls")
-    many = F.coalesce("variable", F.array().cast("array<int>"))
-    shown = F.transform(
-        "segments", lambda s, level: F.when(s.rlike("[0-9]") | F.array_contains(many, level), "*").otherwise(s)
-    )
-    template = F.concat(F.lit("/"), F.array_join(shown, "/")).alias("template")
-    depth = F.size("segments").alias("depth")
-    return pages.join(levels, "host", "left").select("page_id", "host", "path", "bad", depth, template)
+    shown = F.transform("segments", lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    pages = pages.join(levels, "host", "left").withColumn("segments", shown)
+    variable = levels.select(F.explode("variable").alias("level")).distinct().orderBy("level")
+    for (level,) in variable.collect():  # from the top, as parents are templates themselves
+        named = F.coalesce(F.array_contains("variable", level), F.lit(False)) & (F.size("segments") > level)
+        pages = pages.withColumn("start", F.array_join(F.slice("segments", 1, level + 1), "/"))
+        filled = pages.where(named).groupBy("host", "start").count().where(F.col("count") >= settings.enough)
+        filled = stored(filled.select("host", "start", F.lit(True).alias("filled")), "urls")
+        general = F.transform("segments", lambda s, at: F.when(at == level, "*").otherwise(s))
+        segments = F.when(named & F.col("filled").isNull(), general).otherwise(F.col("segments"))
+        pages = pages.join(filled, ["host", "start"], "left").withColumn("segments", segments).drop("start", "filled")
+    template = F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template")
+    return pages.select("page_id", "host", "path", "bad", F.size("segments").alias("depth"), template)
 
 
 def template_purity(templated: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -127,7 +140,7 @@ def judge_urls(
     """
     host, path = host_and_path(F.col(url_col).cast("string"))
     split = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    templated = with_templates(split.withColumn("bad", F.coalesce(bad, F.lit(False))), settings.branches)
+    templated = with_templates(split.withColumn("bad", F.coalesce(bad, F.lit(False))), settings)
     # Stored tables have a known size, so while they are small no page is shuffled to its host.
     judged = templated.join(stored(template_purity(templated, settings), "urls"), ["host", "depth", "template"])
     by_template = F.when(F.col("purity") >= settings.reject_from, BLOCK).otherwise(ALLOW)
