@@ -23,8 +23,12 @@ VERSION = "WARC/1.1"
 # Responses that a task turns into records before it hands them on.
 AT_ONCE = 200
 
+# The title is the only text of a head that is not hidden anyway, so it does not matter where the head ends.
+# A title without end tag reaches up to the next tag that can only follow it.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^<>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^<>]*>[^<]*+(?:<(?!/?(?:title|head|body|html|meta|link|base|script|style)\b)[^<]*+)*+",
+    re.I | re.S,
 )
 _BREAK = re.compile(
     r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|blockquote|pre|hr|dd|dt)\b[^<>]*>",
@@ -48,7 +52,7 @@ def digest(data: bytes) -> str:
 
 
 def plain_text(html: str) -> str:
-    """Visible text of a page, a line for each block; scripts, styles, comments and the head are left out."""
+    """Visible text of a page, a line for each block; scripts, styles, comments and the title are left out."""
     text = unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub("", html))))
     return "\n".join(line for line in (" ".join(part.split()) for part in text.split("\n")) if line)
 
