@@ -230,6 +230,12 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     return map_texts(text_table(docs, id_col, text_col), fields, start)
 
 
+def lettered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``has_letter`` for every input row: whether ``predict`` could tell a language with some model."""
+    fields = [T.StructField("has_letter", T.BooleanType())]
+    return map_texts(text_table(docs, id_col, text_col), fields, lambda: lambda text: (any(map(str.isalpha, text or "")),))
+
+
 def held_out() -> Column:
     """Documents that no model learns from, a third chosen by their id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.byte_bpe import RANK_FILE, encode_and_decode, vocabulary_file
 from freightlens.llm.decontamination import contained_items
-from freightlens.llm.language import UNDETERMINED, held_out, predict, train
+from freightlens.llm.language import UNDETERMINED, held_out, lettered, predict, train
 from freightlens.llm.lines import without_common_lines
 from freightlens.llm.simhash import near_duplicates
 from freightlens.llm.storage import stored
@@ -20,8 +20,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
-    judged = predict(_whole_rows(docs), train(docs, ~held_out()), id_col="row")
+    """Drop documents in which no language can be told: those without any letter.
+
+    Without labelled documents to learn from there is no model, and the letters alone decide.
+    """
+    model = train(docs, ~held_out())
+    if not model.languages:
+        return lettered(_whole_rows(docs), id_col="row").where("has_letter").select("doc_id.*")
+    judged = predict(_whole_rows(docs), model, id_col="row")
     return judged.where(F.col("lang_pred") != UNDETERMINED).select("doc_id.*")
 
 
