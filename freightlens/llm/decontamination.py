@@ -18,13 +18,19 @@ from freightlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# Scripts written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Benchmark shingles up to this number are sent to every task; more are joined by shuffling.
 BROADCAST_SHINGLES = 2_000_000
 
 
 def _words(text: str) -> Column:
-    """Lower-case words of letters and digits; punctuation and line ends don't matter."""
-    return F.array_remove(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case words of letters and digits; punctuation and line ends don't matter.
+
+    In scripts without spaces each character is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.col(text).cast("string")), f"([{UNSPACED}])", " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
 def _shingles(texts: DataFrame, key: str) -> DataFrame:
