@@ -17,8 +17,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,11 +41,13 @@ _LETTERS = bytes(range(65, 91))
 _PLAIN = bytes.maketrans(_LETTERS + _SEPARATORS, _LETTERS.lower() + _PIECE_END * len(_SEPARATORS))
 
 BITS = 1 << 26
-# Distinct words that a task counts or remembers before it starts afresh.
-WORDS_AT_ONCE = 400_000
-# Words of one stored block, and positions that a task counts at once.
-BLOCK_WORDS = 250_000
-POSITIONS_AT_ONCE = 4_000_000
+# Distinct words that a task counts, or frequent ones that it remembers, before it starts afresh.
+WORDS_AT_ONCE = 200_000
+# Words that a task works on at once.
+POSITIONS_AT_ONCE = 1_000_000
+# Ranges of 32-bit numbers that are added up together have two to this power.
+RANGE_BITS = 22
+SPREAD = 2654435769
 # Candidates in one trie; each further trie is one more pass over the stored words.
 TRIE_PHRASES = 1_000_000
 # A longer candidate as frequent as a phrase inside it, in percent, makes that phrase redundant.
@@ -102,7 +106,7 @@ def among(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def hashed_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """All texts as blocks of word hashes; 0 stands for the end of a piece and for rare words."""
+    """Every text as its word hashes; 0 stands for the end of a piece and for rare words."""
     known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,54 +118,109 @@ def hashed_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 self.seed = xxh64_intdigest(lang.encode(), 42)
 
             def __missing__(self, word: bytes) -> int:
-                if len(self) >= WORDS_AT_ONCE:
+                code = xxh64_intdigest(word, self.seed)
+                if not int(bits[code % BITS >> 6]) >> code % 64 & 1:
+                    return 0
+                if len(self) * len(hashes) >= WORDS_AT_ONCE:
                     self.clear()
                     self[_PIECE_END] = 0
-                code = xxh64_intdigest(word, self.seed)
-                code = self[word] = code * (int(bits[code % BITS >> 6]) >> code % 64 & 1)
+                self[word] = code
                 return code
 
         bits, hashes = known.value, {}
 
-        def block(parts: list[np.ndarray]) -> pa.RecordBatch:
-            codes = np.concatenate(parts)
-            # Of several zeros the last one stays, also at the end, where another block may follow.
-            codes = codes[(codes != 0) | np.append(codes[1:] != 0, True)]
-            return pa.RecordBatch.from_arrays([pa.array([codes.tobytes()])], ["codes"])
+        def rows(texts: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts], pa.binary())], ["codes"])
 
-        parts, size = [], 0
+        held, size = [], 0
         for lang, text in _texts(batches):
             if lang not in hashes:
                 hashes[lang] = Hashes(lang)
             words = words_of(text)
-            parts += [np.fromiter(map(hashes[lang].__getitem__, words), "uint64", len(words)), np.zeros(1, "uint64")]
-            size += len(words) + 1
-            if size > BLOCK_WORDS:
-                yield block(parts)
-                parts, size = [], 0
-        if parts:
-            yield block(parts)
+            codes = np.fromiter(chain(map(hashes[lang].__getitem__, words), [0]), "uint64", len(words) + 1)
+            # Of several zeros the last one stays, also at the end, where another text may follow.
+            held.append(codes[(codes != 0) | np.append(codes[1:] != 0, True)])
+            size += len(held[-1])
+            if size > POSITIONS_AT_ONCE:
+                yield rows(held)
+                held, size = [], 0
+        if held:
+            yield rows(held)
 
     return docs.mapInArrow(run, "codes binary")
 
 
-def _over_blocks(blocks: DataFrame, count: Callable[[np.ndarray], list[np.ndarray]], schema: str) -> DataFrame:
-    """Rows that ``count`` gives for the words of several blocks at a time."""
-    names = [part.split()[0] for part in schema.split(", ")]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The words of several texts at a time. Texts follow each other in one buffer, which is cut where a text ends."""
+    for batch in batches:
+        column = batch.column(0)
+        _, ends, codes = column.buffers()
+        ends = np.frombuffer(ends, "int32")[column.offset : column.offset + len(column) + 1]
+        cuts = np.flatnonzero(np.diff(ends // (8 * POSITIONS_AT_ONCE), append=-1))
+        for start, end in zip(np.append(0, cuts), cuts):
+            if ends[end] > ends[start]:
+                yield np.frombuffer(codes, "uint64", (ends[end] - ends[start]) // 8, ends[start])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes first, then their second ones, and so on, which compresses well."""
+    return numbers.astype("uint32").view("uint8").reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "uint8").reshape(4, -1).T.copy().view("uint32").ravel()
+
+
+def summed(hashed: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], min_count: int) -> DataFrame:
+    """``id`` and ``n`` of 32-bit numbers that ``count`` finds at least ``min_count`` times in all texts.
+
+    ``count`` gives distinct numbers and how often each occurs in some words.
+    They travel packed by range; a range has a fixed number of them, and so has what a task holds.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _chunks(batches):
+            keys, n = count(words)
+            # An odd factor deals the numbers evenly over the ranges and can be undone.
+            keys = keys.astype("uint32") * np.uint32(SPREAD)
+            order = np.argsort(keys)
+            keys, n = keys[order], n[order]
+            parts = keys >> np.uint32(RANGE_BITS)
+            cuts = np.flatnonzero(np.diff(parts.astype("int64"), prepend=-1, append=-1))
+            pieces = list(zip(cuts, cuts[1:]))
+            columns = parts[cuts[:-1]].astype("int32"), [_packed(keys[a:b]) for a, b in pieces], [_packed(n[a:b]) for a, b in pieces]
+            types = pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "keys", "n"])
+
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys.astype("int64"), prepend=-1))
+        return keys[first], np.add.reduceat(n[order].astype("int64"), first)
+
+    def frequent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = merged(held)
+        keys = keys[n >= min_count] * np.uint32(pow(SPREAD, -1, 1 << 32))
+        return pa.RecordBatch.from_arrays([pa.array(keys.astype("int64")), pa.array(n[n >= min_count])], ["id", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, size = None, [], 0
         for batch in batches:
-            for codes in batch.column(0):
-                held.append(np.frombuffer(codes.as_buffer(), "uint64"))
-                size += len(held[-1])
-                if size > POSITIONS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in count(np.concatenate(held))], names)
-                    held, size = [], 0
+            for part, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and (part != current or size > 2 << RANGE_BITS):
+                    if part != current:
+                        yield frequent(held)
+                    held = [merged(held)] if part == current else []
+                    size = len(held[0][0]) if held else 0
+                current = part
+                held.append((_unpacked(keys), _unpacked(n)))
+                size += len(held[-1][0])
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in count(np.concatenate(held))], names)
+            yield frequent(held)
 
-    return blocks.mapInArrow(run, schema)
+    packed = hashed.mapInArrow(pack, "part int, keys binary, n binary")
+    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(add, "id long, n long")
 
 
 def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -172,24 +231,39 @@ def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
 EXTENDED_ID = "(shiftleft(prefix, 7) | shiftrightunsigned(prefix, 57)) ^ word"
 
 
-def longer_by_one(blocks: DataFrame, length: int, shorter: np.ndarray | None, min_count: int) -> DataFrame:
-    """``prefix`` (id of the first words) and ``word`` of phrases of ``length`` words that may be frequent."""
-    known = blocks.sparkSession.sparkContext.broadcast(shorter)
-
-    def count(words: np.ndarray) -> list[np.ndarray]:
-        if len(words) < length:
-            return [np.empty(0, "int64")] * 3
-        ids, there = words, words != 0
-        for step in range(1, length - 1):
-            ids, there = _extended(ids[:-1], words[step:]), there[:-1] & (words[step:] != 0)
-        if known.value is not None:
-            there &= among(known.value, ids)
-        at = np.flatnonzero(there[:-1] & there[1:])
-        prefix, word = ids[at], words[at + length - 1]
-        _, first, n = np.unique(_extended(prefix, word), return_index=True, return_counts=True)
-        return [prefix[first].view("int64"), word[first].view("int64"), n]
-
-    found = _over_blocks(blocks, count, "prefix long, word long, n long")
+def _longer(words: np.ndarray, length: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id of the first words, last word, short number) wherever ``length`` words stand whose shorter phrases are frequent."""
+    if len(words) < length:
+        return words[:0], words[:0], words[:0]
+    ids, there = words, words != 0
+    for step in range(1, length - 1):
+        ids, there = _extended(ids[:-1], words[step:]), there[:-1] & (words[step:] != 0)
+    if shorter is not None:
+        there &= among(shorter, ids)
+    at = np.flatnonzero(there[:-1] & there[1:])
+    prefix, word = ids[at], words[at + length - 1]
+    return prefix, word, _extended(prefix, word) >> np.uint64(32)
+
+
+def longer_by_one(hashed: DataFrame, length: int, shorter: np.ndarray | None, min_count: int) -> DataFrame:
+    """``prefix`` (id of the first words) and ``word`` of phrases of ``length`` words that may be frequent.
+
+    Most phrases are rare.  They are first counted under a 32-bit number, and
+    only those whose number is frequent are sent with their words.
+    """
+    known = hashed.sparkSession.sparkContext.broadcast(shorter)
+    numbers = summed(hashed, lambda words: np.unique(_longer(words, length, known.value)[2], return_counts=True), min_count)
+    frequent = hashed.sparkSession.sparkContext.broadcast(bitmap(numbers))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _chunks(batches):
+            prefix, word, number = _longer(words, length, known.value)
+            at = np.flatnonzero(among(frequent.value, number))
+            _, first, n = np.unique(_extended(prefix[at], word[at]), return_index=True, return_counts=True)
+            columns = prefix[at[first]].view("int64"), word[at[first]].view("int64"), n
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "word", "n"])
+
+    found = hashed.mapInArrow(run, "prefix long, word long, n long")
     return found.groupBy("prefix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
 
@@ -268,31 +342,32 @@ class Trie:
         used[base + words - low] = True
 
 
-def counted(blocks: DataFrame, candidates: DataFrame) -> DataFrame:
+def counted(hashed: DataFrame, candidates: DataFrame) -> DataFrame:
     """``id`` and exact ``n`` of the candidates, which fit into one trie."""
     rows = candidates.select("id", "codes").toPandas()
     lengths = rows["codes"].map(len)
     tables = [rows[lengths == size] for size in range(2, MAX_WORDS + 1)]
     phrases = [np.array(t["codes"].tolist(), "int64").view("uint64").reshape(len(t), size) for size, t in enumerate(tables, 2)]
     trie = Trie(phrases)
-    ids = np.zeros(len(trie.base), "int64")
-    for table, words in zip(tables, phrases):
-        ids[trie.ends(trie.numbered(words))] = table["id"].to_numpy("int64")
-    shared = blocks.sparkSession.sparkContext.broadcast((trie, ids))
+    ends = [trie.ends(trie.numbered(words)) for words in phrases]
+    states = pd.DataFrame({"state": np.concatenate(ends), "id": np.concatenate([t["id"].to_numpy("int64") for t in tables])})
+    session = hashed.sparkSession
+    shared = session.sparkContext.broadcast(trie)
 
-    def count(words: np.ndarray) -> list[np.ndarray]:
-        trie, ids = shared.value
+    def count(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        trie = shared.value
         numbers = trie.numbered(np.append(words, np.zeros(MAX_WORDS, "uint64")))
         at = np.flatnonzero(numbers)
-        states, n = numbers[at], np.zeros(len(ids), "int64")
+        states, n = numbers[at], np.zeros(len(trie.base), "int64")
         for depth in range(1, MAX_WORDS):
             states = trie.step(states, numbers[at + depth])
             at, states = at[states > 0], states[states > 0]
             n += np.bincount(states, minlength=len(n))
         seen = np.flatnonzero(n)
-        return [ids[seen], n[seen]]
+        return seen, n[seen]
 
-    return _over_blocks(blocks, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    sums = summed(hashed, count, 1).withColumnRenamed("id", "state")
+    return sums.join(session.createDataFrame(states, "state long, id long"), "state").select("id", "n")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -306,12 +381,12 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataF
     counts = stored(word_counts(texts, min_count), "words")
     words = counts.where("word IS NOT NULL").select("lang", "word", F.xxhash64("lang", "word").alias("id"), "n")
     totals = counts.where("word IS NULL").select("lang", "n")
-    blocks = stored(hashed_words(texts, bitmap(words)), "word-hashes")
+    hashed = stored(hashed_words(texts, bitmap(words)), "word-hashes")
     found = words.select("lang", "id", F.array("word").alias("words"), F.array("id").alias("codes"))
     shorter, levels = None, []
     next_word = words.select(F.col("id").alias("word"), F.col("word").alias("text"))
     for length in range(2, MAX_WORDS + 1):
-        more = longer_by_one(blocks, length, shorter, min_count)
+        more = longer_by_one(hashed, length, shorter, min_count)
         found = more.join(found.withColumnRenamed("id", "prefix"), "prefix").join(next_word, "word").select(
             "lang",
             F.expr(EXTENDED_ID).alias("id"),
@@ -326,7 +401,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataF
     candidates = reduce(DataFrame.union, levels)
     tries = -(-candidates.count() // TRIE_PHRASES)
     shard = F.pmod(F.col("codes")[0], F.lit(max(tries, 1)))
-    sums = [stored(counted(blocks, candidates.where(shard == i)), "phrase-counts") for i in range(tries)]
+    sums = [stored(counted(hashed, candidates.where(shard == i)), "phrase-counts") for i in range(tries)]
     single = words.select("lang", F.array("word").alias("words"), "n")
     if not sums:
         return single, totals

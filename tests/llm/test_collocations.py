@@ -54,8 +54,8 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, rows, trie):
     assert got == expected(rows, 5, 25)
 
 
-def test_small_blocks_and_small_memory_change_nothing(spark, monkeypatch, rows):
-    for name in ("WORDS_AT_ONCE", "BLOCK_WORDS", "POSITIONS_AT_ONCE"):
+def test_small_memory_change_nothing(spark, monkeypatch, rows):
+    for name in ("WORDS_AT_ONCE", "POSITIONS_AT_ONCE"):
         monkeypatch.setattr(collocations, name, 30)
     docs = spark.createDataFrame([(i, t, lang, "x", 1, "y") for i, (t, lang) in enumerate(rows[:160])], SCHEMA)
     assert sorted(map(tuple, collocations.collocations(docs, 5, 25).collect())) == expected(rows[:160], 5, 25)
