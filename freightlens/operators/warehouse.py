@@ -21,6 +21,8 @@ CARRIER_DIM = "carrier_dim"
 VEHICLE_DIM = "vehicle_dim"
 PORT_DIM = "port_dim"
 LOADED_FILES = "loaded_files"
+# What a file adds to each table, as its load reports it.
+ADDED_BY_FILE = {TRIP_FACT: "trips_added", CARRIER_DIM: "carriers_added", VEHICLE_DIM: "vessels_added", PORT_DIM: "ports_added"}
 
 TRIP_KEY = ["source_file", "file_row"]
 CARRIER_KEY = ["crr_scac_cd", "crr_name"]
@@ -133,9 +135,29 @@ def load_ready_files(
     first file that brings it.  Facts, dimensions and the list of loaded files
     are committed together, so a file is in all of them or in none, and a
     later run takes only files that are not on that list.  Returns for each
-    file its rows, whether it is ready, and what it added in this run.
+    file its rows, whether it is ready, and what it added in this load; a load
+    id that is already committed changes nothing.
     """
     files = file_accuracy(staging).select("source_file", "rows", "ready")
+    if not store.is_committed(spark, root, load_id, [LOADED_FILES, *ADDED_BY_FILE]):
+        _write_ready_files(spark, staging, files, carrier_registry, vessel_registry, port_list, root, load_id)
+    for table, name in ADDED_BY_FILE.items():
+        added = store.read_load(spark, root, table, load_id).groupBy("source_file").agg(F.count("*").alias(name))
+        files = files.join(added, "source_file", "left")
+    return files.na.fill(0, list(ADDED_BY_FILE.values()))
+
+
+def _write_ready_files(
+    spark: SparkSession,
+    staging: DataFrame,
+    files: DataFrame,
+    carrier_registry: DataFrame,
+    vessel_registry: DataFrame,
+    port_list: DataFrame,
+    root: str,
+    load_id: str,
+) -> None:
+    """Write and commit the facts, the dimensions and the list of files of one load."""
     fresh = store.new_rows(spark, files.where("ready").select("source_file"), root, LOADED_FILES, ["source_file"])
     fresh = store.write_load(spark, fresh, root, LOADED_FILES, load_id).drop("load_id")
     lines = staging.join(fresh, "source_file", "left_semi")
@@ -149,17 +171,14 @@ def load_ready_files(
     vessels = known(vessel_registry, "vehicle_number", VEHICLE_DIM, "vehicle_number")
     ports = known(port_list, "port_code", PORT_DIM, "code")
     targets = {
-        TRIP_FACT: ("trips_added", trip_fact(lines)),
-        CARRIER_DIM: ("carriers_added", _first_bringers(new_carriers(lines, carriers, per), "crr_scac_cd")),
-        VEHICLE_DIM: ("vessels_added", _first_bringers(new_vessels(lines, vessels, per), "vehicle_number")),
-        PORT_DIM: ("ports_added", _first_bringers(new_ports(lines, ports, per), "code")),
+        TRIP_FACT: trip_fact(lines),
+        CARRIER_DIM: _first_bringers(new_carriers(lines, carriers, per), "crr_scac_cd"),
+        VEHICLE_DIM: _first_bringers(new_vessels(lines, vessels, per), "vehicle_number"),
+        PORT_DIM: _first_bringers(new_ports(lines, ports, per), "code"),
     }
-    report = files
-    for table, (name, rows) in targets.items():
-        written = store.write_load(spark, rows, root, table, load_id)
-        report = report.join(written.groupBy("source_file").agg(F.count("*").alias(name)), "source_file", "left")
+    for table, rows in targets.items():
+        store.write_load(spark, rows, root, table, load_id)
     store.commit_load(spark, root, load_id, [LOADED_FILES, *targets])
-    return report.na.fill(0, [name for name, _ in targets.values()])
 
 
 def load_counts(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:

@@ -118,15 +118,17 @@ def ingest_files(
     """Gate and load extract files into the staging table at ``root``.
 
     Returns the staging rows, rejects and gate report of this load.  Files
-    already in the load log are skipped; a committed load id loads nothing.
+    already in the load log are skipped.  A load id that is already committed,
+    as when a stream repeats a batch, loads nothing and returns what it loaded.
     """
+    written = {"staging": STAGING_TABLE, "rejects": REJECT_TABLE, "files": FILE_LOG}
+    if store.is_committed(spark, root, load_id, list(written.values())):
+        return {name: store.read_load(spark, root, table, load_id) for name, table in written.items()}
     lines = read_lines(spark, paths)
     done = store.committed(spark, root, FILE_LOG)
     if done is not None:
         # The log grows with every file ever loaded, so the join strategy is left to adaptive execution.
         lines = lines.join(done.select("source_file").distinct(), "source_file", "left_anti")
-    if store.is_committed(spark, root, load_id, [STAGING_TABLE]):
-        lines = lines.limit(0)
     parsed = parse_lines(lines).persist()
     gate = gate_files(parsed, threshold)
     ready = gate.where("ready").select("source_file")

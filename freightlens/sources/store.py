@@ -88,6 +88,11 @@ def write_load(spark: SparkSession, df: DataFrame, root: str, table: str, load_i
     return spark.read.parquet(path)
 
 
+def read_load(spark: SparkSession, root: str, table: str, load_id: str) -> DataFrame:
+    """The rows that one load wrote to a table."""
+    return spark.read.parquet(f"{table_folder(root, table)}/load_id={load_id}")
+
+
 def commit_load(spark: SparkSession, root: str, load_id: str, tables: list[str]) -> None:
     """Make a load visible: append its id to the commit log (the last write of a load)."""
     row = [(load_id, tables, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from freightlens.operators import incremental, ordering
 from freightlens.plans import scoring as scoring_plans
 from freightlens.plans import warehouse as warehouse_plans
 from freightlens.sources import ingest, store, tables
-from freightlens.streaming.scoring_stream import start_scoring_stream
+from freightlens.streaming import scoring_stream
 from freightlens.streaming.staging_stream import start_staging_stream
 
 HEADER = ",".join(name for name, _ in ingest.EXTRACT_COLUMNS)
@@ -98,34 +97,41 @@ def test_incremental_run_is_idempotent_and_guarded(spark, sf001, scratch):
     assert s.processed == s.inserted + s.skipped + s.failed
 
 
-def test_scoring_stream_restart_equals_batch(spark, sf001, scratch):
+def test_scoring_stream_restart_equals_batch(spark, sf001, scratch, monkeypatch):
+    """Batches of 500 in order of departure; a crash between commit and checkpoint and lines staged later lose or repeat nothing."""
     from freightlens.operators.uploads import labelled_trips
     from freightlens.plans.models import quick_eta_model
 
-    folder, landing = f"{scratch}/staging", f"{scratch}/landing"
-    # Staging split into three files so the stream sees three micro-batches.
-    tables.staging(spark, sf001).withColumn("_part", F.pmod(F.col("file_row"), F.lit(3))).write.partitionBy("_part").parquet(f"{scratch}/split")
-    os.makedirs(folder)
-    os.makedirs(landing)
-    for i, part in enumerate(sorted(os.listdir(f"{scratch}/split"))):
-        if part.startswith("_part="):
-            for j, f in enumerate(sorted(p for p in os.listdir(f"{scratch}/split/{part}") if p.endswith(".parquet"))):
-                shutil.copy(f"{scratch}/split/{part}/{f}", f"{landing}/part{i}_{j}.parquet")
-    files = sorted(os.listdir(landing))
-    shutil.copy(f"{landing}/{files[0]}", folder)
-    preds = tables.predictions(spark, sf001)
-    snaps = tables.lane_snapshots(spark, sf001)
-    model = quick_eta_model(spark, labelled_trips(tables.uploads(spark, sf001)), f"{scratch}/model")
+    # The staging table is a folder of part files, and a third of it comes later.
+    tables.staging(spark, sf001).repartition(3).write.parquet(f"{scratch}/staging")
+    staging, preds, snaps = spark.read.parquet(f"{scratch}/staging"), tables.predictions(spark, sf001), tables.lane_snapshots(spark, sf001)
+    index, model = quick_eta_model(spark, labelled_trips(tables.uploads(spark, sf001)), f"{scratch}/model")
     root, checkpoint = f"{scratch}/wh", f"{scratch}/checkpoint"
-    start_scoring_stream(spark, folder, preds, snaps, model, root, checkpoint).awaitTermination()
-    for f in files[1:]:
-        shutil.copy(f"{landing}/{f}", folder)
-    start_scoring_stream(spark, folder, preds, snaps, model, root, checkpoint).awaitTermination()
-    start_scoring_stream(spark, folder, preds, snaps, model, root, checkpoint).awaitTermination()
-    got = store.committed(spark, root, "predictions").select(*incremental.BUSINESS_KEY)
+    scoring_stream.enqueue(spark, staging.where("file_row % 3 > 0"), snaps, index, root, "first")
+    commit, crashes = store.commit_load, [True]
+
+    def committed_then_lost(*args):
+        commit(*args)
+        if crashes:
+            crashes.clear()
+            raise RuntimeError("lost after the commit")
+
+    monkeypatch.setattr(store, "commit_load", committed_then_lost)
+    with pytest.raises(Exception, match="lost after the commit"):
+        scoring_stream.score_all_queued(spark, preds, model, root, checkpoint)
+    scoring_stream.score_all_queued(spark, preds, model, root, checkpoint)
+    scoring_stream.enqueue(spark, staging, snaps, index, root, "second")
+    scoring_stream.score_all_queued(spark, preds, model, root, checkpoint)
+    queue, done = store.committed(spark, root, "scoring_queue"), store.committed(spark, root, "predictions")
+    assert queue.agg(F.max("position"), F.count("*"), F.count_distinct("source_file", "file_row")).distinct().count() == 1
+    assert queue.count() == staging.select("source_file", "file_row").distinct().count()
+    places = done.join(queue.select("source_file", "file_row", "position"), ["source_file", "file_row"])
+    assert places.where("position > last_position OR position <= last_position - 500").count() == 0
+    got = done.select(*incremental.BUSINESS_KEY)
     want = scoring_plans.new_prediction_keys(spark, sf001).select(*incremental.BUSINESS_KEY)
     assert got.count() == want.count() == got.distinct().count()
     assert got.exceptAll(want).count() == 0
+    assert store.committed(spark, root, "dead_letters").count() == scoring_plans.dead_letter_split(spark, sf001).count()
 
 
 @pytest.mark.parametrize("parts", [1, 7])
@@ -186,6 +192,17 @@ def test_a_second_run_loads_no_file_twice(spark, sf001, scratch):
     added = ["trips_added", "carriers_added", "vessels_added", "ports_added"]
     assert len(first) == len(again) and sum(r.trips_added for r in first)
     assert all(r[name] == 0 for r in again for name in added)
+    repeated = load_files(spark, sf001, scratch, "a").collect()
+    assert sorted(repeated) == sorted(first)
+    assert store.committed(spark, scratch, "trip_fact").count() == sum(r.trips_added for r in first)
+
+
+def test_repeating_a_committed_file_load_keeps_its_rows(spark, scratch):
+    write_csv(f"{scratch}/drop", "a.csv", [GOOD] * 4)
+    for _ in range(2):
+        out = ingest.ingest_files(spark, f"{scratch}/drop", f"{scratch}/wh", f"{scratch}/archive", "load-1")
+        assert out["staging"].count() == 4 and out["files"].count() == 1
+    assert store.committed(spark, f"{scratch}/wh", ingest.STAGING_TABLE).count() == 4
 
 
 def test_learning_trains_on_growth_and_keeps_the_better_model(spark, sf001, scratch, monkeypatch):
