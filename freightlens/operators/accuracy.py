@@ -38,8 +38,11 @@ def with_actuals(predictions: DataFrame, arrivals: DataFrame) -> DataFrame:
     for statistics.  The rounded report columns are computed from exact
     decimals (``*_dec``), so a value exactly halfway rounds away from zero.
     """
-    reports = latest_reports(arrivals)
-    joined = predictions.join(reports, "prediction_id", "left")
+    return measured(predictions.join(latest_reports(arrivals), "prediction_id", "left"))
+
+
+def measured(joined: DataFrame) -> DataFrame:
+    """The columns that :func:`with_actuals` adds, for predictions that carry their ``actual_arrival``."""
     a = hours_between(midnight(F.col("departure_date")), F.col("actual_arrival"))
     p = F.col("predicted_hours").cast("double")
     # greatest() skips NULLs, so rows whose deviation is unknown are kept NULL explicitly.

@@ -181,6 +181,25 @@ def _write_ready_files(
     store.commit_load(spark, root, load_id, [LOADED_FILES, *targets])
 
 
+def codes_with_trips(spark: SparkSession, carrier_registry: DataFrame, vessel_registry: DataFrame, port_list: DataFrame, root: str) -> DataFrame:
+    """Every code of the three dimensions of the warehouse at ``root``, whether a load added it, and its trips."""
+    fact = store.committed(spark, root, TRIP_FACT)
+    ports = F.array_distinct(F.array("pol", "pod"))
+    sides = [
+        ("carrier", carrier_registry.select("crr_scac_cd"), store.committed(spark, root, CARRIER_DIM).select("crr_scac_cd"), fact.select("carrier_scac_code")),
+        ("vessel", vessel_registry.select("vehicle_number"), store.committed(spark, root, VEHICLE_DIM).select("vehicle_number"), fact.select("vessel_imo")),
+        ("port", port_list.select("port_code"), store.committed(spark, root, PORT_DIM).select("code"), fact.select(F.explode(ports))),
+    ]
+    found = None
+    for name, known, added, trips in sides:
+        rows = known.toDF("code").select("code", F.lit(False).alias("added"), F.lit(0).alias("trips"))
+        rows = rows.union(added.toDF("code").select("code", F.lit(True), F.lit(0))).union(trips.toDF("code").select("code", F.lit(False), F.lit(1)))
+        counted = rows.where("code IS NOT NULL").groupBy("code").agg(F.max("added").alias("added"), F.sum("trips").alias("trips"))
+        counted = counted.select(F.lit(name).alias("dimension"), F.col("code").cast("string").alias("code"), "added", "trips")
+        found = counted if found is None else found.union(counted)
+    return found
+
+
 def load_counts(spark: SparkSession, added: dict[str, DataFrame]) -> DataFrame:
     """One row per target table with the number of rows the load added."""
     frames = [df.select(F.lit(name).alias("target_table"), F.count(F.lit(1)).alias("rows_added")) for name, df in added.items()]

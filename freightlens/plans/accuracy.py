@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators import accuracy, ordering, scoring
+from freightlens.operators import arrival_history as history
 from freightlens.plans import predictions as predictions_plans
 from freightlens.session import run_folder
 from freightlens.sources import tables
+from freightlens.sources.parts import read_parts
+from freightlens.streaming.arrival_stream import start_arrival_stream
 
 
 def _actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +132,15 @@ def latest_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("rank")
 
 
+def arrival_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the arrival reported for each prediction, after a stream has written the reports back to the predictions."""
+    root = run_folder(spark, "arrivals")
+    history.create_table(spark, tables.predictions(spark, data_dir), root)
+    reports = tables.stream_table(spark, data_dir, tables.ARRIVALS)
+    start_arrival_stream(spark, reports, root, f"{root}/_checkpoint").awaitTermination()
+    return history.arrival_versions(read_parts(spark, root, history.TABLE))
+
+
 # DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 _COMPLETED_CTE = """
 WITH ranked AS (
@@ -305,3 +317,22 @@ SELECT mode_of_transport, count(*) AS pairs, avg(model) / 3600000000.0 AS model_
        100.0 * count(*) FILTER (WHERE model < carrier) / count(*) AS model_nearer_pct
 FROM e WHERE model IS NOT NULL AND carrier IS NOT NULL GROUP BY 1
 """
+
+ARRIVAL_HISTORY_SQL = """
+WITH r AS (
+  SELECT prediction_id, reported_at, max(actual_arrival) AS ata FROM arrival_updates
+  WHERE actual_arrival IS NOT NULL AND prediction_id IN (SELECT prediction_id FROM prediction_results) GROUP BY ALL
+), opened AS (
+  SELECT * FROM r QUALIFY lag(ata) OVER (PARTITION BY prediction_id ORDER BY reported_at) IS DISTINCT FROM ata
+), v AS (
+  SELECT prediction_id, row_number() OVER w AS version, ata, reported_at AS valid_from, lead(reported_at) OVER w AS valid_to
+  FROM opened WINDOW w AS (PARTITION BY prediction_id ORDER BY reported_at)
+), h AS (
+  SELECT v.*, date_diff('microsecond', CAST(departure_date AS TIMESTAMP), ata) / 3600000000.0 AS a, CAST(predicted_hours AS DOUBLE) AS p
+  FROM v JOIN prediction_results USING (prediction_id)
+)
+SELECT prediction_id, CAST(version AS INTEGER) AS version, ata AS ata_datetime, valid_from, valid_to,
+       CAST(round(a - p, 2) AS DECIMAL(10,2)) AS variance_hours,
+       CAST(round(greatest(0, CASE WHEN p <> 0 THEN 100 - abs((a - p) / p * 100) END), 2) * CASE WHEN p <> 0 AND a IS NOT NULL THEN 1 END AS DECIMAL(5,2)) AS accuracy_pct
+FROM h
+"""

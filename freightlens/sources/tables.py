@@ -30,6 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A table as a stream of its Parquet files, whether it is one file or a folder of part files."""
+    schema = read_table(spark, data_dir, name).schema
+    # A stream takes a single file only by a pattern.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{table_path(data_dir, name)}*")
+
+
 def staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGING)
 
