@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import models, scorecards, uploads
+from freightlens.operators import encodings, models, scorecards, uploads
 from freightlens.plans.lanes import history_frame
 from freightlens.plans.uploads import TRAINING_SET, append_labels
 from freightlens.session import run_folder
@@ -238,6 +238,36 @@ def risk_eta_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_with_risk(spark, tables.staging(spark, data_dir), tables.lane_snapshots(spark, data_dir), run_folder(spark, "models"))
 
 
+def encode_targets(spark: SparkSession, upload_rows: DataFrame, folder: str) -> DataFrame:
+    """Labelled trips with their routes and carriers encoded by earlier transit times.
+
+    Saves the encodings over all trips as lookups for scoring, and logs the
+    held-out error of the arrival-time model without and with the encodings.
+    """
+    trips = append_labels(spark, upload_rows, folder, uuid.uuid4().hex).select(*uploads.CONTENT)
+    encodings.with_target_encodings(trips).write.parquet(f"{folder}/encoded_trips")
+    encoded = spark.read.parquet(f"{folder}/encoded_trips")
+    for name, keys in (("route", encodings.ROUTE), ("carrier", encodings.CARRIER)):
+        encodings.encoding_lookup(trips, keys).write.parquet(f"{folder}/{name}_encodings")
+    data = training_frame(encoded, fit_index(spark, trips, folder)).withColumn("_train", models.split_flag())
+    data = models.sized_for_training(data).persist()
+    train, test = data.where("_train"), data.where("NOT _train")
+    if not train.isEmpty() and not test.isEmpty():
+        for name, more in (("without_encodings", []), ("with_encodings", encodings.ENCODINGS)):
+            model = models.fit_regressor(train, models.regressors()["random_forest"], [*models.ETA_INPUTS, *more])
+            report = models.regression_metrics(models.predict_hours(model, test))
+            stamp = F.lit(_now()).cast("timestamp_ntz").alias("training_time")
+            log = report.select(stamp, F.lit(ETA_LOG_PREFIX + name).alias("model_name"), "accuracy_pct", "mae", "r2", "sample_size")
+            log.write.mode("append").parquet(f"{folder}/{ACCURACY_LOG}")
+    data.unpersist()
+    return encoded
+
+
+def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes and carriers of all labelled trips, encoded by the transit times of earlier trips."""
+    return encode_targets(spark, tables.uploads(spark, data_dir), run_folder(spark, "encodings"))
+
+
 def _risk_frame(labels: DataFrame, index: DataFrame) -> DataFrame:
     return models.eta_frame(labels, index, "pol_code", "pod_code", "mode_of_transport", "carrier", "trip_atd")
 
@@ -379,3 +409,24 @@ SELECT model_name, sample_size AS last_sample_size, accuracy_pct AS last_accurac
        cur.n > sample_size AS retrain
 FROM last, cur
 """
+
+TARGET_ENCODINGS_SQL = """
+WITH t AS (
+  SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours FROM upload_rows
+  WHERE actual_duration_hours > 0
+), numbered AS (
+  SELECT coalesce(trip_id, 'UPLOAD_' || (row_number() OVER (PARTITION BY trip_id IS NULL ORDER BY pol_code NULLS FIRST, pod_code NULLS FIRST,
+           mode_of_transport NULLS FIRST, carrier NULLS FIRST, trip_atd NULLS FIRST, actual_duration_hours NULLS FIRST) - 1)) AS trip_id,
+         pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours, ln(1 + actual_duration_hours) AS y,
+         coalesce(trip_atd, DATE '9999-12-31') AS d FROM t
+), s AS (
+  SELECT *, coalesce(sum(y) OVER (ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+                     / count(*) OVER (ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS g,
+         coalesce(sum(y) OVER r, 0) AS ry, count(*) OVER r AS rn, coalesce(sum(y) OVER c, 0) AS cy, count(*) OVER c AS cn
+  FROM numbered
+  WINDOW r AS (PARTITION BY pol_code, pod_code, mode_of_transport ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+         c AS (PARTITION BY carrier ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours,
+       (ry + 10 * g) / (rn + 10) AS route_target_enc, (cy + 10 * g) / (cn + 10) AS carrier_target_enc FROM s
+"""

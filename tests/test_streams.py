@@ -89,3 +89,17 @@ def test_warehouse_stream_repeats_nothing_and_archives_files(spark, sf001, scrat
     assert store.committed(spark, root, warehouse.TRIP_FACT).count() == rows
     archived = digests(f"{scratch}/archive")
     assert sent.items() <= archived.items() and not sent.keys() & digests(drop).keys()
+
+
+def test_encodings_never_see_a_trip_itself_or_later_ones(spark, sf001):
+    from freightlens.operators.encodings import ENCODINGS, with_target_encodings
+    from freightlens.operators.uploads import labelled_trips
+
+    trips = labelled_trips(tables.uploads(spark, sf001)).where("trip_id IS NOT NULL")
+    day = trips.where("trip_atd IS NOT NULL").agg(F.median(F.unix_date("trip_atd")).cast("int")).first()[0]
+    late = F.unix_date("trip_atd") >= day
+    changed = trips.withColumn("actual_duration_hours", F.when(late, F.col("actual_duration_hours") * 9).otherwise(F.col("actual_duration_hours")))
+    seen = F.unix_date("trip_atd") <= day
+    rows = ["trip_id", "trip_atd", *(F.round(c, 9) for c in ENCODINGS)]
+    before, after = (with_target_encodings(t).where(seen).select(*rows) for t in (trips, changed))
+    assert before.count() and before.exceptAll(after).count() == 0
