@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.operators import ordering, scorecards, uploads
+from freightlens.operators import baselines, ordering, scorecards, uploads
 from freightlens.session import run_folder
 from freightlens.sources import store, tables
 
@@ -46,8 +46,11 @@ def append_labels(spark: SparkSession, upload_rows: DataFrame, root: str, load_i
 
     Rows are compared on their uploaded content (the trip id as uploaded), so
     re-uploading a file adds nothing; missing trip ids continue the
-    'UPLOAD_<n>' numbering of the stored set.
+    'UPLOAD_<n>' numbering of the stored set.  A load id that is already
+    committed adds nothing; its rows are returned as they are stored.
     """
+    if store.is_committed(spark, root, load_id, [TRAINING_SET]):
+        return store.read_load(spark, root, TRAINING_SET, load_id)
     rows = uploads.labelled_trips(upload_rows).withColumn("source_trip_id", F.col("trip_id"))
     fresh = store.new_rows(spark, rows, root, TRAINING_SET, SOURCE_CONTENT)
     existing = store.committed(spark, root, TRAINING_SET)
@@ -67,6 +70,26 @@ def labelled_upload_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(*uploads.CONTENT)
 
 
+BASELINES = "route_baselines"
+
+
+def add_to_baselines(spark: SparkSession, upload_rows: DataFrame, root: str, load_id: str) -> None:
+    """Append labelled rows to the training set at ``root`` and the statistics of the new ones to the route baselines."""
+    added = append_labels(spark, upload_rows, root, load_id)
+    if not store.is_committed(spark, root, load_id, [BASELINES]):
+        store.write_load(spark, baselines.monthly_statistics(added), root, BASELINES, load_id)
+        store.commit_load(spark, root, load_id, [BASELINES])
+
+
+def route_baseline_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal transit time per route at every month's end; trips from 2025 on join the statistics of the earlier ones."""
+    rows, root = tables.uploads(spark, data_dir), run_folder(spark, "baselines")
+    recent = F.col("trip_atd") >= F.lit(scorecards.SPLIT_DATE).cast("date")
+    add_to_baselines(spark, rows.where(~recent), root, "stored")
+    add_to_baselines(spark, rows.where(recent), root, "recent")
+    return baselines.baseline_history(store.committed(spark, root, BASELINES))
+
+
 def mode_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average transit hours per mode, persisted as the mode-average lookup."""
     avg = uploads.mode_average(labelled(spark, data_dir))
@@ -311,3 +334,19 @@ SELECT carrier, pol_code, pod_code, strftime(trip_atd, '%Y-%m') AS month, count(
        round(avg(actual_duration_hours - baseline), 1) AS avg_delay_hours
 FROM t WHERE carrier IS NOT NULL AND trip_atd IS NOT NULL GROUP BY ALL
 """
+
+ROUTE_BASELINE_HISTORY_SQL = """
+WITH t AS (
+  SELECT DISTINCT trip_id, pol_code, pod_code, mode_of_transport, carrier, trip_atd, actual_duration_hours FROM upload_rows
+  WHERE actual_duration_hours > 0 AND trip_atd IS NOT NULL
+), c AS (
+  SELECT upper(regexp_replace(pol_code, '^\\s+|\\s+$', '', 'g')) AS pol_code, upper(regexp_replace(pod_code, '^\\s+|\\s+$', '', 'g')) AS pod_code,
+         upper(regexp_replace(mode_of_transport, '^\\s+|\\s+$', '', 'g')) AS mode_of_transport,
+         CAST(date_trunc('month', trip_atd) AS DATE) AS month, actual_duration_hours AS h FROM t
+), m AS (
+  SELECT DISTINCT pol_code, pod_code, mode_of_transport, month FROM c WHERE pol_code <> '' AND pod_code <> '' AND mode_of_transport <> ''
+)
+SELECT pol_code, pod_code, mode_of_transport, m.month, count(*) FILTER (c.month = m.month) AS new_trips, count(*) AS known_trips,
+       avg(h) AS mean_hours, list_sort(list(h))[(count(*) * 50 + 99) // 100] AS p50_hours, list_sort(list(h))[(count(*) * 90 + 99) // 100] AS p90_hours
+FROM m JOIN c USING (pol_code, pod_code, mode_of_transport) WHERE c.month <= m.month GROUP BY ALL
+"""
