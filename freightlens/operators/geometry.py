@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.functions.codes import clean_code
 from freightlens.functions.geo import central_angle, co2_kg, display_units, haversine_km, implied_speed_kmh
-from freightlens.functions.timecols import departure, hours_between
+from freightlens.functions.timecols import departure, hours_between, micros_between, midnight
 from freightlens.operators.routing import HUB_PORTS
+from freightlens.operators.trips import LINE_KEY, distinct_lines
 
 PATH_POINTS = 100
 # Position (lat, lon) of hubs that the port list may lack.
@@ -75,11 +77,8 @@ def _with_known_ends(routes: DataFrame, ports: DataFrame) -> DataFrame:
     return g.where(~((F.col("o_lat") == 0) & (F.col("o_lon") == 0)) & ~((F.col("d_lat") == 0) & (F.col("d_lon") == 0)))
 
 
-def _path_points(g: DataFrame, keys: list[str], points: int) -> DataFrame:
-    """``points + 1`` interpolated points along the great circle between the two ends of each row."""
-    g = g.withColumn("_d", central_angle(F.col("o_lat"), F.col("o_lon"), F.col("d_lat"), F.col("d_lon")))
-    g = g.select("*", F.explode(F.sequence(F.lit(0), F.lit(points))).alias("point"))
-    f = F.col("point") / F.lit(float(points))
+def _on_great_circle(f: F.Column) -> list[F.Column]:
+    """``lat`` and ``lon`` at the share ``f`` of the way from (o_lat, o_lon) to (d_lat, d_lon); ``_d`` is the angle between them."""
     d = F.col("_d")
     la1, lo1 = F.radians("o_lat"), F.radians("o_lon")
     la2, lo2 = F.radians("d_lat"), F.radians("d_lon")
@@ -91,12 +90,43 @@ def _path_points(g: DataFrame, keys: list[str], points: int) -> DataFrame:
     lat = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
     lon = F.degrees(F.atan2(y, x))
     same = d == 0
-    return g.select(
-        *keys,
-        F.col("point").cast("int"),
-        F.when(same, F.col("o_lat")).otherwise(lat).alias("lat"),
-        F.when(same, F.col("o_lon")).otherwise(lon).alias("lon"),
-    )
+    return [F.when(same, F.col("o_lat")).otherwise(lat).alias("lat"), F.when(same, F.col("o_lon")).otherwise(lon).alias("lon")]
+
+
+def _with_angle(g: DataFrame) -> DataFrame:
+    return g.withColumn("_d", central_angle(F.col("o_lat"), F.col("o_lon"), F.col("d_lat"), F.col("d_lon")))
+
+
+def _path_points(g: DataFrame, keys: list[str], points: int) -> DataFrame:
+    """``points + 1`` interpolated points along the great circle between the two ends of each row."""
+    g = _with_angle(g).select("*", F.explode(F.sequence(F.lit(0), F.lit(points))).alias("point"))
+    return g.select(*keys, F.col("point").cast("int"), *_on_great_circle(F.col("point") / F.lit(float(points))))
+
+
+CELL_DEGREES = 5
+
+
+def traffic_density(staging: DataFrame, ports: DataFrame) -> DataFrame:
+    """Positions at noon of shipments under way, counted per month and cell of CELL_DEGREES.
+
+    Codes are compared without case and surrounding white space; shipments with
+    an unknown end are left out.  Days are first summed per shipment and cell,
+    which spreads evenly however busy a cell is.
+    """
+    times = ["port_of_dep_act_dt", "port_of_dep_est_dt", "port_of_arrvl_act_dt", "port_of_arrvl_est_dt"]
+    trips = distinct_lines(staging, ["port_of_dep", "port_of_arr", *times]).select(
+        *LINE_KEY, clean_code(F.col("port_of_dep")).alias("pol_code"), clean_code(F.col("port_of_arr")).alias("pod_code"),
+        departure(F.col(times[0]), F.col(times[1])).alias("left"), departure(F.col(times[2]), F.col(times[3])).alias("arrived"),
+    ).where("arrived > left")
+    day, noon = F.expr("INTERVAL 1 DAY"), midnight(F.to_date("left")) + F.expr("INTERVAL 12 HOURS")
+    trips = trips.withColumn("first", F.when(noon < F.col("left"), noon + day).otherwise(noon)).where("first <= arrived")
+
+    noons = _with_angle(_with_known_ends(trips, ports)).select("*", F.explode(F.sequence("first", "arrived", day)).alias("at"))
+    way = micros_between(F.col("left"), F.col("at")) / micros_between(F.col("left"), F.col("arrived"))
+    points = noons.select(*LINE_KEY, F.trunc(F.to_date("at"), "month").alias("month"), *_on_great_circle(way))
+    cells = ["month", *((F.floor(F.col(c) / CELL_DEGREES) * CELL_DEGREES).cast("int").alias(f"cell_{c}") for c in ("lat", "lon"))]
+    days = points.select(*LINE_KEY, *cells).groupBy(*LINE_KEY, "month", "cell_lat", "cell_lon").count()
+    return days.groupBy("month", "cell_lat", "cell_lon").agg(F.sum("count").alias("shipment_days"), F.count("*").alias("shipments"))
 
 
 def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:

@@ -121,6 +121,11 @@ def explanation_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select("prediction_id", scoring.explanation(e).alias("explanation"))
 
 
+def traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shipments are in each 5-degree cell of the globe, month by month, from their positions at noon."""
+    return geometry.traffic_density(tables.staging(spark, data_dir), tables.ports(spark, data_dir))
+
+
 # DuckDB SQL stating the expected result over the raw tables, used by the test suite.
 _PORT_POINTS = """
 pts AS (
@@ -334,3 +339,27 @@ SELECT p.prediction_id,
          CAST(('0x' || substr(md5(p.prediction_id), 1, 8)) AS BIGINT) % 4 + 1] AS live_status
 FROM prediction_results p JOIN geo g USING (prediction_id)
 """
+
+TRAFFIC_DENSITY_SQL = "WITH " + _PORT_POINTS + """
+, s AS (
+  SELECT DISTINCT source_file, file_row, upper(trim(port_of_dep)) AS pol, upper(trim(port_of_arr)) AS pod,
+         coalesce(port_of_dep_act_dt, port_of_dep_est_dt) AS l, coalesce(port_of_arrvl_act_dt, port_of_arrvl_est_dt) AS r FROM shipment_staging
+), c AS (
+  SELECT s.*, radians(o.lat) AS la1, radians(o.lon) AS lo1, radians(d.lat) AS la2, radians(d.lon) AS lo2
+  FROM s JOIN pts o ON o.port_code = substr(pol, 1, 5) JOIN pts d ON d.port_code = substr(pod, 1, 5)
+  WHERE r > l AND NOT (o.lat = 0 AND o.lon = 0) AND NOT (d.lat = 0 AND d.lon = 0)
+), k AS (
+  SELECT *, 2 * asin(sqrt(least(1, pow(sin((la2 - la1) / 2), 2) + cos(la1) * cos(la2) * pow(sin((lo2 - lo1) / 2), 2)))) AS d,
+         unnest(generate_series(date_trunc('day', l) + INTERVAL 12 HOUR, r, INTERVAL 1 DAY)) AS t FROM c
+), f AS (
+  SELECT *, epoch_us(t) - epoch_us(l) AS gone, (epoch_us(t) - epoch_us(l)) / (epoch_us(r) - epoch_us(l)) AS f FROM k WHERE t >= l
+), w AS (
+  SELECT *, CASE WHEN d = 0 THEN 1 ELSE sin((1 - f) * d) / sin(d) END AS a, CASE WHEN d = 0 THEN 0 ELSE sin(f * d) / sin(d) END AS b FROM f
+), p AS (
+  SELECT *, a * cos(la1) * cos(lo1) + b * cos(la2) * cos(lo2) AS x, a * cos(la1) * sin(lo1) + b * cos(la2) * sin(lo2) AS y,
+         a * sin(la1) + b * sin(la2) AS z FROM w
+)
+SELECT CAST(date_trunc('month', t) AS DATE) AS month, CAST(5 * floor(degrees(atan2(z, sqrt(x * x + y * y))) / 5) AS INTEGER) AS cell_lat,
+       CAST(5 * floor(degrees(atan2(y, x)) / 5) AS INTEGER) AS cell_lon, count(*) AS shipment_days, count(DISTINCT (source_file, file_row)) AS shipments
+FROM p GROUP BY ALL
+"""

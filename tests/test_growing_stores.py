@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from freightlens.operators import arrival_windows
 from freightlens.operators.baselines import baseline_history
 from freightlens.operators.uploads import labelled_trips
 from freightlens.plans import backtests
 from freightlens.plans.alerts import ETA_RISK_EVENTS_SQL
 from freightlens.plans.models import ACCURACY_LOG
 from freightlens.plans.uploads import BASELINES, TRAINING_SET, add_to_baselines
+from freightlens.plans.windows import windows_since
 from freightlens.sources import store, tables
 from freightlens.streaming.risk_stream import ALERTS, alert_all_days
 from freightlens.streaming.upload_stream import start_upload_stream
@@ -94,3 +96,18 @@ def test_backtest_trains_on_earlier_trips_only(spark, sf001, scratch):
         assert row.scored_trips == trips.where(F.trunc("trip_atd", "quarter") == F.lit(row.quarter)).count()
     assert spark.read.parquet(f"{scratch}/run/{ACCURACY_LOG}").count() == 4
     assert backtests.backtest(spark, trips, f"{scratch}/none", dt.date(2000, 1, 1)).count() == 0
+
+
+def test_windows_hold_for_later_trips_and_are_learned_once(spark, sf01, scratch, monkeypatch):
+    staging = tables.staging(spark, sf01)
+    first = windows_since(spark, staging, scratch).toPandas()
+    monkeypatch.setattr(arrival_windows, "fit", None)
+    # Ports, carriers and modes that no trip had, and no arrival to look at.
+    unknown = {c: F.lit(None).cast("string") for c in ("port_of_dep", "mode_of_transport", "carrier_scac_code")}
+    again = windows_since(spark, staging.withColumns(unknown).withColumn("port_of_arrvl_act_dt", F.lit(None).cast("timestamp_ntz")), scratch).toPandas()
+    for found in (first, again):
+        assert len(found) == len(first) and (found.departure < found.earliest_arrival).all()
+        assert (found.earliest_arrival <= found.likely_arrival).all() and (found.likely_arrival <= found.latest_arrival).all()
+    done = staging.where("port_of_arrvl_act_dt > coalesce(port_of_dep_act_dt, port_of_dep_est_dt)")
+    done = first.merge(done.select("source_file", "file_row", "port_of_arrvl_act_dt").distinct().toPandas(), on=["source_file", "file_row"])
+    assert 0.75 <= done.port_of_arrvl_act_dt.between(done.earliest_arrival, done.latest_arrival).mean() <= 0.85
