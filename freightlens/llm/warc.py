@@ -1,8 +1,8 @@
 """Derived WARC records: for each response, a metadata and a plain-text conversion record.
 
 Both refer to their response by its record id and carry over its address, date,
-HTTP headers and payload digest, so a reader of the derivatives can always go
-back to, and verify, the source.
+HTTP headers and payload digest in their own headers, so a reader of the
+derivatives can always go back to, and verify, the source.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from html import unescape
-from urllib.parse import urljoin
+from urllib.parse import quote, urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlens.llm.texts import slices
+
 VERSION = "WARC/1.1"
-# Responses that a task turns into records before it hands them on.
-AT_ONCE = 200
 
 # The title is the only text of a head that is not hidden anyway, so it does not matter where the head ends.
 # A title without end tag reaches up to the next tag that can only follow it.
@@ -38,6 +38,7 @@ _TAG = re.compile(r"</?[a-z!?][^<>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LANGUAGE = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([A-Za-z-]+)""", re.I)
 _LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
+_CONTROL = re.compile(r"[\x00-\x1f\x7f\x85\u2028\u2029]")
 _CHARSET = re.compile(r"""^content-type:[^\r\n]*?charset=["']?([\w-]+)""", re.I | re.M)
 
 _SCHEMA = (
@@ -51,6 +52,16 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def header_value(value: str) -> str:
+    """A value that stays on one header line: control characters and line breaks are percent-encoded."""
+    return _CONTROL.sub(lambda found: quote(found[0]), value)
+
+
+def source_headers(value: str) -> str:
+    """HTTP headers of a response as one header value; ``unquote`` gives them back exactly."""
+    return header_value(value.replace("%", "%25"))
+
+
 def plain_text(html: str) -> str:
     """Visible text of a page, a line for each block; scripts, styles, comments and the title are left out."""
     text = unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub("", html))))
@@ -93,10 +104,12 @@ def _record(key: int | None, source: dict, kind: str, content_type: str, block:
         "WARC-Target-URI": source["target_uri"],
         "WARC-Date": source["warc_date"],
         "WARC-Block-Digest": digest(body),
+        "Source-Payload-Digest": source_digest,
+        "Source-HTTP-Headers": source["http_headers"] and source_headers(source["http_headers"]),
         "Content-Type": content_type,
         "Content-Length": str(len(body)),
     }
-    lines = [VERSION, *(f"{k}: {v}" for k, v in head.items() if v is not None)]
+    lines = [VERSION, *(f"{k}: {header_value(v)}" for k, v in head.items() if v is not None)]
     header = "\r\n".join([*lines, "", ""])
     same = source["target_uri"], source["warc_date"], content_type, source["http_headers"], source_digest
     return key, record_id, source["record_id"], kind, *same, digest(body), header, block
@@ -109,7 +122,7 @@ def serialised(header: str, block: str) -> bytes:
 
 def derive(source: dict) -> list[tuple]:
     """The metadata and the conversion record of one response."""
-    payload, headers, uri = source["payload"] or b"", source["http_headers"] or "", source["target_uri"] or ""
+    payload, headers, uri = source["payload"] or b"", source["http_headers"] or "", header_value(source["target_uri"] or "")
     html, source_digest = _decoded(payload, headers), source["payload_digest"] or digest(payload)
     about = _fields(html, uri, source_digest)
     return [
@@ -124,15 +137,17 @@ def derived_records(responses: DataFrame, id_col: str = "page_id") -> DataFrame:
     ``responses`` has a key, ``record_id``, ``target_uri``, ``warc_date``,
     ``http_headers``, ``payload`` (bytes) and ``payload_digest``.  A NULL payload
     counts as an empty one, a NULL digest is computed, and a header that is NULL
-    is left out of the record.  Derived record ids follow from the source's, so
-    repeated rows and repeated runs give the same ids.  Other columns are ignored.
+    is left out of the record.  Line breaks in addresses and other header values
+    are percent-encoded.  Derived record ids follow from the source's, so
+    repeated rows and repeated runs give the same ids.  An empty table gives no
+    rows, a payload of any length is used whole, and other columns are ignored.
     """
     names = ["record_id", "target_uri", "warc_date", "http_headers", "payload", "payload_digest"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, AT_ONCE):
-                rows = [r for source in batch.slice(at, AT_ONCE).to_pylist() for r in derive(source)]
+            for at, payloads in slices(batch.column(names.index("payload") + 1)):
+                rows = [r for source in batch.slice(at, len(payloads)).to_pylist() for r in derive(source)]
                 columns = list(zip(*rows))
                 types = [pa.int64(), *[pa.string()] * (len(_NAMES) - 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], _NAMES)
