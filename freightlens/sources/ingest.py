@@ -50,24 +50,29 @@ TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in E
 STAGING_COLUMNS = ["source_file", "file_row"] + [name for name, _ in EXTRACT_COLUMNS] + ["loaded_at"]
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every line of the CSV files with its file name and 1-based line number."""
+def read_lines(spark: SparkSession, paths: str | list[str], done: DataFrame | None = None) -> DataFrame:
+    """Every line of the CSV files with its file name and 1-based line number, without files whose name is in ``done``."""
     raw = spark.read.option("pathGlobFilter", "*.csv").text(paths).select(
         F.col("value"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    return number_lines(raw)
+    return number_lines(raw, done)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Line numbers from (file, split offset, in-partition position)."""
+def number_lines(raw: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """Line numbers from (file, split offset, in-partition position), without files whose name is in ``done``.
+
+    There is one small row per split of a file, so these are broadcast and the lines stay where they were read.
+    """
     splits = raw.groupBy("source_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    if done is not None:
+        splits = splits.join(done.select("source_file"), "source_file", "left_anti")
     return (
-        raw.join(splits, ["source_file", "_block"])
+        raw.join(F.broadcast(splits), ["source_file", "_block"])
         .withColumn("file_row", (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int"))
         .select("source_file", "file_row", "value")
     )
@@ -124,14 +129,10 @@ def ingest_files(
     written = {"staging": STAGING_TABLE, "rejects": REJECT_TABLE, "files": FILE_LOG}
     if store.is_committed(spark, root, load_id, list(written.values())):
         return {name: store.read_load(spark, root, table, load_id) for name, table in written.items()}
-    lines = read_lines(spark, paths)
-    done = store.committed(spark, root, FILE_LOG)
-    if done is not None:
-        # The log grows with every file ever loaded, so the join strategy is left to adaptive execution.
-        lines = lines.join(done.select("source_file").distinct(), "source_file", "left_anti")
+    lines = read_lines(spark, paths, store.committed(spark, root, FILE_LOG))
     parsed = parse_lines(lines).persist()
     gate = gate_files(parsed, threshold)
-    ready = gate.where("ready").select("source_file")
+    ready = F.broadcast(gate.where("ready").select("source_file"))  # one row per file
     accepted = parsed.join(ready, "source_file", "left_semi")
     now = F.localtimestamp()
     staged = accepted.where(F.col("reject_reason").isNull()).withColumn("loaded_at", now).select(*STAGING_COLUMNS)
@@ -140,7 +141,7 @@ def ingest_files(
     rejects_w = store.write_load(spark, rejects, root, REJECT_TABLE, load_id).drop("load_id")
     log = gate.withColumn("loaded", F.col("ready")).withColumn("processed_at", now)
     log_w = store.write_load(spark, log, root, FILE_LOG, load_id).drop("load_id")
-    processed = lines.join(log_w.select("source_file"), "source_file", "left_semi")
+    processed = lines.join(F.broadcast(log_w.select("source_file")), "source_file", "left_semi")
     processed.select("source_file", "value").write.mode("append").partitionBy("source_file").text(archive)
     store.commit_load(spark, root, load_id, [STAGING_TABLE, REJECT_TABLE, FILE_LOG])
     parsed.unpersist()
