@@ -7,6 +7,10 @@ join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,12 +110,53 @@ def _path_points(g: DataFrame, keys: list[str], points: int) -> DataFrame:
 CELL_DEGREES = 5
 
 
+DAY_MICROS = 86_400_000_000
+# Positions that a task works out at once; a longer voyage is taken alone.
+POSITIONS_AT_ONCE = 500_000
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Positions and shipments per month and cell, for each batch of shipments."""
+    for batch in batches:
+        left, arrived, first = (batch.column(c).cast(pa.int64()).to_numpy() for c in ("left", "arrived", "first"))
+        ends = [batch.column(c).to_numpy() for c in ("o_lat", "o_lon", "d_lat", "d_lon", "_d")]
+        days = (arrived - first) // DAY_MICROS + 1
+        group = np.cumsum(days) // POSITIONS_AT_ONCE
+        for part in np.split(np.arange(len(days)), np.flatnonzero(np.diff(group)) + 1):
+            if len(part):
+                yield _cells_of(left[part], arrived[part], first[part], days[part], *(e[part] for e in ends))
+
+
+def _cells_of(left, arrived, first, days, o_lat, o_lon, d_lat, d_lon, angle) -> pa.RecordBatch:
+    """The cells on the great circles of some shipments, each ``days`` noons under way."""
+    ship = np.repeat(np.arange(len(days)), days)
+    noon = first[ship] + (np.arange(len(ship)) - np.repeat(np.cumsum(days) - days, days)) * DAY_MICROS
+    way, d = (noon - left[ship]) / (arrived - left)[ship], angle[ship]
+    la1, lo1, la2, lo2 = map(np.radians, (o_lat, o_lon, d_lat, d_lon))
+    start, end = ((np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)) for la, lo in ((la1, lo1), (la2, lo2)))
+    stays = d == 0
+    sin_d = np.where(stays, 1.0, np.sin(d))
+    a, b = np.sin((1 - way) * d) / sin_d, np.sin(way * d) / sin_d
+    x, y, z = (a * s[ship] + b * e[ship] for s, e in zip(start, end))
+    lat = np.where(stays, o_lat[ship], np.degrees(np.arctan2(z, np.hypot(x, y))))
+    lon = np.where(stays, o_lon[ship], np.degrees(np.arctan2(y, x)))
+    month = noon.astype("datetime64[us]").astype("datetime64[M]")
+    rows, cols = (np.floor(v / CELL_DEGREES).astype(np.int64) for v in (lat, lon))
+    # One number per month and cell: -90 to 90 and -180 to 180 degrees give fewer than 100 rows and columns each.
+    kinds, kind = np.unique((month.astype(np.int64) * 100 + rows + 50) * 100 + cols + 50, return_inverse=True)
+    once = np.unique(ship * len(kinds) + kind) % len(kinds)
+    months = (kinds // 10_000).astype("datetime64[M]").astype("datetime64[D]")
+    cells = (((part - 50) * CELL_DEGREES).astype(np.int32) for part in (kinds // 100 % 100, kinds % 100))
+    counts = (np.bincount(k, minlength=len(kinds)) for k in (kind, once))
+    return pa.RecordBatch.from_arrays([pa.array(v) for v in (months, *cells, *counts)], ["month", "cell_lat", "cell_lon", "shipment_days", "shipments"])
+
+
 def traffic_density(staging: DataFrame, ports: DataFrame) -> DataFrame:
     """Positions at noon of shipments under way, counted per month and cell of CELL_DEGREES.
 
     Codes are compared without case and surrounding white space; shipments with
-    an unknown end are left out.  Days are first summed per shipment and cell,
-    which spreads evenly however busy a cell is.
+    an unknown end are left out.  Each task places its own shipments and sums
+    them up per month and cell, so only these sums are shuffled.
     """
     times = ["port_of_dep_act_dt", "port_of_dep_est_dt", "port_of_arrvl_act_dt", "port_of_arrvl_est_dt"]
     trips = distinct_lines(staging, ["port_of_dep", "port_of_arr", *times]).select(
@@ -121,12 +166,9 @@ def traffic_density(staging: DataFrame, ports: DataFrame) -> DataFrame:
     day, noon = F.expr("INTERVAL 1 DAY"), midnight(F.to_date("left")) + F.expr("INTERVAL 12 HOURS")
     trips = trips.withColumn("first", F.when(noon < F.col("left"), noon + day).otherwise(noon)).where("first <= arrived")
 
-    noons = _with_angle(_with_known_ends(trips, ports)).select("*", F.explode(F.sequence("first", "arrived", day)).alias("at"))
-    way = micros_between(F.col("left"), F.col("at")) / micros_between(F.col("left"), F.col("arrived"))
-    points = noons.select(*LINE_KEY, F.trunc(F.to_date("at"), "month").alias("month"), *_on_great_circle(way))
-    cells = ["month", *((F.floor(F.col(c) / CELL_DEGREES) * CELL_DEGREES).cast("int").alias(f"cell_{c}") for c in ("lat", "lon"))]
-    days = points.select(*LINE_KEY, *cells).groupBy(*LINE_KEY, "month", "cell_lat", "cell_lon").count()
-    return days.groupBy("month", "cell_lat", "cell_lon").agg(F.sum("count").alias("shipment_days"), F.count("*").alias("shipments"))
+    placed = _with_angle(_with_known_ends(trips, ports)).select("left", "arrived", "first", "o_lat", "o_lon", "d_lat", "d_lon", "_d")
+    cells = placed.mapInArrow(_count_cells, "month date, cell_lat int, cell_lon int, shipment_days long, shipments long")
+    return cells.groupBy("month", "cell_lat", "cell_lon").agg(F.sum("shipment_days").alias("shipment_days"), F.sum("shipments").alias("shipments"))
 
 
 def great_circle_path(predictions: DataFrame, ports: DataFrame, points: int = PATH_POINTS) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from freightlens.sources import ingest
+from freightlens.operators import geometry
+from freightlens.sources import ingest, tables
 from tests.test_jobs import GOOD, write_csv
 
 
@@ -26,3 +27,10 @@ def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
         assert sorted((r.source_file, r.file_row) for r in lines.collect()) == [("1.csv", n) for n in (1, 2, 3)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_positions_are_summed_up_before_the_shuffle(spark, sf001):
+    cells = geometry.traffic_density(tables.staging(spark, sf001), tables.ports(spark, sf001))
+    shuffles = [line for line in plan(cells).splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("source_file" in line for line in shuffles) == 1  # repeated lines are removed, nothing else
+    assert cells.where("shipments > shipment_days OR shipments < 1").count() == 0 and cells.count()
