@@ -22,11 +22,15 @@ FACTORS = {"congestion": ("congestion_level", "port_congestion_score", CONGESTIO
 
 
 class Step(NamedTuple):
-    """What a range of days gives: alerts, newest snapshots per lane, and shipments still under way with their highest bands."""
+    """What a range of days gives: alerts, newest snapshots per lane, and shipments still under way with their highest bands.
+
+    ``held`` are the cached frames that these share, to be released once they are written.
+    """
 
     events: DataFrame
     newest: DataFrame
     under_way: DataFrame
+    held: tuple[DataFrame, ...]
 
 
 def _departed(staging: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -54,14 +58,17 @@ def advance(staging: DataFrame, snapshots: DataFrame, last_day: Column, newest:
     shipments = _departed(staging, known)
     if under_way is not None:
         shipments = shipments.unionByName(under_way)
+    shipments = shipments.persist()
     days = snapshot_per_day(snapshots)
     during = (F.col("snapshot_date") > F.col("since")) & (F.col("snapshot_date") <= F.col("until"))
     levels = [F.struct(F.lit(name).alias("factor"), level_from_score(F.col(f"s.{score}")).alias("level"), F.col(name).alias("start"))
               for name, (_, score, _) in FACTORS.items()]
     seen = shipments.join(days, LANE).where(during).select(*LINE_KEY, "snapshot_date", F.inline(F.array(*levels)))
-    seen = seen.withColumn("band", band_number(F.col("level")))
+    # Only the first day of a band above the one at departure can be an alert: these few rows per shipment are found before the shuffle.
+    seen = seen.withColumn("band", band_number(F.col("level"))).where("band > start")
+    seen = seen.groupBy(*LINE_KEY, "factor", "start", "band").agg(F.min(F.struct("snapshot_date", "level")).alias("f")).select("*", "f.*")
     earlier = Window.partitionBy(*LINE_KEY, "factor").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
-    rising = seen.withColumn("highest", F.greatest("start", F.max("band").over(earlier))).where("band > highest")
+    rising = seen.withColumn("highest", F.greatest("start", F.max("band").over(earlier))).where("band > highest").persist()
     events = rising.select(
         *LINE_KEY, "factor", "snapshot_date", "level",
         _label(F.col("factor"), F.col("band")).alias("band"), _label(F.col("factor"), F.col("highest")).alias("previous_band"),
@@ -70,4 +77,4 @@ def advance(staging: DataFrame, snapshots: DataFrame, last_day: Column, newest:
     still = shipments.where(F.col("until") > last_day).join(tops, LINE_KEY, "left")
     still = still.select(*LINE_KEY, *LANE, "since", "until", *(F.greatest(name, f"_{name}").alias(name) for name in FACTORS))
     latest = snapshot_per_day(known).groupBy(*LANE).agg(F.max(F.struct("snapshot_date", "s")).alias("d"))
-    return Step(events, latest.select(*LANE, "d.snapshot_date", "d.s.*"), still)
+    return Step(events, latest.select(*LANE, "d.snapshot_date", "d.s.*"), still, (shipments, rising))

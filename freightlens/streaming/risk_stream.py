@@ -42,6 +42,8 @@ def advance_days(spark: SparkSession, staging: DataFrame, snapshots: DataFrame,
     for name, rows in zip(names, step):
         store.write_load(spark, rows, root, name, _load_id(last))
     store.commit_load(spark, root, _load_id(last), names)
+    for frame in step.held:
+        frame.unpersist()
 
 
 def start_risk_stream(spark: SparkSession, staging: DataFrame, snapshots: DataFrame, root: str, checkpoint: str, days_per_batch: int = 31) -> StreamingQuery | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from freightlens.operators import geometry
+from freightlens.operators import geometry, risk_alerts
 from freightlens.sources import ingest, tables
 from tests.test_jobs import GOOD, write_csv
 
@@ -29,6 +29,13 @@ def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_alerts_and_shipments_under_way_share_one_pass(spark, sf001):
+    step = risk_alerts.advance(tables.staging(spark, sf001), tables.lane_snapshots(spark, sf001), F.lit("2024-06-30").cast("date"))
+    assert "InMemoryTableScan" in plan(step.events) and "InMemoryTableScan" in plan(step.under_way)
+    for frame in step.held:
+        frame.unpersist()
+
+
 def test_positions_are_summed_up_before_the_shuffle(spark, sf001):
     cells = geometry.traffic_density(tables.staging(spark, sf001), tables.ports(spark, sf001))
     shuffles = [line for line in plan(cells).splitlines() if "Exchange hashpartitioning" in line]
