@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from freightlens.operators import geometry, risk_alerts
-from freightlens.sources import ingest, tables
+from freightlens.operators import geometry, incremental, risk_alerts
+from freightlens.sources import ingest, store, tables
+from freightlens.streaming import scoring_stream
 from tests.test_jobs import GOOD, write_csv
 
 
@@ -29,6 +30,17 @@ def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_lines_due_are_one_per_key_without_prediction(spark, scratch):
+    columns = "source_file string, file_row int, port_of_dep string, port_of_arr string, carrier_scac_code string, departure timestamp_ntz, position long"
+    rows = [("a", 1, "X", "Y", "C", 1), ("a", 2, "X", "Y", "C", 2), ("a", 3, "X", " ", "C", 3), ("a", 4, "X", "Z", "C", 60_000), ("a", 5, "V", "W", "C", 60_001)]
+    queue = spark.createDataFrame([(*r[:5], None, r[5]) for r in rows], columns).withColumn("departure", F.lit("2024-01-01 08:00:00").cast("timestamp_ntz"))
+    store.write_load(spark, queue, scratch, scoring_stream.QUEUE, "one")
+    store.commit_load(spark, scratch, "one", [scoring_stream.QUEUE])
+    stored = incremental.business_keys(queue).where("file_row = 5").select(*incremental.BUSINESS_KEY)
+    due = scoring_stream.lines_due(spark, stored, scratch)
+    assert sorted((r.file_row, r.folder) for r in due.collect()) == [(1, 0), (3, 0), (4, 1)]
+
+
 def test_alerts_and_shipments_under_way_share_one_pass(spark, sf001):
     step = risk_alerts.advance(tables.staging(spark, sf001), tables.lane_snapshots(spark, sf001), F.lit("2024-06-30").cast("date"))
     assert "InMemoryTableScan" in plan(step.events) and "InMemoryTableScan" in plan(step.under_way)
