@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from freightlens.operators import geometry, incremental, risk_alerts
 from freightlens.sources import ingest, store, tables
-from freightlens.streaming import scoring_stream
+from freightlens.streaming import scoring_stream, staging_stream
 from tests.test_jobs import GOOD, write_csv
 
 
@@ -17,6 +19,13 @@ def write_files(folder: str, count: int) -> None:
         write_csv(folder, f"{i}.csv", [GOOD, GOOD])
 
 
+def test_waiting_extract_files_are_loaded_together(spark, scratch):
+    write_files(f"{scratch}/drop", 5)
+    staging_stream.start_staging_stream(spark, f"{scratch}/drop", f"{scratch}/wh", f"{scratch}/archive", f"{scratch}/checkpoint").awaitTermination()
+    assert store.committed(spark, f"{scratch}/wh", ingest.STAGING_TABLE).count() == 10
+    assert store.committed_loads(spark, f"{scratch}/wh").count() == 1
+
+
 def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
     write_files(f"{scratch}/drop", 2)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
