@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ _PLAIN = bytes.maketrans(_LETTERS + _SEPARATORS, _LETTERS.lower() + _PIECE_END *
 BITS = 1 << 26
 # Distinct words that a task counts, or frequent ones that it remembers, before it starts afresh.
 WORDS_AT_ONCE = 200_000
-# Words that a task works on at once.
+# Words that a task works on at once, and phrases whose counts it holds before it sends them.
 POSITIONS_AT_ONCE = 1_000_000
 # Ranges of 32-bit numbers that are added up together have two to this power.
 RANGE_BITS = 22
@@ -245,6 +246,43 @@ def _longer(words: np.ndarray, length: int, shorter: np.ndarray | None) -> tuple
     return prefix, word, _extended(prefix, word) >> np.uint64(32)
 
 
+def _added_up(counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each phrase (id of the first words, last word, count) of several counts once, with the sum of its counts."""
+    prefix, word, n = map(np.concatenate, zip(*counts))
+    _, first, same = np.unique(_extended(prefix, word), return_index=True, return_inverse=True)
+    return prefix[first], word[first], np.bincount(same, n, len(first)).astype("int64")
+
+
+def counts_by_task(hashed: DataFrame, length: int, shorter: Broadcast, numbers: Broadcast) -> DataFrame:
+    """``prefix``, ``word`` and ``n`` of phrases whose short number is in the bitmap ``numbers``.
+
+    A task adds up the counts of all its texts, so that it sends a phrase once,
+    not once for every stretch of text that has it.
+    """
+
+    def rows(prefix: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (prefix.view("int64"), word.view("int64"), n)], ["prefix", "word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for words in _chunks(batches):
+            prefix, word, number = _longer(words, length, shorter.value)
+            at = np.flatnonzero(among(numbers.value, number))
+            held.append(_added_up([(prefix[at], word[at], np.ones(len(at), "int64"))]))
+            size += len(held[-1][0])
+            if size > POSITIONS_AT_ONCE:
+                held = [_added_up(held)]
+                size = len(held[0][0])
+                # Where adding up no longer helps much, the counts make room for others.
+                if size > POSITIONS_AT_ONCE // 2:
+                    yield rows(*held[0])
+                    held, size = [], 0
+        if held:
+            yield rows(*_added_up(held))
+
+    return hashed.mapInArrow(run, "prefix long, word long, n long")
+
+
 def longer_by_one(hashed: DataFrame, length: int, shorter: np.ndarray | None, min_count: int) -> DataFrame:
     """``prefix`` (id of the first words) and ``word`` of phrases of ``length`` words that may be frequent.
 
@@ -254,16 +292,7 @@ def longer_by_one(hashed: DataFrame, length: int, shorter: np.ndarray | None, mi
     known = hashed.sparkSession.sparkContext.broadcast(shorter)
     numbers = summed(hashed, lambda words: np.unique(_longer(words, length, known.value)[2], return_counts=True), min_count)
     frequent = hashed.sparkSession.sparkContext.broadcast(bitmap(numbers))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _chunks(batches):
-            prefix, word, number = _longer(words, length, known.value)
-            at = np.flatnonzero(among(frequent.value, number))
-            _, first, n = np.unique(_extended(prefix[at], word[at]), return_index=True, return_counts=True)
-            columns = prefix[at[first]].view("int64"), word[at[first]].view("int64"), n
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["prefix", "word", "n"])
-
-    found = hashed.mapInArrow(run, "prefix long, word long, n long")
+    found = counts_by_task(hashed, length, known, frequent)
     return found.groupBy("prefix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
 

@@ -61,6 +61,19 @@ def test_small_memory_change_nothing(spark, monkeypatch, rows):
     assert sorted(map(tuple, collocations.collocations(docs, 5, 25).collect())) == expected(rows[:160], 5, 25)
 
 
+def test_a_task_sends_each_phrase_once(spark):
+    docs = spark.createDataFrame([("en", "red fish blue fish")] * 60, "lang string, text string").coalesce(1)
+    every = np.full(collocations.BITS >> 6, 2**64 - 1, "uint64")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        hashed = collocations.stored(collocations.hashed_words(docs, every), "word-hashes")
+        share = spark.sparkContext.broadcast
+        sent = collocations.counts_by_task(hashed, 2, share(None), share(every)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.n for r in sent] == [60, 60, 60]
+
+
 def test_no_documents_or_no_frequent_phrase(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations.collocations(spark.createDataFrame([(1, "a b c", "en", "", 0, "")], SCHEMA), 2).count() == 0
