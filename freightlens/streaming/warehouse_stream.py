@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from freightlens.operators.warehouse import load_ready_files
+from freightlens.operators.warehouse import LOADED_FILES, load_ready_files
+from freightlens.sources import store
 
 
 def start_warehouse_stream(
@@ -39,7 +40,8 @@ def start_warehouse_stream(
     extracts = spark.readStream.schema(schema).options(**options).parquet(files)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Files loaded before change nothing, so their lines are neither held nor checked again.
+        batch = store.new_rows(spark, batch, root, LOADED_FILES, ["source_file"]).persist()
         load_ready_files(spark, batch, *registries, root, f"{prefix}-{batch_id}")
         batch.unpersist()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from freightlens.operators import arrival_history, warehouse
 from freightlens.sources import parts, store, tables
+from freightlens.streaming import warehouse_stream
 from freightlens.streaming.warehouse_stream import start_warehouse_stream
 
 
@@ -91,6 +92,18 @@ def test_warehouse_stream_repeats_nothing_and_archives_files(spark, sf001, scrat
     assert sent.items() <= archived.items() and not sent.keys() & digests(drop).keys()
 
 
+def test_warehouse_stream_checks_only_files_not_loaded_before(spark, sf001, scratch, monkeypatch):
+    schema, root, seen = tables.staging(spark, sf001).schema, f"{scratch}/warehouse", []
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name != "source_file"]
+    lines = spark.range(6).select(F.expr("elt(id % 3 + 1, 'old.csv', 'new.csv', NULL)").alias("source_file"), *columns)
+    lines.select(*schema.names).write.parquet(f"{scratch}/drop")
+    store.put_load(spark.createDataFrame([("old.csv",)], "source_file string"), root, warehouse.LOADED_FILES, "earlier")
+    store.commit_load(spark, root, "earlier", [warehouse.LOADED_FILES])
+    monkeypatch.setattr(warehouse_stream, "load_ready_files", lambda spark, batch, *more: seen.extend(r.source_file for r in batch.collect()))
+    start_warehouse_stream(spark, f"{scratch}/drop/*.parquet", schema, (), root, f"{scratch}/archive", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(seen, key=str) == [None, None, "new.csv", "new.csv"]
+
+
 def test_encodings_never_see_a_trip_itself_or_later_ones(spark, sf001):
     from freightlens.operators.encodings import ENCODINGS, with_target_encodings
     from freightlens.operators.uploads import labelled_trips
