@@ -129,17 +129,21 @@ def split_flag(seed: int = SEED, percent: int = TRAIN_PERCENT) -> Column:
 
 
 ROWS_PER_TRAINING_PARTITION = 100_000
+MOST_ROWS_PER_TRAINING_PARTITION = 500_000
+TRAINING_PARTITIONS_PER_CORE = 2
 
 
 def sized_for_training(df: DataFrame) -> DataFrame:
-    """Repartition a training frame to about one partition per 100k rows.
+    """Repartition a training frame to about one partition per 100k rows, at most two per core.
 
-    Tree learners run one distributed pass per tree level; on small training
-    sets the per-task overhead of many near-empty partitions dominates, on
-    large ones the passes need the parallelism.
+    Tree learners run one distributed pass per tree level, and in each pass
+    every partition sends statistics of all nodes, whatever its number of rows.
+    More partitions than the cores can use only add to that, so partitions of
+    large sets grow instead, to 500k rows at most to fit in memory.
     """
     rows = df.count()
-    parts = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    useful = TRAINING_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(-(-rows // ROWS_PER_TRAINING_PARTITION), useful), -(-rows // MOST_ROWS_PER_TRAINING_PARTITION))
     return df.repartition(parts)
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.operators import incremental, ordering
+from freightlens.operators import incremental, models, ordering
 from freightlens.plans import scoring as scoring_plans
 from freightlens.plans import warehouse as warehouse_plans
 from freightlens.sources import ingest, store, tables
@@ -237,3 +237,11 @@ def test_models_with_and_without_risk_beat_the_median(spark, sf01, scratch):
     plain = trips.where("NOT _train").agg(F.avg(F.abs(F.col("actual_duration_hours") - middle)), F.count("*")).first()
     assert {r.feature_set for r in report} == {"route", "route_and_risk"}
     assert all(r.mae < plain[0] and r.held_out_trips == plain[1] for r in report)
+
+
+def test_training_partitions_grow_once_all_cores_are_busy(spark, monkeypatch):
+    useful = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 10)
+    monkeypatch.setattr(models, "MOST_ROWS_PER_TRAINING_PARTITION", 50)
+    for rows, parts in ((0, 1), (10, 1), (11, 2), (30 * useful, useful), (100 * useful, 2 * useful)):
+        assert models.sized_for_training(spark.range(rows)).rdd.getNumPartitions() == parts
