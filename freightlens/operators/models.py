@@ -153,7 +153,8 @@ def regressors(seed: int = SEED) -> dict:
         "boosted_trees": GBTRegressor(
             maxDepth=10, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", maxIter=200, seed=seed, maxBins=64
         ),
-        "random_forest": RandomForestRegressor(numTrees=40, maxDepth=10, seed=seed, maxBins=64),
+        # Remembering each trip's node spares the way down every tree in every pass; the forest stays the same.
+        "random_forest": RandomForestRegressor(numTrees=40, maxDepth=10, seed=seed, maxBins=64, cacheNodeIds=True),
         "linear": LinearRegression(maxIter=50, regParam=0.01),
     }
 

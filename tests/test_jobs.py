@@ -245,3 +245,13 @@ def test_training_partitions_grow_once_all_cores_are_busy(spark, monkeypatch):
     monkeypatch.setattr(models, "MOST_ROWS_PER_TRAINING_PARTITION", 50)
     for rows, parts in ((0, 1), (10, 1), (11, 2), (30 * useful, useful), (100 * useful, 2 * useful)):
         assert models.sized_for_training(spark.range(rows)).rdd.getNumPartitions() == parts
+
+
+def test_forest_remembers_nodes_and_stays_the_same(spark):
+    hours = (F.col("id") % 7 * 10 + F.col("id") % 11).alias("actual_duration_hours")
+    trips = spark.range(600).select((F.col("id") % 7).alias("a"), (F.col("id") % 11).alias("b"), hours).repartition(2).persist()
+    forest = models.regressors()["random_forest"]
+    assert forest.getCacheNodeIds()
+    trees = [models.fit_regressor(trips, f, ["a", "b"]).stages[-1].toDebugString.split("\n", 1)[1] for f in (forest, forest.copy({forest.cacheNodeIds: False}))]
+    assert trees[0] == trees[1]
+    trips.unpersist()
