@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +49,8 @@ POSITIONS_AT_ONCE = 1_000_000
 # Ranges of 32-bit numbers that are added up together have two to this power.
 RANGE_BITS = 22
 SPREAD = 2654435769
+# Numbers of frequent phrases that a task remembers; more of them take further passes over the stored words.
+NUMBERS_AT_ONCE = 4_000_000
 # Candidates in one trie; each further trie is one more pass over the stored words.
 TRIE_PHRASES = 1_000_000
 # A longer candidate as frequent as a phrase inside it, in percent, makes that phrase redundant.
@@ -177,9 +179,11 @@ def summed(hashed: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np
 
     ``count`` gives distinct numbers and how often each occurs in some words.
     They travel packed by range; a range has a fixed number of them, and so has what a task holds.
+    ``task`` is one of the tasks over ``hashed`` that found the number.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for words in _chunks(batches):
             keys, n = count(words)
             # An odd factor deals the numbers evenly over the ranges and can be undone.
@@ -189,39 +193,44 @@ def summed(hashed: DataFrame, count: Callable[[np.ndarray], tuple[np.ndarray, np
             parts = keys >> np.uint32(RANGE_BITS)
             cuts = np.flatnonzero(np.diff(parts.astype("int64"), prepend=-1, append=-1))
             pieces = list(zip(cuts, cuts[1:]))
-            columns = parts[cuts[:-1]].astype("int32"), [_packed(keys[a:b]) for a, b in pieces], [_packed(n[a:b]) for a, b in pieces]
-            types = pa.int32(), pa.binary(), pa.binary()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "keys", "n"])
-
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, n = map(np.concatenate, zip(*held))
-        order = np.argsort(keys)
+            columns = (
+                parts[cuts[:-1]].astype("int32"), [task] * len(pieces),
+                [_packed(keys[a:b]) for a, b in pieces], [_packed(n[a:b]) for a, b in pieces],
+            )
+            types = pa.int32(), pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "task", "keys", "n"])
+
+    def merged(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        keys, n, tasks = map(np.concatenate, zip(*held))
+        order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.diff(keys.astype("int64"), prepend=-1))
-        return keys[first], np.add.reduceat(n[order].astype("int64"), first)
+        return keys[first], np.add.reduceat(n[order].astype("int64"), first), tasks[order[first]]
 
-    def frequent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, n = merged(held)
-        keys = keys[n >= min_count] * np.uint32(pow(SPREAD, -1, 1 << 32))
-        return pa.RecordBatch.from_arrays([pa.array(keys.astype("int64")), pa.array(n[n >= min_count])], ["id", "n"])
+    def frequent(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, n, tasks = merged(held)
+        often = n >= min_count
+        keys = keys[often] * np.uint32(pow(SPREAD, -1, 1 << 32))
+        return pa.RecordBatch.from_arrays([pa.array(keys.astype("int64")), pa.array(n[often]), pa.array(tasks[often])], ["id", "n", "task"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, size = None, [], 0
         for batch in batches:
-            for part, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, task, keys, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if held and (part != current or size > 2 << RANGE_BITS):
                     if part != current:
                         yield frequent(held)
                     held = [merged(held)] if part == current else []
                     size = len(held[0][0]) if held else 0
                 current = part
-                held.append((_unpacked(keys), _unpacked(n)))
+                held.append((_unpacked(keys), _unpacked(n), np.full(len(keys) // 4, task, "int32")))
                 size += len(held[-1][0])
         if held:
             yield frequent(held)
 
-    packed = hashed.mapInArrow(pack, "part int, keys binary, n binary")
-    return packed.repartition("part").sortWithinPartitions("part").mapInArrow(add, "id long, n long")
+    packed = hashed.mapInArrow(pack, "part int, task int, keys binary, n binary")
+    # The first task to have a number is named; it is another one in each range, so that all get their share.
+    return packed.repartition("part").sortWithinPartitions("part", F.xxhash64("part", "task")).mapInArrow(add, "id long, n long, task int")
 
 
 def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -253,8 +262,17 @@ def _added_up(counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[
     return prefix[first], word[first], np.bincount(same, n, len(first)).astype("int64")
 
 
-def counts_by_task(hashed: DataFrame, length: int, shorter: Broadcast, numbers: Broadcast) -> DataFrame:
-    """``prefix``, ``word`` and ``n`` of phrases whose short number is in the bitmap ``numbers``.
+def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """True for values that are in an ordered array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def counts_by_task(
+    hashed: DataFrame, length: int, shorter: Broadcast, numbers: Broadcast, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """``prefix``, ``word`` and ``n`` of phrases whose short number is in the bitmap ``numbers`` and whose id is ``wanted``.
 
     A task adds up the counts of all its texts, so that it sends a phrase once,
     not once for every stretch of text that has it.
@@ -268,6 +286,8 @@ def counts_by_task(hashed: DataFrame, length: int, shorter: Broadcast, numbers:
         for words in _chunks(batches):
             prefix, word, number = _longer(words, length, shorter.value)
             at = np.flatnonzero(among(numbers.value, number))
+            if wanted:
+                at = at[wanted(_extended(prefix[at], word[at]))]
             held.append(_added_up([(prefix[at], word[at], np.ones(len(at), "int64"))]))
             size += len(held[-1][0])
             if size > POSITIONS_AT_ONCE:
@@ -283,6 +303,31 @@ def counts_by_task(hashed: DataFrame, length: int, shorter: Broadcast, numbers:
     return hashed.mapInArrow(run, "prefix long, word long, n long")
 
 
+def with_numbers(hashed: DataFrame, length: int, shorter: Broadcast, numbers: DataFrame, min_count: int) -> DataFrame:
+    """``prefix`` and ``word`` of all frequent phrases that have one of the short ``numbers``, and of few others.
+
+    Only the task named with a number sends its phrases.  Another phrase may
+    have the same number and be missing in that task, so in a second pass all
+    tasks count the phrases with these numbers that were not sent yet.
+    """
+    share = hashed.sparkSession.sparkContext.broadcast
+    rows = numbers.select("id", "task").toPandas().sort_values("id")
+    bits, known = share(bitmap(numbers)), share((rows["id"].to_numpy("uint64"), rows["task"].to_numpy("int32")))
+
+    def own(ids: np.ndarray) -> np.ndarray:
+        every, tasks = known.value
+        return _within(ids >> np.uint64(32), every[tasks == TaskContext.get().partitionId()])
+
+    first = stored(counts_by_task(hashed, length, shorter, bits, own).select("prefix", "word").distinct(), "phrases")
+    sent = share(np.sort(first.selectExpr(f"{EXTENDED_ID} AS id").toPandas()["id"].to_numpy("int64").view("uint64")))
+
+    def missing(ids: np.ndarray) -> np.ndarray:
+        return ~_within(ids, sent.value) & _within(ids >> np.uint64(32), known.value[0])
+
+    others = counts_by_task(hashed, length, shorter, bits, missing).groupBy("prefix", "word").agg(F.sum("n").alias("n"))
+    return first.union(others.where(F.col("n") >= min_count).drop("n"))
+
+
 def longer_by_one(hashed: DataFrame, length: int, shorter: np.ndarray | None, min_count: int) -> DataFrame:
     """``prefix`` (id of the first words) and ``word`` of phrases of ``length`` words that may be frequent.
 
@@ -290,10 +335,9 @@ def longer_by_one(hashed: DataFrame, length: int, shorter: np.ndarray | None, mi
     only those whose number is frequent are sent with their words.
     """
     known = hashed.sparkSession.sparkContext.broadcast(shorter)
-    numbers = summed(hashed, lambda words: np.unique(_longer(words, length, known.value)[2], return_counts=True), min_count)
-    frequent = hashed.sparkSession.sparkContext.broadcast(bitmap(numbers))
-    found = counts_by_task(hashed, length, known, frequent)
-    return found.groupBy("prefix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
+    numbers = stored(summed(hashed, lambda words: np.unique(_longer(words, length, known.value)[2], return_counts=True), min_count), "numbers")
+    passes = max(1, -(-numbers.count() // NUMBERS_AT_ONCE))
+    return reduce(DataFrame.union, [with_numbers(hashed, length, known, numbers.where(F.col("id") % passes == i), min_count) for i in range(passes)])
 
 
 class Trie:

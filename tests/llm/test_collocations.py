@@ -74,6 +74,28 @@ def test_a_task_sends_each_phrase_once(spark):
     assert [r.n for r in sent] == [60, 60, 60]
 
 
+def test_one_of_many_tasks_sends_a_phrase(spark, monkeypatch):
+    sent, counts_by_task = [], collocations.counts_by_task
+    monkeypatch.setattr(collocations, "counts_by_task", lambda *given: sent.append(counts_by_task(*given)) or sent[-1])
+    docs = spark.createDataFrame([("en", "red fish blue fish")] * 60, "lang string, text string").repartition(4)
+    every = np.full(collocations.BITS >> 6, 2**64 - 1, "uint64")
+    hashed = collocations.stored(collocations.hashed_words(docs, every), "word-hashes")
+    assert hashed.rdd.getNumPartitions() == 4
+    assert collocations.longer_by_one(hashed, 2, None, 50).count() == 3
+    assert sum(frame.count() for frame in sent) == 3
+
+
+@pytest.mark.parametrize("numbers", [4_000_000, 1])
+def test_phrases_with_the_same_short_number_are_all_found(spark, monkeypatch, numbers):
+    monkeypatch.setattr(collocations, "NUMBERS_AT_ONCE", numbers)
+    first, last, other = 5 << 40, [7 << 40 | 1, 7 << 40 | 2, 7 << 40 | 3], 9 << 40
+    texts = [[first, word, 0] for word in last[:2] for _ in range(30)] + [[first, last[2], 0]] + [[other, first, 0]] * 30
+    rows = [(np.array(text, "uint64").tobytes(),) for text in texts]
+    hashed = collocations.stored(spark.createDataFrame(rows, "codes binary").repartitionByRange(4, "codes"), "word-hashes")
+    found = {tuple(row) for row in collocations.longer_by_one(hashed, 2, None, 20).collect()}
+    assert found - {(first, last[2])} == {(first, last[0]), (first, last[1]), (other, first)}
+
+
 def test_no_documents_or_no_frequent_phrase(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations.collocations(spark.createDataFrame([(1, "a b c", "en", "", 0, "")], SCHEMA), 2).count() == 0
