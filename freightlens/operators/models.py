@@ -133,18 +133,22 @@ MOST_ROWS_PER_TRAINING_PARTITION = 500_000
 TRAINING_PARTITIONS_PER_CORE = 2
 
 
-def sized_for_training(df: DataFrame) -> DataFrame:
+def sized_for_training(df: DataFrame, inputs: list[str] | None = None) -> DataFrame:
     """Repartition a training frame to about one partition per 100k rows, at most two per core.
 
     Tree learners run one distributed pass per tree level, and in each pass
     every partition sends statistics of all nodes, whatever its number of rows.
     More partitions than the cores can use only add to that, so partitions of
     large sets grow instead, to 500k rows at most to fit in memory.
+
+    With ``inputs``, rows with like inputs lie side by side.  They mostly go to
+    the same nodes, so a forest finds their statistics in the processor's cache.
     """
     rows = df.count()
     useful = TRAINING_PARTITIONS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     parts = max(1, min(-(-rows // ROWS_PER_TRAINING_PARTITION), useful), -(-rows // MOST_ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(parts)
+    sized = df.repartition(parts)
+    return sized.sortWithinPartitions(*inputs) if inputs else sized
 
 
 def regressors(seed: int = SEED) -> dict:

@@ -33,7 +33,7 @@ def train_before(spark: SparkSession, trips: DataFrame, day: _dt.date, folder: s
     """Fit and save the arrival-time model and its category index on the trips that left before ``day``."""
     past, version = trips.where(F.col("trip_atd") < F.lit(day)), f"{folder}/versions/before-{day}"
     index = fit_index(spark, past, version)
-    data = models.sized_for_training(training_frame(past, index)).persist()
+    data = models.sized_for_training(training_frame(past, index), models.ETA_INPUTS).persist()
     model = models.fit_regressor(data, models.regressors()[KIND])
     model.write().overwrite().save(f"{version}/eta/{KIND}")
     learned = Trained(model, index, version, data.count())

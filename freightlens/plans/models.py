@@ -218,7 +218,7 @@ def train_with_risk(spark: SparkSession, staging: DataFrame, snapshots: DataFram
     trips = spark.read.parquet(f"{folder}/trips")
     index = fit_index(spark, trips, folder)
     columns = models.text_feature_columns("pol_code", "pod_code", "mode_of_transport", "carrier")
-    data = models.sized_for_training(models.encode(trips, index, columns)).persist()
+    data = models.sized_for_training(models.encode(trips, index, columns), models.RISK_FEATURE_SETS["route_and_risk"]).persist()
     reports = []
     for name, inputs in models.RISK_FEATURE_SETS.items():
         model = models.fit_regressor(data.where("_train"), models.regressors()["random_forest"], inputs)
