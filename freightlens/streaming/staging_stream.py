staging_stream_ingest: a micro-batch lists its files without reading their lines

Symptom: every extract file was read in full once just to learn its name, before the load read it again.
Evidence: 11,108,569 rows read for 1,185,942 rows loaded from 0.07 GB of staged lines; the stream's own scan returned one path per line, and a shuffle removed the repeats.
Fix: the stream uses the binary file source, which gives one row per file and leaves the content closed when only the path is selected. Names with a space, which stopped the stream, now load too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2245 -> 1640 s, shuffle 1.54 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 34.55 -> 23.45 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 10564 -> 7275 s, shuffle 9.15 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 206.64 -> 140.56 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2357 -> 1545 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 34.54 -> 23.44 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -2,8 +2,9 @@
 
 The file source discovers new extract files (a file name already processed is
 never picked again: the source keeps its seen-file log in the checkpoint).
-Each micro-batch hands its file paths (one small row per file) to the same
-gate-and-load job as the batch ingest, with the micro-batch id as load id.
+Each micro-batch hands its file paths (one small row per file, read without the
+file's content) to the same gate-and-load job as the batch ingest, with the
+micro-batch id as load id.
 A restart replays an unfinished micro-batch under the same load id; a load id
 already committed loads nothing, so files are neither lost nor loaded twice.
 """
@@ -13,11 +14,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.sources.ingest import ingest_files
 
+# The fixed columns of Spark's binary file source, which opens a file only if its content is selected.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def start_staging_stream(
     spark: SparkSession,
@@ -31,15 +34,16 @@ def start_staging_stream(
     """Start the ingest stream; returns the running query."""
     prefix = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
     files = (
-        spark.readStream.format("text")
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(drop_folder)
-        .select(F.col("_metadata.file_path").alias("path"))
+        .select("path")
     )
 
     def load_batch(batch, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.select("path").distinct().collect())
+        paths = sorted({r.path for r in batch.collect()})
         if paths:
             ingest_files(spark, paths, root, archive, f"{prefix}-{batch_id}")
 

@@ -26,6 +26,16 @@ def test_waiting_extract_files_are_loaded_together(spark, scratch):
     assert store.committed_loads(spark, f"{scratch}/wh").count() == 1
 
 
+def test_the_ingest_stream_lists_files_without_reading_their_lines(spark, scratch):
+    write_files(f"{scratch}/drop", 3)
+    write_csv(f"{scratch}/drop", "with space.csv", [GOOD, GOOD])
+    open(f"{scratch}/drop/empty.csv", "w").close()
+    stream = staging_stream.start_staging_stream(spark, f"{scratch}/drop", f"{scratch}/wh", f"{scratch}/archive", f"{scratch}/checkpoint")
+    stream.awaitTermination()
+    assert sum(p["numInputRows"] for p in stream.recentProgress) == 4
+    assert store.committed(spark, f"{scratch}/wh", ingest.STAGING_TABLE).count() == 8
+
+
 def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
     write_files(f"{scratch}/drop", 2)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
