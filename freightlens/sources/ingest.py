staging_file_ingest: each extract line is searched and typed once

Symptom: parsing took most of the CPU time of loading extract files.
Evidence: the plan held six regular-expression searches and eight time conversions for each line, because the reject reason repeated them; the parsing stage used 42 s of JVM CPU for 1,414,908 lines (0.07 GB of staged lines).
Fix: the text without quoted parts, the count of separators and the typed times are steps of their own, which the reject reason reads. Commas are removed by a plain replacement.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1589 -> 1258 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 23.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8697 -> 6208 s, shuffle 9.15 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 168.27 -> 117.50 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1549 -> 1384 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 23.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -85,23 +85,25 @@ CSV_READ = {"mode": "PERMISSIVE", "enforceSchema": "true", "escape": '"'}
 def parse_lines(lines: DataFrame, header_lines: int = 1) -> DataFrame:
     """Parsed data lines with typed columns and a ``reject_reason`` (NULL when the line parses)."""
     data = lines.where(F.col("file_row") > header_lines)
+    # Columns that several others use are steps of their own, so that they are worked out once a line.
     parsed = data.withColumn("_f", F.from_csv(F.col("value"), TEXT_SCHEMA.simpleString(), CSV_READ))
+    parsed = parsed.withColumn("_unquoted", F.regexp_replace(F.col("value"), r'"[^"]*"', ""))
     typed = [F.col(f"_f.{name}").try_cast(t).alias(name) if t != "string" else F.col(f"_f.{name}").alias(name) for name, t in EXTRACT_COLUMNS]
+    separators = F.length("_unquoted") - F.length(F.replace("_unquoted", F.lit(",")))
+    parsed = parsed.select("source_file", "file_row", "value", "_f", *typed, separators.alias("_separators"))
     bad_types = [
-        F.when(F.col(f"_f.{name}").isNotNull() & F.col(f"_f.{name}").try_cast(t).isNull(), F.lit(f"{name} is not a valid {t}"))
+        F.when(F.col(f"_f.{name}").isNotNull() & F.col(name).isNull(), F.lit(f"{name} is not a valid {t}"))
         for name, t in EXTRACT_COLUMNS
         if t != "string"
     ]
-    unquoted = F.regexp_replace(F.col("value"), r'"[^"]*"', "")
-    separators = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
     expected = len(EXTRACT_COLUMNS) - 1
     reason = F.coalesce(
         F.when(F.col("_f").isNull(), F.lit("line does not parse")),
-        F.when(separators > expected, F.lit("too many fields")),
-        F.when(separators < expected, F.lit("too few fields")),
+        F.when(F.col("_separators") > expected, F.lit("too many fields")),
+        F.when(F.col("_separators") < expected, F.lit("too few fields")),
         *bad_types,
     )
-    return parsed.select("source_file", "file_row", "value", *typed, reason.alias("reject_reason"))
+    return parsed.withColumn("reject_reason", reason).drop("_f", "_separators")
 
 
 def gate_files(parsed: DataFrame, threshold: float = quality.READY_THRESHOLD_PCT) -> DataFrame:

@@ -49,6 +49,18 @@ def test_extract_lines_are_numbered_where_they_are_read(spark, scratch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_each_extract_line_is_searched_and_typed_once(spark):
+    # Made-up damaged lines.
+    values = [None, "", "," * 14, "," * 15, "," * 14 + '"a""b,c"', "x,2024-01-01,never" + "," * 12, "x," + " ," * 13]
+    lines = spark.createDataFrame([("a.csv", n, v) for n, v in enumerate(values, 2)], "source_file string, file_row int, value string")
+    parsed = ingest.parse_lines(lines)
+    shape = plan(parsed)
+    assert shape.count("from_csv(") == shape.count("regexp_replace(") == 1 and shape.count("try_cast(") == 4
+    late = "port_of_dep_act_dt is not a valid timestamp_ntz"
+    reasons = ["line does not parse", "too few fields", None, "too many fields", None, late.replace("act", "est"), late]
+    assert [r.reject_reason for r in parsed.orderBy("file_row").collect()] == reasons
+
+
 def test_lines_due_are_one_per_key_without_prediction(spark, scratch):
     columns = "source_file string, file_row int, port_of_dep string, port_of_arr string, carrier_scac_code string, departure timestamp_ntz, position long"
     rows = [("a", 1, "X", "Y", "C", 1), ("a", 2, "X", "Y", "C", 2), ("a", 3, "X", " ", "C", 3), ("a", 4, "X", "Z", "C", 60_000), ("a", 5, "V", "W", "C", 60_001)]
