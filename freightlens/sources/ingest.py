staging_file_ingest: the archive is written from the lines already held

Symptom: a load read its extract files four times and gated them twice.
Evidence: 9,675,391 rows read for 1,185,942 rows loaded (0.07 GB of staged lines); the archive numbered and read all lines anew, and both the staged rows and the log of files worked out the gate.
Fix: headers are held with the other lines, so the archive needs no further reading. The log of files is written first, and the staged rows take the ready files from it. A file replaced during a load now has in its archive what was loaded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1589 -> 1258 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 23.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8697 -> 6208 s, shuffle 9.15 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 168.27 -> 117.50 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1549 -> 1384 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 23.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -132,19 +132,18 @@ def ingest_files(
     if store.is_committed(spark, root, load_id, list(written.values())):
         return {name: store.read_load(spark, root, table, load_id) for name, table in written.items()}
     lines = read_lines(spark, paths, store.committed(spark, root, FILE_LOG))
-    parsed = parse_lines(lines).persist()
-    gate = gate_files(parsed, threshold)
-    ready = F.broadcast(gate.where("ready").select("source_file"))  # one row per file
-    accepted = parsed.join(ready, "source_file", "left_semi")
+    held = parse_lines(lines, header_lines=0).persist()  # with the headers, which the archive keeps
+    parsed = held.where(F.col("file_row") > 1)
     now = F.localtimestamp()
+    log = gate_files(parsed, threshold).withColumn("loaded", F.col("ready")).withColumn("processed_at", now)
+    log_w = store.write_load(spark, log, root, FILE_LOG, load_id).drop("load_id")  # one row per file
+    accepted = parsed.join(F.broadcast(log_w.where("ready").select("source_file")), "source_file", "left_semi")
     staged = accepted.where(F.col("reject_reason").isNull()).withColumn("loaded_at", now).select(*STAGING_COLUMNS)
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select("source_file", "file_row", F.col("reject_reason").alias("reason"), F.col("value").alias("line"))
     staged_w = store.write_load(spark, staged, root, STAGING_TABLE, load_id).drop("load_id")
     rejects_w = store.write_load(spark, rejects, root, REJECT_TABLE, load_id).drop("load_id")
-    log = gate.withColumn("loaded", F.col("ready")).withColumn("processed_at", now)
-    log_w = store.write_load(spark, log, root, FILE_LOG, load_id).drop("load_id")
-    processed = lines.join(F.broadcast(log_w.select("source_file")), "source_file", "left_semi")
+    processed = held.join(F.broadcast(log_w.select("source_file")), "source_file", "left_semi")
     processed.select("source_file", "value").write.mode("append").partitionBy("source_file").text(archive)
     store.commit_load(spark, root, load_id, [STAGING_TABLE, REJECT_TABLE, FILE_LOG])
-    parsed.unpersist()
+    held.unpersist()
     return {"staging": staged_w, "rejects": rejects_w, "files": log_w}

@@ -65,6 +65,26 @@ def test_csv_ingest_lines_rejects_gate_and_rerun(spark, scratch):
     assert spark.read.text(f"{scratch}/archive").count() > 0
 
 
+def test_archive_keeps_the_lines_that_were_loaded(spark, scratch, monkeypatch):
+    drop, write_load = f"{scratch}/drop", store.write_load
+    # Made-up extract files: one clean, one below the gate, one with nothing but a header.
+    files = {"a.csv": [GOOD] * 3, "b.csv": [GOOD.replace("1234567", "UNKNOWN"), "short"], "c.csv": []}
+    for name, lines in files.items():
+        write_csv(drop, name, lines)
+
+    def replaced_meanwhile(spark, df, root, table, load_id):
+        written = write_load(spark, df, root, table, load_id)
+        if table == ingest.REJECT_TABLE:
+            write_csv(drop, "a.csv", [GOOD.replace("CNSHA", "CNNGB")] * 3)
+        return written
+
+    monkeypatch.setattr(store, "write_load", replaced_meanwhile)
+    out = ingest.ingest_files(spark, drop, f"{scratch}/wh", f"{scratch}/archive", "load-1")
+    assert {(r.source_file, r.rows, r.loaded) for r in out["files"].collect()} == {("a.csv", 3, True), ("b.csv", 2, False)}
+    kept = spark.read.text(f"{scratch}/archive").groupBy("source_file").agg(F.sort_array(F.collect_list("value")).alias("lines"))
+    assert {r.source_file: r.lines for r in kept.collect()} == {name: sorted([HEADER, *files[name]]) for name in ("a.csv", "b.csv")}
+
+
 def test_ingest_stream_restart_loads_each_file_once(spark, scratch):
     drop = f"{scratch}/drop"
     write_csv(drop, "a.csv", [GOOD] * 3)
