@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from freightlens.operators import geometry, incremental, risk_alerts
+from freightlens.operators import geometry, incremental, risk_alerts, warehouse
 from freightlens.sources import ingest, store, tables
 from freightlens.streaming import scoring_stream, staging_stream
 from tests.test_jobs import GOOD, write_csv
@@ -61,6 +61,17 @@ def test_each_extract_line_is_searched_and_typed_once(spark):
     assert [r.reject_reason for r in parsed.orderBy("file_row").collect()] == reasons
 
 
+def test_first_files_of_new_codes_are_found_in_one_pass(spark):
+    rows = [("b", "X", "one"), ("a", "X", "two"), ("a", "X", None), (None, "X", "one"), ("c", "Y", "one"), ("c", "Y", "one"), (None, "Z", "one"), ("", " X", "one")]
+    staging = spark.createDataFrame(rows, "source_file string, carrier_scac_code string, carrier_name string")
+    staging = staging.withColumn("master_carrier_scac_code", F.lit(None).cast("string")).withColumn("master_carrier_name", F.lit("none"))
+    registry = spark.createDataFrame([("W",), (None,)], "crr_scac_cd string")
+    found = warehouse._first_bringers(warehouse.new_carriers(staging, registry, ("source_file",)), "crr_scac_cd")
+    shape = plan(found)
+    assert shape.count("WindowGroupLimit") == 2 and shape.count("Join") == 1
+    assert sorted((r.source_file, r.crr_scac_cd, str(r.crr_name)) for r in found.collect()) == [("", " X", "one"), ("a", "X", "None"), ("a", "X", "two"), ("c", "Y", "one")]
+
+
 def test_lines_due_are_one_per_key_without_prediction(spark, scratch):
     columns = "source_file string, file_row int, port_of_dep string, port_of_arr string, carrier_scac_code string, departure timestamp_ntz, position long"
     rows = [("a", 1, "X", "Y", "C", 1), ("a", 2, "X", "Y", "C", 2), ("a", 3, "X", " ", "C", 3), ("a", 4, "X", "Z", "C", 60_000), ("a", 5, "V", "W", "C", 60_001)]
